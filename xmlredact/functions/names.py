@@ -63,5 +63,5 @@ def archive_time(archive: Column | str) -> Column:
 
 def push_folder_month(uri: Column | str) -> Column:
     """First day of the month of a ``PUSH_yyyyMMdd_HH_..`` folder in a lineage URI."""
-    day = F.try_to_date(F.regexp_extract(_col(uri), PUSH_FOLDER, 1), F.lit("yyyyMMdd"))
+    day = F.try_to_date(F.regexp_extract(_col(uri), PUSH_FOLDER, 1), "yyyyMMdd")
     return F.trunc(day, "month")

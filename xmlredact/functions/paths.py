@@ -58,13 +58,16 @@ def parse_mask_list(fields: str | Iterable[str] | None) -> list[MaskPath]:
 _STEP_SPLIT = r"\.(?=(?:[^`]*`[^`]*`)*[^`]*\z)"
 
 
-def mask_list_items(col: Column | str) -> Column:
-    """``array<string>``: trimmed, non-empty, first-occurrence (ignoring case) items."""
+def mask_list_items(col: Column | str, dedupe: bool = True) -> Column:
+    """``array<string>``: trimmed, non-empty items; with ``dedupe``, first occurrences
+    only (ignoring case)."""
     c = F.col(col) if isinstance(col, str) else col
     items = F.filter(
         F.transform(F.split(c, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+\z", "")),
         lambda x: x != "",
     )
+    if not dedupe:
+        return items
     return F.filter(
         items,
         lambda x, i: ~F.exists(F.slice(items, 1, i), lambda y: F.lower(y) == F.lower(x)),

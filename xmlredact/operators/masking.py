@@ -204,3 +204,18 @@ def leaf_counts(schema: T.StructType, path: Path) -> tuple[Column, Column]:
     """Per-row counts of non-null and null leaf values at ``path`` (a null parent counts once)."""
     top = next(f for f in schema.fields if f.name == path[0])
     return _counts(F.col(quote(top.name)), top.dataType, path[1:])
+
+
+def _values(col: Column, dtype: T.DataType, rest: Path) -> Column:
+    if isinstance(dtype, T.ArrayType):
+        return F.flatten(F.transform(col, lambda e: _values(e, dtype.elementType, rest)))
+    if not rest:
+        return F.array(col)
+    f = next(x for x in dtype.fields if x.name == rest[0])
+    return _values(col.getField(f.name), f.dataType, rest[1:])
+
+
+def leaf_values(df: DataFrame, path: Path) -> DataFrame:
+    """One ``value`` row per leaf value at ``path`` (every array element; nulls kept)."""
+    top = next(f for f in df.schema.fields if f.name == path[0])
+    return df.select(F.explode(_values(F.col(quote(top.name)), top.dataType, path[1:])).alias("value"))

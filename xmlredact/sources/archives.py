@@ -173,3 +173,34 @@ def write_entries(plan: DataFrame, target_root: str, partitions: int | None = No
 def archive_stem(name_col) -> F.Column:
     """Archive name without its final ``.zip`` (only that suffix is removed)."""
     return F.regexp_replace(name_col, r"\.zip\z", "")
+
+
+_ENTRY_DOC_ARROW = pa.schema(
+    [("archive", pa.string()), ("entry", pa.string()), ("path", pa.string()), ("xml", pa.string())]
+)
+
+
+def _entry_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, name in zip(batch.column("path").to_pylist(), batch.column("name").to_pylist()):
+            out = {k: [] for k in _ENTRY_DOC_ARROW.names}
+            with open_zip(path) as zf:
+                for info in zf.infolist():
+                    if info.filename.endswith("/"):
+                        continue
+                    out["archive"].append(name)
+                    out["entry"].append(info.filename)
+                    out["path"].append(f"{path}!/{info.filename}")
+                    out["xml"].append(zf.read(info).decode("utf-8", errors="replace"))
+            yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_DOC_ARROW)
+
+
+def entry_documents(archives: DataFrame) -> DataFrame:
+    """The file entries of archives (``path``, ``name`` columns) as documents.
+
+    Returns ``archive, entry, path, xml`` where ``path`` is ``<archive uri>!/<entry>``.
+    Used to read back archives this package wrote.
+    """
+    return archives.select("path", "name").mapInArrow(
+        _entry_documents, "archive string, entry string, path string, xml string"
+    )

@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from xmlredact.sources import fs as xfs
@@ -27,7 +28,13 @@ from xmlredact.sources.files import list_files
 DOC_SCHEMA = "path string, xml string"
 _DOC_ARROW = pa.schema([("path", pa.string()), ("xml", pa.string())])
 
-CHECK_TYPE = "well_formed boolean, root string, tags map<string, bigint>"
+CHECK_TYPE = T.StructType(
+    [
+        T.StructField("well_formed", T.BooleanType()),
+        T.StructField("root", T.StringType()),
+        T.StructField("tags", T.MapType(T.StringType(), T.LongType())),
+    ]
+)
 
 
 def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,11 +19,6 @@ from xmlredact.sources import fs as xfs
 LISTING_SCHEMA = "path string, name string, length bigint, modified_at timestamp"
 
 
-def _prefix(root_uri: str) -> str:
-    _, p = xfs.resolve(root_uri)
-    return root_uri[: len(root_uri) - len(p)] if root_uri.endswith(p) else "file://"
-
-
 def _rows(infos, prefix: str) -> list[tuple]:
     return [
         (prefix + i.path, i.base_name, i.size, i.mtime)
@@ -37,7 +32,7 @@ def _list_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for d in pdf["dir"]:
             fs, p = xfs.resolve(d)
             infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
-            rows = _rows(infos, _prefix(d))
+            rows = _rows(infos, xfs.prefix_of(d))
             if rows:
                 yield pd.DataFrame(rows, columns=["path", "name", "length", "modified_at"])
 
@@ -50,7 +45,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     root = xfs.as_uri(folder)
     fs, p = xfs.resolve(root)
     infos = fs.get_file_info(pafs.FileSelector(p, recursive=False))
-    prefix = _prefix(root)
+    prefix = xfs.prefix_of(root)
     top = spark.createDataFrame(_rows(infos, prefix), LISTING_SCHEMA)
     dirs = [prefix + i.path for i in infos if i.type == pafs.FileType.Directory]
     if not recursive or not dirs:

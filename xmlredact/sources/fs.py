@@ -26,6 +26,13 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), os.path.abspath(uri)
 
 
+def prefix_of(uri: str) -> str:
+    """The scheme and authority of ``uri`` (what ``resolve`` strips from its path)."""
+    uri = as_uri(uri)
+    _, p = resolve(uri)
+    return uri[: len(uri) - len(p)] if uri.endswith(p) else "file://"
+
+
 def join(root: str, *parts: str) -> str:
     out = root.rstrip("/")
     for p in parts:
