@@ -106,7 +106,12 @@ def check_column(xml: Column | str) -> Column:
 
 
 def check_documents(docs: DataFrame) -> DataFrame:
-    """Add ``well_formed`` and ``root``, plus ``tags``: counts of root and root-child local names."""
+    """Add ``well_formed`` and ``root``, plus ``tags``: counts of root and root-child local names.
+
+    Documents already checked are returned unchanged.
+    """
+    if "well_formed" in docs.columns:
+        return docs
     return docs.withColumn("_check", check_column("xml")).select(
         "*", "_check.well_formed", "_check.root", "_check.tags"
     ).drop("_check")
