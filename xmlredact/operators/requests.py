@@ -9,6 +9,7 @@ the data) that is broadcast and joined with the requests' items.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,7 +130,9 @@ def request_stats(requests: DataFrame, records: DataFrame, row_tag: str = "pnr")
     )
 
 
-def run_requests(requests: DataFrame, records: DataFrame, out_dir: str, row_tag: str = "pnr") -> DataFrame:
+def run_requests(
+    requests: DataFrame, records: DataFrame, out_dir: str, row_tag: str = "pnr", parallel_jobs: int = 4
+) -> DataFrame:
     """Write one masked table per runnable request and a list of skipped requests.
 
     Outputs go to ``out_dir/request_id=<id>`` (replacing earlier output there) and
@@ -145,10 +148,17 @@ def run_requests(requests: DataFrame, records: DataFrame, out_dir: str, row_tag:
         .alias("reason"),
     )
     skipped.write.mode("overwrite").json(out_dir.rstrip("/") + "/skipped")
-    for r in runnable(requests, row_tag).select("request_id", "fields_to_mask").toLocalIterator():
-        masked = mask_fields(records, r.fields_to_mask, on_missing="ignore")
-        masked.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/request_id={r.request_id}")
-        log.info("request %s written", r.request_id)
+    todo = [(r.request_id, r.fields_to_mask) for r in runnable(requests, row_tag).select("request_id", "fields_to_mask").toLocalIterator()]
+
+    def write(item) -> None:
+        request_id, fields = item
+        masked = mask_fields(records, fields, on_missing="ignore")
+        masked.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/request_id={request_id}")
+        log.info("request %s written", request_id)
+
+    # Requests are independent jobs; submitting a few at once keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(write, todo))
     return request_stats(requests, records, row_tag)
 
 

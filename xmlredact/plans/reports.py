@@ -403,10 +403,19 @@ READ_BACK_SCHEMA = T.StructType(
 )
 
 
-def read_xml_folder(spark: SparkSession, path: str, schema: T.StructType, row_tag: str = "pnr") -> DataFrame:
+def read_xml_folder(
+    spark: SparkSession, path: str, schema: T.StructType, row_tag: str = "pnr", recursive: bool = False
+) -> DataFrame:
+    """Read well-formed XML files written by this package with Spark's XML file reader."""
     return (
         spark.read.schema(schema)
-        .options(rowTag=row_tag, ignoreSurroundingSpaces="false", mode="FAILFAST", validateName="false")
+        .options(
+            rowTag=row_tag,
+            ignoreSurroundingSpaces="false",
+            mode="FAILFAST",
+            validateName="false",
+            recursiveFileLookup=str(recursive).lower(),
+        )
         .xml(path)
     )
 
@@ -437,20 +446,36 @@ def xml_merge(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_zip_records(spark: SparkSession, folder: str, schema: T.StructType = TEXT_SCHEMA, row_tag: str = "pnr") -> DataFrame:
-    """Records of every document inside the ZIP archives of ``folder``."""
+    """Records (``path, position, record``) of every document inside the ZIP archives of ``folder``.
+
+    Each document is parsed whole; suited to archives of many small documents.
+    """
     archives = list_files(spark, folder).filter(F.col("name").endswith(".zip"))
     return parse_records(entry_documents(archives), row_tag, schema)
 
 
+def read_zipped_xml(spark: SparkSession, folder: str, schema: T.StructType = TEXT_SCHEMA, row_tag: str = "pnr") -> DataFrame:
+    """Records of the XML documents inside the ZIP archives of ``folder``, as rows of ``schema``.
+
+    The archives are extracted below the checkpoint directory by tasks, then read
+    with Spark's XML file reader, which streams records and suits large merged
+    documents.  Archives this package wrote hold well-formed documents only.
+    """
+    run = work_dir(spark, "read-zip")
+    cat = jobs.catalog_archives(spark, folder, run)
+    jobs.extract_archives(cat, run, "per_archive").count()
+    return read_xml_folder(spark, xfs.join(run, "xml"), schema, row_tag, recursive=True)
+
+
 def zip_write(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "zip-write")
     write_zip(with_xml_names(records(spark, tables)), out, "pnr", root_attributes=ROOT_ATTRIBUTES)
-    back = read_zip_records(spark, out)
+    back = read_zipped_xml(spark, out)
     return back.select(
-        F.col("record.PNRid").cast("bigint").alias("PNRid"),
-        F.col("record.recordLocator").alias("recordLocator"),
-        array_size(F.col("record.Travelers.Traveler")).alias("travelers"),
-        array_size(F.col("record.Segments.Segment")).alias("segments"),
+        F.col("PNRid").cast("bigint").alias("PNRid"),
+        "recordLocator",
+        array_size(F.col("Travelers.Traveler")).alias("travelers"),
+        array_size(F.col("Segments.Segment")).alias("segments"),
     )
 
 
