@@ -25,7 +25,7 @@ from xmlredact.functions.keys import parse_key_text
 from xmlredact.functions.names import base_name, decode_file_uri, push_time
 from xmlredact.operators.masking import mask_fields
 from xmlredact.plans.staging import materialize
-from xmlredact.sinks.xml_files import XSI_NAMESPACE, merge_xml
+from xmlredact.sinks.xml_files import XSI_NAMESPACE, empty_document, merge_xml
 from xmlredact.sinks.zip_files import write_zip
 from xmlredact.sources import fs as xfs
 from xmlredact.sources.archives import (
@@ -114,8 +114,15 @@ def masked_records(
     fields: str | Iterable[str],
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Parse the well-formed checked documents and mask ``fields`` of their records."""
+    """Parse the well-formed checked documents and mask ``fields`` of their records.
+
+    When no record is found (no input, or a row tag that matches nothing) the result
+    has no columns and no rows, and a warning is logged.
+    """
     schema = schema or infer_schema(checked_docs, row_tag)
+    if not schema.fields:
+        log.warning("no <%s> records found; the output will be an empty document", row_tag)
+        return checked_docs.sparkSession.createDataFrame([], T.StructType([]))
     recs = parse_records(checked_docs, row_tag, schema, checked=True)
     return mask_fields(recs.select("record.*"), fields)
 
@@ -140,6 +147,11 @@ def mask_documents(
         xfs.join(xfs.as_uri(dst), "quarantine")
     )
     schema = schema or infer_schema(checked, row_tag)
+    if not schema.fields:
+        log.warning("no <%s> records found; writing an empty document", row_tag)
+        target = xfs.join(xfs.as_uri(dst), "merged.xml")
+        xfs.write_bytes_atomic(target, empty_document(row_tag + "s", ROOT_ATTRIBUTES))
+        return target
     recs = parse_records(checked, row_tag, schema, checked=True)
     record_cols = [f.name for f in schema.fields]
     if order_by_push_time:

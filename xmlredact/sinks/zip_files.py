@@ -100,7 +100,9 @@ def write_zip(
     root_attributes: dict[str, str] | None = None,
 ) -> list[tuple[str, str, int]]:
     """Write ``df`` as ``shards`` ZIP archives in ``out_dir``; return ``(archive, entry, records)``."""
-    if order_by:
+    if not df.columns:
+        parts = None  # records without fields: nothing to serialise, an empty document is written
+    elif order_by:
         keys = [f"__order_{i}" for i in range(len(order_by))]
         keyed = df.select(*[k.alias(n) for k, n in zip(order_by, keys)], *[F.col(quote(c)) for c in df.columns])
         ordered = keyed.repartitionByRange(shards, *keys).sortWithinPartitions(*keys).drop(*keys)
@@ -111,7 +113,7 @@ def write_zip(
     run_dir = xfs.fresh_dir(out_uri, ".zip-run")
     manifest = parts.mapInArrow(
         _writer(run_dir, archive, entry, shards, row_tag, root_attributes), MANIFEST_SCHEMA
-    ).collect()
+    ).collect() if parts is not None else []
     written = {r.archive: r for r in manifest}
     if shards == 1 and archive not in written:
         buf = io.BytesIO()

@@ -55,9 +55,34 @@ def is_unsafe_name(name: str) -> bool:
     return name.startswith(("/", "\\")) or ".." in re.split(r"[/\\]", name)
 
 
+class _RandomAccess:
+    """A ``pyarrow`` input file as ``zipfile`` expects it: a bad seek raises ``OSError``."""
+
+    def __init__(self, f):
+        self._f = f
+
+    def seek(self, pos: int, whence: int = 0) -> int:
+        try:
+            return self._f.seek(pos, whence)
+        except pa.ArrowInvalid as exc:
+            raise OSError(str(exc)) from exc
+
+    def read(self, n: int = -1) -> bytes:
+        return self._f.read() if n is None or n < 0 else self._f.read(n)
+
+    def tell(self) -> int:
+        return self._f.tell()
+
+    def seekable(self) -> bool:
+        return True
+
+    def close(self) -> None:
+        self._f.close()
+
+
 def open_zip(uri: str) -> zipfile.ZipFile:
     fs, p = xfs.resolve(uri)
-    return zipfile.ZipFile(fs.open_input_file(p))
+    return zipfile.ZipFile(_RandomAccess(fs.open_input_file(p)))
 
 
 def inspect_archive(uri: str) -> tuple[bool, str | None, list[tuple[str, int, bool]]]:
