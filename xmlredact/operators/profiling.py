@@ -79,14 +79,17 @@ def leaf_paths_by_group(leaves: DataFrame, group: str) -> DataFrame:
 
 
 def numeric_text_changes(leaves: DataFrame) -> DataFrame:
-    """Element leaves whose integer text differs from the plain decimal form of its value."""
+    """Element leaves whose integer text differs from the plain decimal form of its value.
+
+    ``leaf`` is the element names as written, joined by dots.
+    """
     el = leaves.filter(~F.col("attribute") & F.col("value").rlike(SHORT_INTEGER_TEXT))
     steps = F.when(F.element_at("steps", -1) == "_VALUE", F.slice("steps", 1, F.size("steps") - 1)).otherwise(F.col("steps"))
     val = F.col("value").try_cast("bigint")
     return el.filter(val.cast("string") != F.col("value")).select(
         "path",
         "position",
-        display_path(steps).alias("leaf"),
+        F.array_join(steps, ".").alias("leaf"),
         F.col("value").alias("text"),
         val.alias("value"),
     )
