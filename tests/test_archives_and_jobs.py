@@ -176,3 +176,18 @@ def test_mask_xml_folder_order_and_empty(spark, tmp_path):
     merged = jobs.mask_xml(spark, str(empty), str(tmp_path / "out2"), str(tmp_path / "st2"), "pnr", "a")
     root = ET.parse(merged.replace("file://", "")).getroot()
     assert root.tag == "pnrs" and len(root) == 0
+
+
+def test_checksum_failure_makes_archive_damaged(spark, tmp_path):
+    d = tmp_path / "land"
+    d.mkdir()
+    buf = io.BytesIO()
+    make_zip(buf, {"a.xml": doc(record("1", "LOCATOR1", "F", "L")), "b.xml": doc(record("2", "LOCATOR2", "F", "L"))},
+             zipfile.ZIP_STORED)
+    data = bytearray(buf.getvalue())
+    at = data.find(b"LOCATOR2")
+    data[at] = ord("X")  # corrupt one stored byte: the entry's checksum no longer matches
+    (d / "crc.zip").write_bytes(bytes(data))
+    status = {r.name: (r.status, r.entries) for r in landing.archive_validate(spark, str(d)).collect()}
+    assert status == {"crc.zip": ("damaged", None)}
+    assert landing.archive_entry_inventory(spark, str(d)).count() == 0

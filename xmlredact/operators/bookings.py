@@ -71,9 +71,19 @@ def file_index(df: DataFrame) -> DataFrame:
 
 
 def duplicate_records(df: DataFrame) -> DataFrame:
-    """Groups of two or more rows equal in every column (nulls equal to nulls)."""
+    """Groups of two or more rows equal in every column (nulls equal to nulls).
+
+    Two phases keep the shuffle small when copies are rare: a 64-bit hash of every
+    row is counted first (partial counts, 8-byte keys), then only rows whose hash
+    occurs twice are grouped exactly on all columns, so a hash collision can add
+    work but never a wrong group.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("_h", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_h").count().filter(F.col("count") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
     return (
-        df.groupBy(*[F.col(f"`{c}`") for c in df.columns])
+        candidates.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
         .select("PNRid", "fileName", "copies")

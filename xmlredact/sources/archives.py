@@ -24,22 +24,6 @@ from xmlredact.sources import fs as xfs
 
 _CHUNK = 1 << 20
 
-CATALOG_SCHEMA = (
-    "archive_path string, archive string, readable boolean, error string, "
-    "entry string, size bigint, unsafe boolean"
-)
-_CATALOG_ARROW = pa.schema(
-    [
-        ("archive_path", pa.string()),
-        ("archive", pa.string()),
-        ("readable", pa.bool_()),
-        ("error", pa.string()),
-        ("entry", pa.string()),
-        ("size", pa.int64()),
-        ("unsafe", pa.bool_()),
-    ]
-)
-
 WRITTEN_SCHEMA = "archive_path string, entry string, target string, size bigint"
 _WRITTEN_ARROW = pa.schema(
     [
@@ -86,14 +70,16 @@ def open_zip(uri: str) -> zipfile.ZipFile:
 
 
 def inspect_archive(uri: str) -> tuple[bool, str | None, list[tuple[str, int, bool]]]:
-    """``(readable, error, [(entry, size, unsafe)])`` after checking every checksum."""
+    """``(readable, error, [(entry, size, unsafe)])`` after checking every checksum.
+
+    A single-task check of one archive; ``archive_catalog`` spreads the same work
+    over entries.
+    """
     try:
         with open_zip(uri) as zf:
             infos = zf.infolist()
             for info in infos:
-                with zf.open(info) as fh:
-                    while fh.read(_CHUNK):
-                        pass
+                _verify(zf, info.filename)
             files = [
                 (i.filename, i.file_size, is_unsafe_name(i.filename))
                 for i in infos
@@ -104,29 +90,121 @@ def inspect_archive(uri: str) -> tuple[bool, str | None, list[tuple[str, int, bo
         return False, f"{type(exc).__name__}: {exc}", []
 
 
-def _catalog(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(zf: zipfile.ZipFile, name: str) -> None:
+    """Decompress one entry; ``zipfile`` raises when its checksum does not match."""
+    with zf.open(name) as fh:
+        while fh.read(_CHUNK):
+            pass
+
+
+_DIRECTORY_ARROW = pa.schema(
+    [
+        ("archive_path", pa.string()),
+        ("archive", pa.string()),
+        ("opened", pa.bool_()),
+        ("error", pa.string()),
+        ("entry", pa.string()),
+        ("size", pa.int64()),
+        ("is_dir", pa.bool_()),
+    ]
+)
+DIRECTORY_SCHEMA = (
+    "archive_path string, archive string, opened boolean, error string, entry string, size bigint, is_dir boolean"
+)
+_CHECK_ARROW = pa.schema([("archive_path", pa.string()), ("entry", pa.string()), ("error", pa.string())])
+
+
+def _directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = {k: [] for k in _CATALOG_ARROW.names}
-        for path, name in zip(batch.column("path").to_pylist(), batch.column("name").to_pylist()):
-            readable, error, files = inspect_archive(path)
-            rows = [(e, s, u) for e, s, u in files] or [(None, None, None)]
-            for entry, size, unsafe in rows:
-                for k, v in zip(
-                    _CATALOG_ARROW.names, (path, name, readable, error, entry, size, unsafe)
-                ):
-                    cols[k].append(v)
-        yield pa.RecordBatch.from_pydict(cols, schema=_CATALOG_ARROW)
+        cols = {k: [] for k in _DIRECTORY_ARROW.names}
 
+        def add(*vals):
+            for k, v in zip(_DIRECTORY_ARROW.names, vals):
+                cols[k].append(v)
 
-def archive_catalog(archives: DataFrame) -> DataFrame:
+        for path, name in zip(batch.column("path").to_pylist(), batch.column("name").to_pylist()):
+            try:
+                with open_zip(path) as zf:
+                    infos = zf.infolist()
+            except Exception as exc:  # not a ZIP, or its directory is damaged
+                add(path, name, False, f"{type(exc).__name__}: {exc}", None, None, None)
+                continue
+            if not infos:
+                add(path, name, True, None, None, None, None)
+            for i in infos:
+                add(path, name, True, None, i.filename, i.file_size, i.filename.endswith("/"))
+        yield pa.RecordBatch.from_pydict(cols, schema=_DIRECTORY_ARROW)
+
+
+def _checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    zf, open_path = None, None
+    try:
+        for batch in batches:
+            out = {"archive_path": [], "entry": [], "error": []}
+            for path, entry in zip(batch.column("archive_path").to_pylist(), batch.column("entry").to_pylist()):
+                try:
+                    if path != open_path:
+                        if zf is not None:
+                            zf.close()
+                        zf, open_path = None, path
+                        zf = open_zip(path)
+                    _verify(zf, entry)
+                    error = None
+                except Exception as exc:  # a damaged entry makes its archive damaged
+                    error = f"{type(exc).__name__}: {exc}"
+                out["archive_path"].append(path)
+                out["entry"].append(entry)
+                out["error"].append(error)
+            yield pa.RecordBatch.from_pydict(out, schema=_CHECK_ARROW)
+    finally:
+        if zf is not None:
+            zf.close()
+
+
+def unsafe_name(entry: F.Column) -> F.Column:
+    """Spark form of ``is_unsafe_name``: absolute, or with a ``..`` step between separators."""
+    return entry.startswith("/") | entry.startswith("\\") | F.exists(F.split(entry, r"[/\\]"), lambda s: s == "..")
+
+
+def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """Open every archive (``path``, ``name`` columns) in parallel tasks.
 
-    One row per file entry of each archive; an unreadable archive, or one without
-    file entries, gives one row with a null ``entry``.  Checksums of all entries are
-    verified, so this decompresses every archive once: persist or write the result
-    rather than recomputing it.
+    One row per file entry of each archive (``archive_path, archive, readable,
+    error, entry, size, unsafe``); an unreadable archive, or one without file
+    entries, gives one row with a null ``entry``.  Directories are read per archive
+    (cheap); checksums are verified per entry, spread over ``partitions`` tasks by
+    ``(archive, entry)``, so one very large archive is checked by many tasks.
+    Every archive is decompressed once: write the result rather than recomputing it.
     """
-    return archives.select("path", "name").mapInArrow(_catalog, CATALOG_SCHEMA)
+    spark = archives.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    listed = archives.select("path", "name").mapInArrow(_directories, DIRECTORY_SCHEMA)
+    entries = listed.filter(F.col("entry").isNotNull())
+    checked = (
+        entries.select("archive_path", "entry")
+        .repartition(n, "archive_path", "entry")
+        .sortWithinPartitions("archive_path")
+        .mapInArrow(_checks, "archive_path string, entry string, error string")
+    )
+    bad = checked.filter(F.col("error").isNotNull()).groupBy("archive_path").agg(F.first("error").alias("entry_error"))
+    status = listed.select("archive_path", "archive", "opened", "error").dropDuplicates(["archive_path"])
+    status = status.join(bad, "archive_path", "left").select(
+        "archive_path",
+        "archive",
+        (F.col("opened") & F.col("entry_error").isNull()).alias("readable"),
+        F.coalesce("error", "entry_error").alias("error"),
+    )
+    files = entries.filter(~F.col("is_dir")).select("archive_path", "entry", "size")
+    out = status.join(files, "archive_path", "left")
+    return out.select(
+        "archive_path",
+        "archive",
+        "readable",
+        "error",
+        "entry",
+        "size",
+        F.when(F.col("entry").isNotNull(), unsafe_name(F.col("entry"))).alias("unsafe"),
+    )
 
 
 def archive_status(catalog: DataFrame) -> DataFrame:

@@ -49,9 +49,15 @@ def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"path": paths, "xml": texts}, schema=_DOC_ARROW)
 
 
-def read_document_paths(paths: DataFrame) -> DataFrame:
-    """Read the files named in a ``path`` column as UTF-8 text, in parallel tasks."""
-    return paths.select("path").mapInArrow(_read_paths, DOC_SCHEMA)
+def read_document_paths(paths: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Read the files named in a ``path`` column as UTF-8 text, in parallel tasks.
+
+    The paths are spread round-robin over ``partitions`` tasks (default: four per
+    core) before reading, so listings that arrive in few partitions still read in
+    parallel.  Other columns of ``paths`` are not kept; join on ``path``.
+    """
+    n = partitions or 4 * paths.sparkSession.sparkContext.defaultParallelism
+    return paths.select("path").repartition(n).mapInArrow(_read_paths, DOC_SCHEMA)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
