@@ -100,12 +100,16 @@ def inspect_document(text: str | None) -> tuple[bool, str | None, dict | None]:
     return True, root[0], tags
 
 
-@pandas_udf(CHECK_TYPE)
-def _check(xml: pd.Series) -> pd.DataFrame:
+def _check_batch(xml: pd.Series) -> pd.DataFrame:
     rows = [inspect_document(t) for t in xml]
     return pd.DataFrame(rows, columns=["well_formed", "root", "tags"])
 
 
+# Marked non-deterministic only so that the optimizer evaluates it once per
+# document instead of copying it into every expression that reads its fields.
+_check = pandas_udf(_check_batch, CHECK_TYPE).asNondeterministic()
+
+
 def check_column(xml: Column | str) -> Column:
     """``struct<well_formed, root, tags>`` of a document text column."""
     return _check(F.col(xml) if isinstance(xml, str) else xml)
