@@ -191,3 +191,18 @@ def test_checksum_failure_makes_archive_damaged(spark, tmp_path):
     status = {r.name: (r.status, r.entries) for r in landing.archive_validate(spark, str(d)).collect()}
     assert status == {"crc.zip": ("damaged", None)}
     assert landing.archive_entry_inventory(spark, str(d)).count() == 0
+
+
+def test_per_archive_keeps_names_entries_and_order(spark, landing_dir, tmp_path):
+    out = tmp_path / "out"
+    jobs.mask_archives_per_archive(spark, landing_dir, str(out), str(tmp_path / "st"), "pnr", "recordLocator")
+    assert sorted(p for p in os.listdir(out) if p.endswith(".zip")) == ["a.zip", "empty.zip", "unsafe.zip", "unzip_1.zip"]
+    with zipfile.ZipFile(out / "a.zip") as zf:
+        assert sorted(zf.namelist()) == ["_b.xml", "d/2024-01-01 00-00-01Z-AAA111.xml", "same.xml"]
+        batch = ET.fromstring(zf.read("_b.xml"))
+    assert [r.find("PNRid").text for r in batch.findall("pnr")] == ["2", "3"]
+    assert {r.find("recordLocator").text for r in batch.findall("pnr")} == {"xxxxxxxxxx"}
+    with zipfile.ZipFile(out / "unsafe.zip") as zf:
+        assert zf.namelist() == ["ok.xml"]
+    with zipfile.ZipFile(out / "empty.zip") as zf:
+        assert zf.namelist() == []

@@ -237,7 +237,8 @@ def mask_archives_per_archive(
     Each entry's well-formed document becomes an entry of the same name holding its
     masked records (in file order) under a ``<row_tag>s`` root.
     """
-    from xmlredact.sinks.zip_files import write_archives
+    from xmlredact.sinks.zip_files import write_archives, write_empty_archives
+    from xmlredact.sources.archives import archive_status
 
     run_dir, catalog, manifest = stage_archives(spark, landing, staging)
     checked = staged_documents(run_dir, manifest)
@@ -247,6 +248,9 @@ def mask_archives_per_archive(
     keyed = recs.select("archive", "entry", "position", "record.*")
     masked = mask_fields(keyed, fields)
     written = write_archives(masked, output, row_tag, ("archive", "entry", "position"), root_attributes=ROOT_ATTRIBUTES)
+    # A readable archive whose documents were all refused still gets its (empty) archive.
+    readable = archive_status(catalog).filter("readable").select("archive")
+    write_empty_archives(readable.join(written.select("archive").distinct(), "archive", "left_anti"), output)
     return {"run_dir": run_dir, "archives": written}
 
 

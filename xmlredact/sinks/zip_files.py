@@ -216,3 +216,26 @@ def write_archives(
     df.sparkSession.read.parquet(xfs.join(run_dir, "_manifest")).write.mode("overwrite").parquet(final)
     xfs.remove_own_dir(run_dir)
     return df.sparkSession.read.parquet(final)
+
+
+def _empty_writer(out_dir: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, d = xfs.resolve(out_dir)
+        names = []
+        for batch in batches:
+            for name in batch.column("archive").to_pylist():
+                buf = io.BytesIO()
+                zipfile.ZipFile(buf, "w").close()
+                tmp = f"{d}/.{uuid.uuid4().hex}.part"
+                with fs.open_output_stream(tmp) as out:
+                    out.write(buf.getvalue())
+                fs.move(tmp, f"{d}/{name}")
+                names.append(name)
+        yield pa.RecordBatch.from_pydict({"archive": names}, schema=pa.schema([("archive", pa.string())]))
+
+    return run
+
+
+def write_empty_archives(names: DataFrame, out_dir: str) -> int:
+    """Write an archive without entries for every ``archive`` name (in tasks); return the count."""
+    return names.select("archive").mapInArrow(_empty_writer(xfs.as_uri(out_dir)), "archive string").count()
