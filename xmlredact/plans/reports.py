@@ -31,6 +31,7 @@ from xmlredact.operators import audit, bookings, profiling, requests as req
 from xmlredact.operators.bookings import array_size
 from xmlredact.operators.masking import mask_fields
 from xmlredact.plans import jobs
+from xmlredact.plans.staging import materialize, spread
 from xmlredact.plans.workspace import work_dir
 from xmlredact.sinks import tables as tbl
 from xmlredact.sinks.xml_files import XSI_NAMESPACE, merge_xml, with_xml_names, write_xml
@@ -57,12 +58,12 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
-    return table(spark, tables, "pnr_records")
+    return spread(table(spark, tables, "pnr_records"))
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     """Extracted documents as ``path, archive, entry, xml``."""
-    return table(spark, tables, "xml_entries").select("path", "archive", "entry", "xml")
+    return spread(table(spark, tables, "xml_entries").select("path", "archive", "entry", "xml"))
 
 
 # ------------------------------------------------------------- record reports
@@ -344,7 +345,9 @@ def mask_dotted_name(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _leaves(spark: SparkSession, tables: str) -> DataFrame:
-    return document_leaves(documents(spark, tables), "pnr", carry=("path", "archive"))
+    """Record leaves of every document, walked once and kept as parquet for the report."""
+    leaves = document_leaves(documents(spark, tables), "pnr", carry=("path", "archive"))
+    return materialize(leaves, xfs.join(work_dir(spark, "leaves"), "leaves"))
 
 
 def xml_schema_infer(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,3 +14,14 @@ def materialize(df: DataFrame, uri: str) -> DataFrame:
     """Write ``df`` to ``uri`` as parquet and return a DataFrame reading it back."""
     df.write.mode("overwrite").parquet(uri)
     return df.sparkSession.read.parquet(uri)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than the cluster has cores.
+
+    A table stored as one large parquet row group is read by one task; spreading
+    it first lets the parsing, masking and Python helpers run on every core.  Inputs
+    that already arrive in enough partitions are left as they are (no shuffle).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
