@@ -206,3 +206,13 @@ def test_per_archive_keeps_names_entries_and_order(spark, landing_dir, tmp_path)
         assert zf.namelist() == ["ok.xml"]
     with zipfile.ZipFile(out / "empty.zip") as zf:
         assert zf.namelist() == []
+
+
+def test_quarantine_report(spark, landing_dir):
+    rows = {(r.kind, r.archive, r.entry) for r in landing.quarantine_report(spark, landing_dir).collect()}
+    assert rows == {
+        ("damaged_archive", "cut.zip", None),
+        ("damaged_archive", "not_a_zip.zip", None),
+        ("unsafe_entry", "unsafe.zip", "../outside.xml"),
+        ("malformed_document", "a.zip", "broken.xml"),
+    }

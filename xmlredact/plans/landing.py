@@ -17,7 +17,8 @@ from xmlredact.plans import jobs
 from xmlredact.plans.staging import materialize
 from xmlredact.plans.workspace import work_dir
 from xmlredact.sources import fs as xfs
-from xmlredact.sources.archives import archive_status, file_entries
+from xmlredact.sources.archives import archive_status, entry_documents, file_entries
+from xmlredact.sources.documents import check_documents
 from xmlredact.sources.files import list_files, select_archives
 
 log = logging.getLogger(__name__)
@@ -110,3 +111,26 @@ def extract_archives_per_folder(spark: SparkSession, landing: str, target: str)
     report_unreadable(cat, xfs.join(run, "unreadable"))
     m = materialize(jobs.extract_archives(cat, target, "per_archive"), xfs.join(run, "manifest"))
     return m.select("archive", "entry", "target", "size")
+
+
+def quarantine_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Everything a masking run would refuse, without extracting anything.
+
+    One row per refusal: ``kind`` (``damaged_archive``, ``unsafe_entry`` or
+    ``malformed_document``), ``archive``, ``entry`` (null for a whole archive) and
+    ``reason``.  Entry texts are read inside tasks straight from the archives.
+    """
+    cat = catalog(spark, landing)
+    damaged = archive_status(cat).filter(~F.col("readable")).select(
+        F.lit("damaged_archive").alias("kind"), "archive", F.lit(None).cast("string").alias("entry"),
+        F.col("error").alias("reason"),
+    )
+    unsafe = file_entries(cat).filter("unsafe").select(
+        F.lit("unsafe_entry").alias("kind"), "archive", "entry", F.lit("absolute or escaping name").alias("reason")
+    )
+    readable = archive_status(cat).filter("readable").select(F.col("archive_path").alias("path"), F.col("archive").alias("name"))
+    docs = entry_documents(readable).join(file_entries(cat).filter(~F.col("unsafe")).select("archive", "entry"), ["archive", "entry"])
+    malformed = check_documents(docs).filter(~F.col("well_formed")).select(
+        F.lit("malformed_document").alias("kind"), "archive", "entry", F.lit("not well-formed XML 1.0").alias("reason")
+    )
+    return damaged.unionByName(unsafe).unionByName(malformed)
