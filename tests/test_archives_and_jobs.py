@@ -110,6 +110,8 @@ def test_flagship_masks_quarantines_and_leaks_nothing(spark, landing_dir, tmp_pa
     jobs.mask_archives(spark, landing_dir, out, staging, "pnr", fields)
     names, text = read_output(os.path.join(out, "merged_xml.zip"))
     assert names == ["xml_masked/merged.xml"]
+    with open(os.path.join(out, "xml_masked", "merged.xml"), encoding="utf-8") as fh:
+        assert fh.read() == text
     root = ET.fromstring(text)
     recs = root.findall("pnr")
     assert root.tag == "pnrs" and len(recs) == 6  # 4 from a.zip (broken.xml refused), 1 + 1 from the others

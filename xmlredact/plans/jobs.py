@@ -211,7 +211,8 @@ def mask_archives(
        malformed documents to ``staging/run-*/quarantine``;
     4. infer one record schema (leaves as text), parse, mask ``fields``;
     5. write ``output/merged_xml.zip`` holding ``xml_masked/merged.xml`` (or
-       ``shards`` numbered archives), published only when every step succeeded.
+       ``shards`` numbered archives), and the same document uncompressed as
+       ``output/xml_masked/merged.xml``, published only when every step succeeded.
 
     The staging run folder holds unmasked data; it is kept for audit and is the
     caller's to remove.
@@ -220,7 +221,7 @@ def mask_archives(
     checked = staged_documents(run_dir, manifest)
     quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
     masked = masked_records(checked, row_tag, fields)
-    written = write_zip(masked, output, row_tag, shards=shards, root_attributes=ROOT_ATTRIBUTES)
+    written = write_zip(masked, output, row_tag, shards=shards, root_attributes=ROOT_ATTRIBUTES, plain_copy=True)
     return {"run_dir": run_dir, "archives": written}
 
 

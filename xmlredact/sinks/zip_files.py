@@ -54,7 +54,15 @@ def archive_name(base: str, shards: int, index: int) -> str:
     return f"{stem}_{index:05d}.zip"
 
 
-def _writer(run_dir: str, base: str, entry: str, shards: int, row_tag: str, root_attrs):
+def plain_name(entry: str, shards: int, index: int) -> str:
+    """Name of the plain copy of a shard's document (the entry path, numbered when sharded)."""
+    if shards == 1:
+        return entry
+    stem = entry[:-4] if entry.endswith(".xml") else entry
+    return f"{stem}_{index:05d}.xml"
+
+
+def _writer(run_dir: str, base: str, entry: str, shards: int, row_tag: str, root_attrs, plain: bool):
     root = row_tag + "s"
     head = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_declaration(root, root_attrs)}>\n'.encode()
     tail = f"</{root}>\n".encode()
@@ -64,18 +72,33 @@ def _writer(run_dir: str, base: str, entry: str, shards: int, row_tag: str, root
         name = archive_name(base, shards, index)
         fs, d = xfs.resolve(run_dir)
         tmp = f"{d}/.{uuid.uuid4().hex}.part"
+        tmp_plain = f"{d}/.{uuid.uuid4().hex}.xml.part"
+        copy = fs.open_output_stream(tmp_plain) if plain else None
         n = 0
-        with fs.open_output_stream(tmp) as out:
-            with zipfile.ZipFile(_Stream(out), "w", zipfile.ZIP_DEFLATED) as zf:
-                with zf.open(entry, "w", force_zip64=True) as fh:
-                    fh.write(head)
-                    for batch in batches:
-                        for text in batch.column("xml").to_pylist():
-                            fh.write(text.encode("utf-8"))
-                            fh.write(b"\n")
-                            n += 1
-                    fh.write(tail)
+        try:
+            with fs.open_output_stream(tmp) as out:
+                with zipfile.ZipFile(_Stream(out), "w", zipfile.ZIP_DEFLATED) as zf:
+                    with zf.open(entry, "w", force_zip64=True) as fh:
+
+                        def emit(data: bytes) -> None:
+                            fh.write(data)
+                            if copy is not None:
+                                copy.write(data)
+
+                        emit(head)
+                        for batch in batches:
+                            for text in batch.column("xml").to_pylist():
+                                emit(text.encode("utf-8") + b"\n")
+                                n += 1
+                        emit(tail)
+        finally:
+            if copy is not None:
+                copy.close()
         fs.move(tmp, f"{d}/{name}")
+        if plain:
+            target = f"{d}/{plain_name(entry, shards, index)}"
+            fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            fs.move(tmp_plain, target)
         yield pa.RecordBatch.from_pydict(
             {"archive": [name], "entry": [entry], "records": [n]}, schema=_MANIFEST_ARROW
         )
@@ -98,8 +121,13 @@ def write_zip(
     archive: str = "merged_xml.zip",
     entry: str = "xml_masked/merged.xml",
     root_attributes: dict[str, str] | None = None,
+    plain_copy: bool = False,
 ) -> list[tuple[str, str, int]]:
-    """Write ``df`` as ``shards`` ZIP archives in ``out_dir``; return ``(archive, entry, records)``."""
+    """Write ``df`` as ``shards`` ZIP archives in ``out_dir``; return ``(archive, entry, records)``.
+
+    With ``plain_copy`` each task also writes its document uncompressed at the
+    entry's path below ``out_dir`` (``xml_masked/merged.xml``), in the same pass.
+    """
     if not df.columns:
         parts = None  # records without fields: nothing to serialise, an empty document is written
     elif order_by:
@@ -112,17 +140,25 @@ def write_zip(
     out_uri = xfs.as_uri(out_dir)
     run_dir = xfs.fresh_dir(out_uri, ".zip-run")
     manifest = parts.mapInArrow(
-        _writer(run_dir, archive, entry, shards, row_tag, root_attributes), MANIFEST_SCHEMA
+        _writer(run_dir, archive, entry, shards, row_tag, root_attributes, plain_copy), MANIFEST_SCHEMA
     ).collect() if parts is not None else []
     written = {r.archive: r for r in manifest}
     if shards == 1 and archive not in written:
+        empty = empty_document(row_tag + "s", root_attributes)
         buf = io.BytesIO()
         with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-            zf.writestr(entry, empty_document(row_tag + "s", root_attributes))
+            zf.writestr(entry, empty)
         xfs.write_bytes_atomic(xfs.join(run_dir, archive), buf.getvalue())
+        if plain_copy:
+            xfs.write_bytes_atomic(xfs.join(run_dir, entry), empty)
         written[archive] = None
     for name in sorted(written):
         xfs.replace_file(xfs.join(run_dir, name), xfs.join(out_uri, name))
+    if plain_copy:
+        plains = [entry] if shards == 1 else [plain_name(entry, shards, i) for i in range(shards)]
+        for rel in plains:
+            if xfs.exists(xfs.join(run_dir, rel)):
+                xfs.replace_file(xfs.join(run_dir, rel), xfs.join(out_uri, rel))
     xfs.remove_own_dir(run_dir)
     return [(r.archive, r.entry, r.records) for r in manifest]
 
