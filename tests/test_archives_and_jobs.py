@@ -218,3 +218,34 @@ def test_quarantine_report(spark, landing_dir):
         ("unsafe_entry", "unsafe.zip", "../outside.xml"),
         ("malformed_document", "a.zip", "broken.xml"),
     }
+
+
+def test_verify_archives_finds_missing_extra_and_changed_entries(spark, landing_dir, tmp_path):
+    out = tmp_path / "out"
+    run = jobs.mask_archives_per_archive(spark, landing_dir, str(out), str(tmp_path / "st"), "pnr", "recordLocator")
+    clean = {(r.archive, r.entry): (r.input_records, r.output_records, r.status)
+             for r in jobs.verify_archives(spark, run["run_dir"], str(out)).collect()}
+    assert clean == {
+        ("a.zip", "_b.xml"): (2, 2, "ok"),
+        ("a.zip", "d/2024-01-01 00-00-01Z-AAA111.xml"): (1, 1, "ok"),
+        ("a.zip", "same.xml"): (1, 1, "ok"),
+        ("unsafe.zip", "ok.xml"): (1, 1, "ok"),
+        ("unzip_1.zip", "same.xml"): (1, 1, "ok"),
+    }
+    # Damage the output: one record dropped, one entry lost, one entry cut short, one stray archive.
+    with zipfile.ZipFile(out / "a.zip") as zf:
+        kept = {n: zf.read(n).decode() for n in zf.namelist()}
+    batch = ET.fromstring(kept["_b.xml"])
+    batch.remove(batch.findall("pnr")[1])
+    make_zip(str(out / "a.zip"), {"_b.xml": ET.tostring(batch, encoding="unicode"), "same.xml": kept["same.xml"][:-5]})
+    make_zip(str(out / "stray.zip"), {"x.xml": doc(record("9", "L9", "F9", "G9"))})
+    rows = {(r.archive, r.entry): (r.input_records, r.output_records, r.status)
+            for r in jobs.verify_archives(spark, run["run_dir"], str(out)).collect()}
+    assert rows == {
+        ("a.zip", "_b.xml"): (2, 1, "count_mismatch"),
+        ("a.zip", "d/2024-01-01 00-00-01Z-AAA111.xml"): (1, None, "missing"),
+        ("a.zip", "same.xml"): (1, None, "malformed"),
+        ("unsafe.zip", "ok.xml"): (1, 1, "ok"),
+        ("unzip_1.zip", "same.xml"): (1, 1, "ok"),
+        ("stray.zip", "x.xml"): (None, 1, "unexpected"),
+    }

@@ -34,7 +34,7 @@ from xmlredact.sources.archives import (
     file_entries,
     write_entries,
 )
-from xmlredact.sources.documents import check_documents, read_document_paths, read_documents
+from xmlredact.sources.documents import check_documents, read_document_paths, read_documents, record_count
 from xmlredact.sources.files import list_files, select_archives
 from xmlredact.sources.records import TEXT_SCHEMA, infer_schema, parse_records
 
@@ -255,6 +255,47 @@ def mask_archives_per_archive(
     return {"run_dir": run_dir, "archives": written}
 
 
+def verify_archives(spark: SparkSession, run_dir: str, output: str, row_tag: str = "pnr") -> DataFrame:
+    """Check a per-archive masked output against the documents its run staged.
+
+    Reads every archive of ``output`` back (entries in tasks), counts the
+    ``row_tag`` records of each entry and compares them with the well-formed
+    documents staged in ``run_dir``.  One row per source or output entry:
+    ``archive, entry, input_records, output_records, status`` where status is
+    ``ok``, ``missing`` (records staged, no output entry), ``unexpected`` (an
+    output entry without a staged document), ``malformed`` (the output entry is
+    not well-formed XML) or ``count_mismatch``.
+    """
+    from xmlredact.sources.archives import entry_documents
+
+    staged = spark.read.parquet(xfs.join(run_dir, "documents")).filter("well_formed")
+    expected = staged.select("archive", "entry", record_count(F.col("tags"), row_tag).alias("input_records"))
+    outputs = select_archives(list_files(spark, output))
+    found = check_documents(entry_documents(outputs)).select(
+        "archive",
+        "entry",
+        "well_formed",
+        F.when(F.col("well_formed"), record_count(F.col("tags"), row_tag)).alias("output_records"),
+    )
+    both = expected.join(found, ["archive", "entry"], "full")
+    inp = F.coalesce("input_records", F.lit(0))
+    status = (
+        F.when(F.col("well_formed").isNull() & (inp > 0), "missing")
+        .when(F.col("well_formed").isNull(), "ok")
+        .when(~F.col("well_formed"), "malformed")
+        .when(F.col("input_records").isNull(), "unexpected")
+        .when(F.col("output_records") != F.col("input_records"), "count_mismatch")
+        .otherwise("ok")
+    )
+    return both.select(
+        "archive",
+        "entry",
+        F.col("input_records").cast("bigint").alias("input_records"),
+        F.col("output_records").cast("bigint").alias("output_records"),
+        status.alias("status"),
+    )
+
+
 # ------------------------------------------------------------------ look-up
 
 def find_records(docs: DataFrame, key_values: Iterable[str], row_tag: str = "pnr") -> DataFrame:

@@ -283,10 +283,15 @@ _ENTRY_DOC_ARROW = pa.schema(
 )
 
 
+_BATCH_BYTES = 64 << 20
+
+
 def _entry_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Batches are flushed by size, so a large archive never sits whole in one batch.
+    out = {k: [] for k in _ENTRY_DOC_ARROW.names}
+    held = 0
     for batch in batches:
         for path, name in zip(batch.column("path").to_pylist(), batch.column("name").to_pylist()):
-            out = {k: [] for k in _ENTRY_DOC_ARROW.names}
             with open_zip(path) as zf:
                 for info in zf.infolist():
                     if info.filename.endswith("/"):
@@ -295,7 +300,13 @@ def _entry_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     out["entry"].append(info.filename)
                     out["path"].append(f"{path}!/{info.filename}")
                     out["xml"].append(zf.read(info).decode("utf-8", errors="replace"))
-            yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_DOC_ARROW)
+                    held += info.file_size
+                    if held >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_DOC_ARROW)
+                        out = {k: [] for k in _ENTRY_DOC_ARROW.names}
+                        held = 0
+    if out["path"]:
+        yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_DOC_ARROW)
 
 
 def entry_documents(archives: DataFrame) -> DataFrame:
