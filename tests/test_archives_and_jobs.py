@@ -249,3 +249,15 @@ def test_verify_archives_finds_missing_extra_and_changed_entries(spark, landing_
         ("unzip_1.zip", "same.xml"): (1, 1, "ok"),
         ("stray.zip", "x.xml"): (None, 1, "unexpected"),
     }
+
+
+def test_flagship_with_a_given_schema_skips_inference(spark, landing_dir, tmp_path):
+    from xmlredact.sources.records import TEXT_SCHEMA
+
+    out = tmp_path / "out"
+    jobs.mask_archives(spark, landing_dir, str(out), str(tmp_path / "st"), "pnr", "recordLocator", schema=TEXT_SCHEMA)
+    with zipfile.ZipFile(out / "merged_xml.zip") as zf:
+        merged = ET.fromstring(zf.read("xml_masked/merged.xml"))
+    recs = merged.findall("pnr")
+    assert sorted(r.find("PNRid").text for r in recs) == ["1", "2", "3", "4", "5", "7"]
+    assert {r.find("recordLocator").text for r in recs} == {"xxxxxxxxxx"}

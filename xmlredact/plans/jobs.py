@@ -173,10 +173,12 @@ def mask_xml(
     row_tag: str = "pnr",
     fields: str | Iterable[str] = (),
     order_by_push_time: bool = False,
+    schema: T.StructType | None = None,
 ) -> str:
     """Mask every file below ``src`` (any name, recursively) into ``dst/merged.xml``."""
     work = xfs.fresh_dir(staging, "mask-xml")
-    return mask_documents(read_documents(spark, src), dst, work, row_tag, fields, order_by_push_time=order_by_push_time)
+    docs = read_documents(spark, src)
+    return mask_documents(docs, dst, work, row_tag, fields, schema, order_by_push_time=order_by_push_time)
 
 
 def stage_archives(spark: SparkSession, landing: str, staging: str) -> tuple[str, DataFrame, DataFrame]:
@@ -202,6 +204,7 @@ def mask_archives(
     row_tag: str = "pnr",
     fields: str | Iterable[str] = (),
     shards: int = 1,
+    schema: T.StructType | None = None,
 ) -> dict:
     """Unzip, mask and re-zip every ``.zip`` archive of ``landing`` (the flagship job).
 
@@ -214,13 +217,15 @@ def mask_archives(
        ``shards`` numbered archives), and the same document uncompressed as
        ``output/xml_masked/merged.xml``, published only when every step succeeded.
 
+    A known record ``schema`` skips step 4's inference pass.
+
     The staging run folder holds unmasked data; it is kept for audit and is the
     caller's to remove.
     """
     run_dir, catalog, manifest = stage_archives(spark, landing, staging)
     checked = staged_documents(run_dir, manifest)
     quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
-    masked = masked_records(checked, row_tag, fields)
+    masked = masked_records(checked, row_tag, fields, schema)
     written = write_zip(masked, output, row_tag, shards=shards, root_attributes=ROOT_ATTRIBUTES, plain_copy=True)
     return {"run_dir": run_dir, "archives": written}
 
@@ -232,11 +237,13 @@ def mask_archives_per_archive(
     staging: str,
     row_tag: str = "pnr",
     fields: str | Iterable[str] = (),
+    schema: T.StructType | None = None,
 ) -> dict:
     """Mask every readable archive into ``output/<same name>``, keeping entry names.
 
     Each entry's well-formed document becomes an entry of the same name holding its
-    masked records (in file order) under a ``<row_tag>s`` root.
+    masked records (in file order) under a ``<row_tag>s`` root.  A known record
+    ``schema`` skips the inference pass.
     """
     from xmlredact.sinks.zip_files import write_archives, write_empty_archives
     from xmlredact.sources.archives import archive_status
@@ -244,7 +251,7 @@ def mask_archives_per_archive(
     run_dir, catalog, manifest = stage_archives(spark, landing, staging)
     checked = staged_documents(run_dir, manifest)
     quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
-    schema = infer_schema(checked, row_tag)
+    schema = schema or infer_schema(checked, row_tag)
     recs = parse_records(checked, row_tag, schema, checked=True)
     keyed = recs.select("archive", "entry", "position", "record.*")
     masked = mask_fields(keyed, fields)
