@@ -265,3 +265,103 @@ def test_leak_audit_matches_python_search(spark, tables):
     lines = text.split("\n")
     expected = {(v, f) for v, f in values if any(v in line for line in lines)}
     assert got == expected
+
+
+def _steps(item: str) -> list[str]:
+    return [s.replace("`", "") for s in re.findall(r"(?:`[^`]*`|[^.`])+", item)]
+
+
+def _items(fields: str) -> list[str]:
+    seen, out = set(), []
+    for x in fields.split(","):
+        x = x.strip(" \t\n\x0b\x0c\r")
+        if x and x.lower() not in seen:
+            seen.add(x.lower())
+            out.append(x)
+    return out
+
+
+def _arrow_leaves(dtype, prefix):
+    import pyarrow as pa
+
+    while pa.types.is_list(dtype):
+        dtype = dtype.value_type
+    if not pa.types.is_struct(dtype):
+        return [prefix]
+    out = []
+    for f in dtype:
+        if f.name.lower() not in ("xmlns", "xmlns_xsi", "xsi_type"):
+            out.extend(_arrow_leaves(f.type, prefix + (f.name,)))
+    return out
+
+
+def _arrow_resolve(schema, steps):
+    """Schema leaf paths an item reaches (a struct expands to its leaves)."""
+    import pyarrow as pa
+
+    nodes = [((), pa.struct(list(schema)))]
+    for step in steps:
+        nxt = []
+        for path, dtype in nodes:
+            while pa.types.is_list(dtype):
+                dtype = dtype.value_type
+            if pa.types.is_struct(dtype):
+                nxt.extend((path + (f.name,), f.type) for f in dtype if f.name.lower() == step.lower())
+        nodes = nxt
+    leaves = []
+    for path, dtype in nodes:
+        leaves.extend(_arrow_leaves(dtype, path))
+    return leaves
+
+
+def _count_values(value, rest) -> int:
+    if isinstance(value, list):
+        return sum(_count_values(v, rest) for v in value)
+    if not rest:
+        return 0 if value is None else 1
+    if value is None:
+        return 0
+    return _count_values(value.get(rest[0]), rest[1:])
+
+
+def test_request_batch_statistics(spark, tables):
+    import pyarrow.parquet as pq
+
+    from xmlredact.operators import requests as req
+
+    data = pq.read_table(os.path.join(tables, "pnr_records.parquet"))
+    recs = data.to_pylist()
+    got = {
+        r.request_id: (r.records, r.masked, r.unknown)
+        for r in req.request_stats(reports.table(spark, tables, "mask_requests"), reports.records(spark, tables)).collect()
+    }
+    want = {}
+    for rid, tag, fields in rows(tables, "SELECT request_id, row_tag, fields_to_mask FROM mask_requests"):
+        items = _items(fields) if fields is not None else []
+        if tag != "pnr" or not items:
+            continue
+        reached, unknown = set(), []
+        for item in items:
+            steps = _steps(item)
+            if not _arrow_resolve_any(data.schema, steps):
+                unknown.append(item)
+            reached.update(_arrow_resolve(data.schema, steps))
+        masked = sum(_count_values(r.get(p[0]), p[1:]) for r in recs for p in reached)
+        want[rid] = (len(recs), masked, unknown)
+    assert got == want
+
+
+def _arrow_resolve_any(schema, steps) -> bool:
+    """Whether an item names any field at all (a struct with only protected leaves counts)."""
+    import pyarrow as pa
+
+    nodes = [pa.struct(list(schema))]
+    for step in steps:
+        nxt = []
+        for dtype in nodes:
+            while pa.types.is_list(dtype):
+                dtype = dtype.value_type
+            if pa.types.is_struct(dtype):
+                nxt.extend(f.type for f in dtype if f.name.lower() == step.lower())
+        nodes = nxt
+    return bool(nodes)
