@@ -142,7 +142,7 @@ def run_requests(
     """
     skipped = requests.join(runnable(requests, row_tag), "request_id", "left_anti").select(
         "request_id",
-        F.when(F.col("row_tag").isNull(), "missing row_tag")
+        F.when(_blank(F.col("row_tag")), "missing row_tag")
         .when(F.col("row_tag") != row_tag, F.concat(F.lit("row tag is not "), F.lit(row_tag)))
         .otherwise("no mask paths")
         .alias("reason"),
