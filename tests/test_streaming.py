@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from xmlredact.streaming import arrivals, latest, watch
 
 PUSH_SCHEMA = "PNRid bigint, fileName string"
@@ -44,7 +46,8 @@ def test_latest_keeps_newest_across_restart_and_late_rows(spark, tmp_path):
     }
 
 
-def test_key_watch_alerts_each_file_once(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_key_watch_alerts_each_file_once(spark, tmp_path, broadcast_rows):
     feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
     lookups = spark.createDataFrame([(1, " 42 "), (2, "x"), (3, None), (4, "042")], "lookup_id bigint, pnr_key string")
     docs = [
@@ -54,11 +57,11 @@ def test_key_watch_alerts_each_file_once(spark, tmp_path):
     ]
     watched = watch.watched_ids(lookups)
     spark.createDataFrame(docs[:1], "path string, xml string").write.parquet(f"{feed}/b0")
-    q = watch.start_key_watch(watch.document_table_stream(spark, feed + "/*", 1), watched, out, ckpt)
+    q = watch.start_key_watch(watch.document_table_stream(spark, feed + "/*", 1), watched, out, ckpt, "pnr", broadcast_rows)
     q.processAllAvailable()
     q.stop()
     spark.createDataFrame(docs[1:], "path string, xml string").write.parquet(f"{feed}/b1")
-    q = watch.start_key_watch(watch.document_table_stream(spark, feed + "/*", 1), watched, out, ckpt)
+    q = watch.start_key_watch(watch.document_table_stream(spark, feed + "/*", 1), watched, out, ckpt, "pnr", broadcast_rows)
     q.processAllAvailable()
     q.stop()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("path", "position", "PNRid").collect())
