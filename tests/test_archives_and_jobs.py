@@ -238,7 +238,7 @@ def test_verify_archives_finds_missing_extra_and_changed_entries(spark, landing_
     batch = ET.fromstring(kept["_b.xml"])
     batch.remove(batch.findall("pnr")[1])
     make_zip(str(out / "a.zip"), {"_b.xml": ET.tostring(batch, encoding="unicode"), "same.xml": kept["same.xml"][:-5]})
-    make_zip(str(out / "stray.zip"), {"x.xml": doc(record("9", "L9", "F9", "G9"))})
+    make_zip(str(out / "stray.zip"), {"x.xml": doc(record("9", "L9", "F9", "G9")), "other.xml": "<other><pnr/></other>"})
     rows = {(r.archive, r.entry): (r.input_records, r.output_records, r.status)
             for r in jobs.verify_archives(spark, run["run_dir"], str(out)).collect()}
     assert rows == {
@@ -248,6 +248,7 @@ def test_verify_archives_finds_missing_extra_and_changed_entries(spark, landing_
         ("unsafe.zip", "ok.xml"): (1, 1, "ok"),
         ("unzip_1.zip", "same.xml"): (1, 1, "ok"),
         ("stray.zip", "x.xml"): (None, 1, "unexpected"),
+        ("stray.zip", "other.xml"): (None, 0, "unexpected"),
     }
 
 
@@ -261,3 +262,18 @@ def test_flagship_with_a_given_schema_skips_inference(spark, landing_dir, tmp_pa
     recs = merged.findall("pnr")
     assert sorted(r.find("PNRid").text for r in recs) == ["1", "2", "3", "4", "5", "7"]
     assert {r.find("recordLocator").text for r in recs} == {"xxxxxxxxxx"}
+
+
+def test_verify_merged_counts_all_shards(spark, landing_dir, tmp_path):
+    out = tmp_path / "out"
+    run = jobs.mask_archives(spark, landing_dir, str(out), str(tmp_path / "st"), "pnr", "recordLocator", shards=3)
+    (r,) = jobs.verify_merged(spark, run["run_dir"], str(out)).collect()
+    assert (r.archives, r.malformed_entries, r.input_records, r.output_records, r.status) == (3, 0, 6, 6, "ok")
+    # Cut one shard's document short inside a new archive of the same name.
+    name = sorted(p for p in os.listdir(out) if p.endswith(".zip"))[0]
+    with zipfile.ZipFile(out / name) as zf:
+        (entry,) = zf.namelist()
+        text = zf.read(entry).decode()
+    make_zip(str(out / name), {entry: text[: len(text) // 2]})
+    (r,) = jobs.verify_merged(spark, run["run_dir"], str(out)).collect()
+    assert (r.malformed_entries, r.status) == (1, "malformed")

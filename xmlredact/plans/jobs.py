@@ -34,7 +34,7 @@ from xmlredact.sources.archives import (
     file_entries,
     write_entries,
 )
-from xmlredact.sources.documents import check_documents, read_document_paths, read_documents, record_count
+from xmlredact.sources.documents import check_documents, parsed_record_count, read_document_paths, read_documents
 from xmlredact.sources.files import list_files, select_archives
 from xmlredact.sources.records import TEXT_SCHEMA, infer_schema, parse_records
 
@@ -265,24 +265,24 @@ def mask_archives_per_archive(
 def verify_archives(spark: SparkSession, run_dir: str, output: str, row_tag: str = "pnr") -> DataFrame:
     """Check a per-archive masked output against the documents its run staged.
 
-    Reads every archive of ``output`` back (entries in tasks), counts the
-    ``row_tag`` records of each entry and compares them with the well-formed
-    documents staged in ``run_dir``.  One row per source or output entry:
+    Reads every archive of ``output`` back (each entry parsed in pieces inside a
+    task), counts the ``row_tag`` records of each entry and compares them with the
+    well-formed documents staged in ``run_dir``.  One row per source or output entry:
     ``archive, entry, input_records, output_records, status`` where status is
     ``ok``, ``missing`` (records staged, no output entry), ``unexpected`` (an
     output entry without a staged document), ``malformed`` (the output entry is
     not well-formed XML) or ``count_mismatch``.
     """
-    from xmlredact.sources.archives import entry_documents
+    from xmlredact.sources.archives import entry_checks
 
     staged = spark.read.parquet(xfs.join(run_dir, "documents")).filter("well_formed")
-    expected = staged.select("archive", "entry", record_count(F.col("tags"), row_tag).alias("input_records"))
+    expected = staged.select("archive", "entry", parsed_record_count(F.col("root"), F.col("tags"), row_tag).alias("input_records"))
     outputs = select_archives(list_files(spark, output))
-    found = check_documents(entry_documents(outputs)).select(
+    found = entry_checks(outputs).select(
         "archive",
         "entry",
         "well_formed",
-        F.when(F.col("well_formed"), record_count(F.col("tags"), row_tag)).alias("output_records"),
+        F.when(F.col("well_formed"), parsed_record_count(F.col("root"), F.col("tags"), row_tag)).alias("output_records"),
     )
     both = expected.join(found, ["archive", "entry"], "full")
     inp = F.coalesce("input_records", F.lit(0))
@@ -303,6 +303,38 @@ def verify_archives(spark: SparkSession, run_dir: str, output: str, row_tag: str
     )
 
 
+def verify_merged(spark: SparkSession, run_dir: str, output: str, row_tag: str = "pnr") -> DataFrame:
+    """Check a merged masked output (one or more numbered archives) against its run.
+
+    Every entry of every archive in ``output`` is parsed in pieces inside a task;
+    the ``row_tag`` records under its root are summed and compared with the records
+    of the well-formed documents staged in ``run_dir``.  One row: ``archives``,
+    ``entries``, ``malformed_entries``, ``input_records``, ``output_records`` and
+    ``status`` (``ok``, ``malformed`` or ``count_mismatch``).
+    """
+    from xmlredact.sources.archives import entry_checks
+
+    staged = spark.read.parquet(xfs.join(run_dir, "documents")).filter("well_formed")
+    expected = staged.select(F.sum(parsed_record_count(F.col("root"), F.col("tags"), row_tag))).scalar()
+    found = entry_checks(select_archives(list_files(spark, output))).agg(
+        F.count_distinct("archive").alias("archives"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count(F.when(~F.col("well_formed"), 1)).alias("malformed_entries"),
+        F.sum(F.when(F.col("well_formed"), parsed_record_count(F.col("root"), F.col("tags"), row_tag))).alias("output_records"),
+    )
+    inp = F.coalesce(expected, F.lit(0)).cast("bigint")
+    out = F.coalesce("output_records", F.lit(0)).cast("bigint")
+    status = F.when(F.col("malformed_entries") > 0, "malformed").when(out != inp, "count_mismatch").otherwise("ok")
+    return found.select(
+        F.col("archives").cast("bigint").alias("archives"),
+        F.col("entries").cast("bigint").alias("entries"),
+        F.col("malformed_entries").cast("bigint").alias("malformed_entries"),
+        inp.alias("input_records"),
+        out.alias("output_records"),
+        status.alias("status"),
+    )
+
+
 # ------------------------------------------------------------------ look-up
 
 def find_records(docs: DataFrame, key_values: Iterable[str], row_tag: str = "pnr") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlredact.sources import fs as xfs
+from xmlredact.sources.documents import DocumentInspector
 
 _CHUNK = 1 << 20
 
@@ -318,3 +319,46 @@ def entry_documents(archives: DataFrame) -> DataFrame:
     return archives.select("path", "name").mapInArrow(
         _entry_documents, "archive string, entry string, path string, xml string"
     )
+
+
+_ENTRY_CHECK_ARROW = pa.schema(
+    [
+        ("archive", pa.string()),
+        ("entry", pa.string()),
+        ("well_formed", pa.bool_()),
+        ("root", pa.string()),
+        ("tags", pa.map_(pa.string(), pa.int64())),
+    ]
+)
+
+
+def _entry_checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, name in zip(batch.column("path").to_pylist(), batch.column("name").to_pylist()):
+            out = {k: [] for k in _ENTRY_CHECK_ARROW.names}
+            with open_zip(path) as zf:
+                for info in zf.infolist():
+                    if info.filename.endswith("/"):
+                        continue
+                    inspector = DocumentInspector()
+                    with zf.open(info) as src:
+                        while (chunk := src.read(_CHUNK)) and inspector.feed(chunk):
+                            pass
+                    inspector.feed(b"", True)
+                    ok, root, tags = inspector.result()
+                    for k, v in zip(_ENTRY_CHECK_ARROW.names, (name, info.filename, ok, root, list((tags or {}).items()) if ok else None)):
+                        out[k].append(v)
+            yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_CHECK_ARROW)
+
+
+def entry_checks(archives: DataFrame) -> DataFrame:
+    """Check every file entry of archives (``path``, ``name`` columns) without loading it.
+
+    Each entry is decompressed and parsed in pieces inside a task, so an entry of
+    any size is checked in bounded memory.  Returns ``archive, entry, well_formed,
+    root, tags`` (``tags``: counts of root and root-child local names), the columns
+    of a checked document minus its text.
+    """
+    return archives.select("path", "name").mapInArrow(
+        _entry_checks, "archive string, entry string, well_formed boolean, root string, tags map<string,bigint>"
+    )

@@ -69,35 +69,56 @@ def local_name(name: str) -> str:
     return name.rsplit(":", 1)[-1]
 
 
+class DocumentInspector:
+    """Incremental well-formedness check that also counts root and root-child names.
+
+    Feed the document's bytes in pieces (``feed``); after the final piece
+    ``well_formed``, ``root`` and ``tags`` describe it.  Memory stays bounded by the
+    parser's needs, not by the document's size.
+    """
+
+    def __init__(self) -> None:
+        self.depth = 0
+        self.root: str | None = None
+        self.tags: dict[str, int] = {}
+        self.well_formed = True
+        self._parser = expat.ParserCreate()
+        self._parser.StartElementHandler = self._start
+        self._parser.EndElementHandler = self._end
+
+    def _start(self, name, _attrs) -> None:
+        if self.depth <= 1:
+            ln = local_name(name)
+            if self.depth == 0:
+                self.root = ln
+            self.tags[ln] = self.tags.get(ln, 0) + 1
+        self.depth += 1
+
+    def _end(self, _name) -> None:
+        self.depth -= 1
+
+    def feed(self, data: bytes, final: bool = False) -> bool:
+        """Parse the next piece; returns whether the document is still well-formed."""
+        if self.well_formed:
+            try:
+                self._parser.Parse(data, final)
+            except expat.ExpatError:
+                self.well_formed = False
+        return self.well_formed
+
+    def result(self) -> tuple[bool, str | None, dict | None]:
+        if not self.well_formed:
+            return False, None, None
+        return True, self.root, self.tags
+
+
 def inspect_document(text: str | None) -> tuple[bool, str | None, dict | None]:
     """``(well_formed, root local name, {local name: count})`` for the root and its children."""
     if text is None:
         return False, None, None
-    depth = 0
-    root: list[str] = []
-    tags: dict[str, int] = {}
-
-    def start(name, _attrs):
-        nonlocal depth
-        if depth <= 1:
-            ln = local_name(name)
-            if depth == 0:
-                root.append(ln)
-            tags[ln] = tags.get(ln, 0) + 1
-        depth += 1
-
-    def end(_name):
-        nonlocal depth
-        depth -= 1
-
-    parser = expat.ParserCreate()
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    try:
-        parser.Parse(text.encode("utf-8"), True)
-    except expat.ExpatError:
-        return False, None, None
-    return True, root[0], tags
+    inspector = DocumentInspector()
+    inspector.feed(text.encode("utf-8"), True)
+    return inspector.result()
 
 
 def _check_batch(xml: pd.Series) -> pd.DataFrame:
@@ -130,3 +151,15 @@ def check_documents(docs: DataFrame) -> DataFrame:
 def record_count(tags: Column, row_tag: str) -> Column:
     """Records a checked document holds: the root or children of the root named ``row_tag``."""
     return F.coalesce(F.try_element_at(tags, F.lit(row_tag)), F.lit(0)).cast("bigint")
+
+
+def parsed_record_count(root: Column, tags: Column, row_tag: str) -> Column:
+    """Records the parser reads from a checked document: 1 for a ``row_tag`` root, the
+    ``row_tag`` children of a ``row_tag + "s"`` root, else 0."""
+    children = F.coalesce(F.try_element_at(tags, F.lit(row_tag)), F.lit(0))
+    return (
+        F.when(root == row_tag, F.lit(1))
+        .when(root == row_tag + "s", children)
+        .otherwise(F.lit(0))
+        .cast("bigint")
+    )
