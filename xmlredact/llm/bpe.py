@@ -29,7 +29,7 @@ NO_MERGE = np.int32(2**31 - 1)
 #: Widths in bytes of the arrays that hold short pieces; longer pieces use the heap.
 WIDTHS = (8, 16, 32, 64)
 #: Words remembered per Python worker, about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 #: Characters split into words at a time.
 SLAB = 1_000_000
 
