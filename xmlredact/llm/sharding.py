@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from xmlredact.llm.common import checkpointed
+from xmlredact.llm.common import checkpointed, sized
 
 ROUNDS = 3
 #: Rows that one task ranks.
@@ -55,7 +55,7 @@ def assign(docs: DataFrame, shards: int = 40) -> DataFrame:
     total = rows.count()
     quota = max(1, total // shards)
     groups = rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
-    linked = rows.join(groups, "digest", "left")
+    linked = rows.join(sized(checkpointed(groups)), "digest", "left")
     # unlinked rows link to themselves; parts of large groups hold half a quota, to fit in beside others
     parts = F.ceil(F.col("copies") * 2 / F.lit(quota))
     nodes = linked.select(

@@ -10,6 +10,7 @@ in all lists cannot reach the cutoff.  Third, the scores of those entries are re
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from xmlredact.llm.common import checkpointed
 LISTS = 4
 #: Vectors in a block.
 BLOCK = 2048
+#: Blocks of queries broadcast at a time, about a megabyte each.
+SENT = 32
 LOWEST = -(2**62)
 
 
@@ -83,7 +86,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     against = checkpointed(_blocks(both[0], "c_"))
     # every block of queries meets every block of vectors; there is one number for BLOCK queries
     numbers = [r["q_block"] for r in asked.select("q_block").collect()]
-    pairs = against.withColumn("q_block", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>")))
+
+    def meet(asked: DataFrame) -> DataFrame:
+        parts = [numbers[i : i + SENT] for i in range(0, len(numbers), SENT)] or [[]]
+        some = [against.withColumn("q_block", F.explode(F.array(*map(F.lit, p)).cast("array<long>"))).join(F.broadcast(asked.where(F.col("q_block").isin(p))), "q_block") for p in parts]
+        return reduce(DataFrame.union, some)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
@@ -104,12 +111,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     kind = "query_id long, vec_id long, score long"
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    seen = pairs.join(asked, "q_block").mapInArrow(gather, kind)
+    seen = meet(asked).mapInArrow(gather, kind)
     cutoffs = seen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).groupBy("query_id").agg(F.min("score").alias("cutoff"), F.count("*").alias("n"))
     # with fewer than k known scores there is no safe cutoff, and all entries are collected
     cutoffs = cutoffs.where(F.col("n") == k).select("query_id", "cutoff")
     owners = asked.select("q_block", F.explode("q_ids").alias("query_id"))
     cutoffs = checkpointed(owners.join(cutoffs, "query_id").groupBy("q_block").agg(F.collect_list(F.struct("query_id", "cutoff")).alias("cutoffs")))
-    found = pairs.join(asked.join(cutoffs, "q_block", "left"), "q_block").mapInArrow(resolve, kind)
+    found = meet(asked.join(cutoffs, "q_block", "left")).mapInArrow(resolve, kind)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
