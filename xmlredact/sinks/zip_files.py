@@ -11,6 +11,7 @@ so readers never see a partial run and a rerun replaces the earlier archives.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -112,6 +113,14 @@ def record_xml(df: DataFrame, row_tag: str = "pnr") -> DataFrame:
     return df.select(F.to_xml(rec, {"rowTag": row_tag, "validateName": "false"}).alias("xml"))
 
 
+def _earlier(folder: str, first_shard: str, single: str) -> set[str]:
+    """Files in ``folder`` that a write under these names has made, with one shard or more."""
+    fs, d = xfs.resolve(folder)
+    numbered = re.compile(re.escape(first_shard).replace("00000", r"\d{5,}"))
+    found = fs.get_file_info(pafs.FileSelector(d, recursive=False, allow_not_found=True))
+    return {f.base_name for f in found if f.base_name == single or numbered.fullmatch(f.base_name)}
+
+
 def write_zip(
     df: DataFrame,
     out_dir: str,
@@ -125,6 +134,9 @@ def write_zip(
 ) -> list[tuple[str, str, int]]:
     """Write ``df`` as ``shards`` ZIP archives in ``out_dir``; return ``(archive, entry, records)``.
 
+    Output of an earlier run under the same names is replaced as a whole: archives that this
+    run has no use for are left with an empty document.
+
     With ``plain_copy`` each task also writes its document uncompressed at the
     entry's path below ``out_dir`` (``xml_masked/merged.xml``), in the same pass.
     """
@@ -143,22 +155,29 @@ def write_zip(
         _writer(run_dir, archive, entry, shards, row_tag, root_attributes, plain_copy), MANIFEST_SCHEMA
     ).collect() if parts is not None else []
     written = {r.archive: r for r in manifest}
+    empty = empty_document(row_tag + "s", root_attributes)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr(entry, empty)
     if shards == 1 and archive not in written:
-        empty = empty_document(row_tag + "s", root_attributes)
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-            zf.writestr(entry, empty)
         xfs.write_bytes_atomic(xfs.join(run_dir, archive), buf.getvalue())
         if plain_copy:
             xfs.write_bytes_atomic(xfs.join(run_dir, entry), empty)
         written[archive] = None
     for name in sorted(written):
         xfs.replace_file(xfs.join(run_dir, name), xfs.join(out_uri, name))
+    # an earlier run with another number of shards leaves archives that this one doesn't replace
+    for name in _earlier(out_uri, archive_name(archive, 2, 0), archive) - set(written):
+        xfs.write_bytes_atomic(xfs.join(out_uri, name), buf.getvalue())
     if plain_copy:
         plains = [entry] if shards == 1 else [plain_name(entry, shards, i) for i in range(shards)]
         for rel in plains:
             if xfs.exists(xfs.join(run_dir, rel)):
                 xfs.replace_file(xfs.join(run_dir, rel), xfs.join(out_uri, rel))
+    folder, _, base = entry.rpartition("/")
+    written_plain = {rel.rpartition("/")[2] for rel in plains} if plain_copy else set()
+    for name in _earlier(xfs.join(out_uri, folder), plain_name(base, 2, 0), base) - written_plain:
+        xfs.write_bytes_atomic(xfs.join(out_uri, folder, name), empty)
     xfs.remove_own_dir(run_dir)
     return [(r.archive, r.entry, r.records) for r in manifest]
 
