@@ -112,20 +112,28 @@ def quarantine(docs: DataFrame, checked: bool = False) -> DataFrame:
     return d.filter(~F.col("well_formed")).select("path")
 
 
+#: What may stand before a document's root: byte order mark, declaration, document type.
+PROLOG = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*(\[[^\]]*\])?[^>]*>)?"
+
+
 def infer_schema(docs: DataFrame, row_tag: str = "pnr", sampling_ratio: float = 1.0) -> T.StructType:
     """One nested schema across the records of well-formed documents, leaves as text.
 
     Uses Spark's XML schema inference with ``inferSchema=false``: the structure
     (structs, repeated elements as arrays, attributes as ``_name``) is derived from
     the data while every leaf stays a string, so masking never sees a rewritten
-    number.
+    number.  Inference takes a document's root as the record, so documents of one
+    record are wrapped in the root of many: both kinds then add to the same fields.
     """
     spark = docs.sparkSession
-    good = check_documents(docs).filter(F.col("well_formed")).select("xml")
+    many = row_tag + "s"
+    body = F.regexp_replace("xml", PROLOG, "")
+    wrapped = F.when(F.col("root") == row_tag, F.concat(F.lit(f"<{many}>"), body, F.lit(f"</{many}>"))).otherwise(F.col("xml"))
+    good = check_documents(docs).filter(F.col("well_formed") & F.col("root").isin(row_tag, many)).select(wrapped)
     rdd = good.rdd.map(lambda r: r[0])
-    return (
+    found = (
         spark.read.options(
-            rowTag=row_tag,
+            rowTag=many,
             inferSchema="false",
             ignoreSurroundingSpaces="false",
             mode="DROPMALFORMED",
@@ -134,3 +142,6 @@ def infer_schema(docs: DataFrame, row_tag: str = "pnr", sampling_ratio: float =
         .xml(rdd)
         .schema
     )
+    record = found[row_tag].dataType if row_tag in found.names else T.StructType()
+    record = record.elementType if isinstance(record, T.ArrayType) else record
+    return record if isinstance(record, T.StructType) else T.StructType()

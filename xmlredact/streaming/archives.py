@@ -25,12 +25,14 @@ from xmlredact.sources import fs as xfs
 from xmlredact.sources.archives import archive_catalog
 from xmlredact.sources.records import infer_schema, parse_records
 
+#: Files count however late they arrive; Spark would skip those a week older than the newest.
+ANY_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landing_stream(spark: SparkSession, folder: str, glob: str = "*.zip", max_files: int | None = None) -> DataFrame:
     """New files of ``folder`` matching ``glob`` (case-sensitive), oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.load(folder).select("path", "modificationTime", "length")
