@@ -6,9 +6,10 @@ range, and it counts if the run occurs often enough to reach the place.  The ear
 arrival in each slot is then shared by two texts with a probability equal to their weighted
 Jaccard similarity.  Texts that agree in a band of slots are compared exactly.
 
-In a band's bucket all texts are first compared with one of them, the hub, so a large group
-costs a comparison for each member.  Only texts that this leaves in different classes are
-then compared with each other.
+A band's bucket of a few texts is compared in pairs.  In a larger one, all texts are compared
+with one of them, the hub, in a few rounds, so that a large group costs a comparison for each
+member.  Texts that this leaves in different classes are compared only if they share one of
+their rarest runs, as two texts that are similar enough must.
 """
 
 from __future__ import annotations
@@ -19,18 +20,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from xmlredact.llm.common import binary_array, checkpointed, list_array, sized, slices, stored, texts_of
+from xmlredact.llm.common import checkpointed, list_array, sized, slices, stored, texts_of
 
 RUN, SIMILAR = 5, 0.8
 #: Texts at the least similarity share one of the bands with a probability of 0.99995.
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
-#: Rounds of comparison with a hub before the rest is compared in pairs.
-HUB_ROUNDS = 2
+#: Texts in a bucket that are compared in pairs, and rounds of hubs for larger buckets.
+FEW, HUB_ROUNDS = 8, 3
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -107,26 +108,25 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _bags(docs: DataFrame) -> DataFrame:
-    """``node`` and ``bag``: its runs as sorted 32-bit numbers, repetitions told apart."""
+    """``node`` and ``bag``: its runs as 32-bit numbers, repetitions told apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             _, owner, own, times = runs(texts_of(batch))
             again = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             owner, own = np.repeat(owner, times), _mix(np.repeat(own, times) + again.astype(np.uint64)) >> np.uint64(32)
-            own = own[np.lexsort((own, owner))].astype("<u4")
+            own = own.astype(np.uint32)
             sizes = np.bincount(owner, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binary_array(sizes * 4, own.tobytes())], ["node", "bag"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(sizes, own.view(np.int32))], ["node", "bag"])
 
-    return docs.mapInArrow(run, "node long, bag binary").dropDuplicates(["node"])
+    return docs.mapInArrow(run, "node long, bag array<int>").dropDuplicates(["node"])
 
 
 @F.pandas_udf(DoubleType())
 def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """Overlap of two bags over their union."""
 
-    def one(x: bytes, y: bytes) -> float:
-        x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
+    def one(x: np.ndarray, y: np.ndarray) -> float:
         common = len(np.intersect1d(x, y, assume_unique=True))
         return common / max(1, len(x) + len(y) - common)
 
@@ -148,6 +148,38 @@ def classes(links: DataFrame) -> DataFrame:
             return found
 
 
+def _bucket_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs to compare, ``a`` below ``b``: all of a small bucket, or each text with its bucket's hub."""
+    small = placed.where(F.col("texts") <= FEW)
+    each = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b")
+    large = placed.where(F.col("texts") > FEW)
+    hub = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), F.col("node").alias("hub"), F.col("class").alias("hub_class")))
+    hubs = large.groupBy("bucket").agg(hub.alias("hub")).select("bucket", "hub.hub", "hub.hub_class")
+    with_hub = large.join(hubs, "bucket").where("class != hub_class").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    return each.select("a", "b").union(with_hub).distinct()
+
+
+def _rare_pairs(placed: DataFrame, bags: DataFrame) -> DataFrame:
+    """Pairs of different classes that share one of the rarest runs of both.
+
+    Texts with a similarity of s share the part s of either's runs.  So if the runs of all
+    texts are put in one order, the first 1 - s of both, and one more, have one in common.
+    From the first common run on, enough runs must be left for the whole overlap.
+    """
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    left = placed.join(mixed, "bucket").select("node", "class").distinct()
+    items = left.join(bags, "node").select("node", "class", F.size("bag").alias("size"), F.explode("bag").alias("item"))
+    items = checkpointed(items)
+    common = items.groupBy("item").count().where("count > 1")
+    own = Window.partitionBy("node")
+    ranked = items.join(common, "item").withColumn("place", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("count", "item")))
+    first = checkpointed(ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * SIMILAR) + 1).select("item", "node", "class", "size", (F.col("size") - F.col("place") + 1).alias("left")))
+    other = first.select("item", *(F.col(c).alias(f"b_{c}") for c in ("node", "class", "size", "left")))
+    overlap = F.floor((F.col("size") + F.col("b_size")) * (SIMILAR / (1 + SIMILAR)))
+    alike = (F.col("class") != F.col("b_class")) & (F.least("left", "b_left") >= overlap)
+    return first.join(other, "item").where((F.col("node") < F.col("b_node")) & alike).select(F.col("node").alias("a"), F.col("b_node").alias("b")).distinct()
+
+
 def mark_near_copies(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: its class of near copies, and whether it stays.
 
@@ -161,30 +193,27 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
     sketches = stored(_sketches(docs), "sketches")
     nodes = checkpointed(sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")).where("node is not null"))
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
     members = checkpointed(buckets.join(shared, "bucket"))
     wanted = sized(members.select(F.col("node").alias("doc_id")).distinct())
     bags = stored(_bags(docs.join(wanted, "doc_id", "left_semi")), "bags")
 
     links, seen = None, None
     for turn in range(HUB_ROUNDS + 1):
-        if links is None:
+        if turn == 0:
             placed = members.withColumn("class", F.col("node"))
         else:
-            placed = members.join(classes(links), "node", "left").withColumn("class", F.coalesce("class", "node"))
-        placed = checkpointed(placed)
-        if turn < HUB_ROUNDS:
-            hubs = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("hub"), F.col("class").alias("hub_class"))).alias("hub"))
-            others = hubs.select("bucket", "hub.hub", "hub.hub_class")
-        else:
-            others = placed.select("bucket", F.col("node").alias("hub"), F.col("class").alias("hub_class"))
-        pairs = placed.join(others, "bucket").where("class != hub_class").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+            found = classes(links)
+            # from here on a class needs no more than one link for each text
+            links = found.where("node != class").select(F.col("node").alias("a"), F.col("class").alias("b"))
+            placed = members.where(F.col("texts") > FEW).join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        pairs = _rare_pairs(placed, bags) if turn == HUB_ROUNDS else _bucket_pairs(checkpointed(placed), turn)
         if seen is not None:
             pairs = pairs.join(seen, ["a", "b"], "left_anti")
         with_bags = pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a").join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
         compared = checkpointed(with_bags.select("a", "b", _similarity("bag_a", "bag_b").alias("similarity")))
         seen = compared.select("a", "b") if seen is None else seen.union(compared.select("a", "b"))
-        new = compared.where(F.col("similarity") >= SIMILAR)
+        new = compared.where(F.col("similarity") >= SIMILAR).select("a", "b")
         links = new if links is None else links.union(new)
 
     placed = nodes.select("digest", "node").join(classes(links), "node", "left").select("digest", F.coalesce("class", "node").alias("class_id"))
