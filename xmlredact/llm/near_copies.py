@@ -7,8 +7,7 @@ arrival in each slot is then shared by two texts with a probability equal to the
 Jaccard similarity.  Texts that agree in a band of slots are compared exactly.
 
 A band's bucket of a few texts is compared in pairs.  In a larger one, all texts are compared
-with one of them, the hub, in a few rounds, so that a large group costs a comparison for each
-member.  Texts that this leaves in different classes are compared only if they share one of
+with a few of them, the hubs, so that a large group costs a few comparisons for each member.  Texts that this leaves in different classes are compared only if they share one of
 their rarest runs, as two texts that are similar enough must.
 """
 
@@ -30,8 +29,8 @@ RUN, SIMILAR = 5, 0.8
 #: Texts at the least similarity share one of the bands with a probability of 0.99995.
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
-#: Texts in a bucket that are compared in pairs, and rounds of hubs for larger buckets.
-FEW, HUB_ROUNDS = 8, 3
+#: Texts in a bucket that are compared in pairs, and hubs of larger buckets.
+FEW, HUBS = 8, 2
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -148,17 +147,23 @@ def classes(links: DataFrame) -> DataFrame:
             return found
 
 
-def _bucket_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare, ``a`` below ``b``: all of a small bucket, or each text with its bucket's hub."""
-    small = placed.where(F.col("texts") <= FEW)
+def _bucket_pairs(members: DataFrame) -> DataFrame:
+    """Pairs to compare, ``a`` below ``b``: all of a small bucket, or each text with its bucket's hubs."""
+    small, large = members.where(F.col("texts") <= FEW), members.where(F.col("texts") > FEW)
     each = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b")
-    large = placed.where(F.col("texts") > FEW)
-    hub = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), F.col("node").alias("hub"), F.col("class").alias("hub_class")))
-    hubs = large.groupBy("bucket").agg(hub.alias("hub")).select("bucket", "hub.hub", "hub.hub_class")
-    with_hub = large.join(hubs, "bucket").where("class != hub_class").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    hubs = [F.min_by("node", F.xxhash64("node", "bucket", F.lit(k))) for k in range(HUBS)]
+    hubs = large.groupBy("bucket").agg(F.array(*hubs).alias("hubs")).select("bucket", F.explode(F.array_distinct("hubs")).alias("hub"))
+    with_hub = large.join(hubs, "bucket").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     return each.select("a", "b").union(with_hub).distinct()
 
 
+def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs with their exact ``similarity``."""
+    a, b = (bags.select(F.col("node").alias(c), F.col("bag").alias(f"bag_{c}")) for c in "ab")
+    both = pairs.join(a, "a").join(b, "b")
+    return checkpointed(both.select("a", "b", _similarity("bag_a", "bag_b").alias("similarity")))
+
+
 def _rare_pairs(placed: DataFrame, bags: DataFrame) -> DataFrame:
     """Pairs of different classes that share one of the rarest runs of both.
 
@@ -198,23 +203,13 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
     wanted = sized(members.select(F.col("node").alias("doc_id")).distinct())
     bags = stored(_bags(docs.join(wanted, "doc_id", "left_semi")), "bags")
 
-    links, seen = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        if turn == 0:
-            placed = members.withColumn("class", F.col("node"))
-        else:
-            found = classes(links)
-            # from here on a class needs no more than one link for each text
-            links = found.where("node != class").select(F.col("node").alias("a"), F.col("class").alias("b"))
-            placed = members.where(F.col("texts") > FEW).join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        pairs = _rare_pairs(placed, bags) if turn == HUB_ROUNDS else _bucket_pairs(checkpointed(placed), turn)
-        if seen is not None:
-            pairs = pairs.join(seen, ["a", "b"], "left_anti")
-        with_bags = pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a").join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
-        compared = checkpointed(with_bags.select("a", "b", _similarity("bag_a", "bag_b").alias("similarity")))
-        seen = compared.select("a", "b") if seen is None else seen.union(compared.select("a", "b"))
-        new = compared.where(F.col("similarity") >= SIMILAR).select("a", "b")
-        links = new if links is None else links.union(new)
+    compared = _compared(_bucket_pairs(members), bags)
+    found = classes(compared.where(F.col("similarity") >= SIMILAR))
+    placed = members.where(F.col("texts") > FEW).join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    rest = _rare_pairs(checkpointed(placed), bags).join(compared, ["a", "b"], "left_anti")
+    # a class needs no more than one link for each text
+    links = found.where("node != class").select(F.col("node").alias("a"), F.col("class").alias("b"))
+    links = links.union(_compared(rest, bags).where(F.col("similarity") >= SIMILAR).select("a", "b"))
 
     placed = nodes.select("digest", "node").join(classes(links), "node", "left").select("digest", F.coalesce("class", "node").alias("class_id"))
     sizes = sketches.groupBy("digest").agg(F.count("*").alias("n")).join(placed, "digest").groupBy("class_id").agg(F.sum("n").alias("class_size"))
