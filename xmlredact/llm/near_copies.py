@@ -7,8 +7,9 @@ arrival in each slot is then shared by two texts with a probability equal to the
 Jaccard similarity.  Texts that agree in a band of slots are compared exactly.
 
 A band's bucket of a few texts is compared in pairs.  In a larger one, all texts are compared
-with a few of them, the hubs, so that a large group costs a few comparisons for each member.  Texts that this leaves in different classes are compared only if they share one of
-their rarest runs, as two texts that are similar enough must.
+with one of them, the hub, so that a large group costs a few comparisons for each member.
+Texts that this leaves in different classes are compared only if they share one of their
+rarest runs, as two texts that are similar enough must.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ RUN, SIMILAR = 5, 0.8
 #: Texts at the least similarity share one of the bands with a probability of 0.99995.
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
-#: Texts in a bucket that are compared in pairs, and hubs of larger buckets.
-FEW, HUBS = 8, 2
+#: Texts in a bucket that are compared in pairs, at most; larger buckets have a hub.
+FEW = 8
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -148,11 +149,15 @@ def classes(links: DataFrame) -> DataFrame:
 
 
 def _bucket_pairs(members: DataFrame) -> DataFrame:
-    """Pairs to compare, ``a`` below ``b``: all of a small bucket, or each text with its bucket's hubs."""
+    """Pairs to compare, ``a`` below ``b``: all of a small bucket, or each text with its bucket's hub.
+
+    The hub is the text that meets most others over all its buckets: it lies in the middle
+    of its group, so more texts are similar to it than to one chosen at random.
+    """
     small, large = members.where(F.col("texts") <= FEW), members.where(F.col("texts") > FEW)
     each = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b")
-    hubs = [F.min_by("node", F.xxhash64("node", "bucket", F.lit(k))) for k in range(HUBS)]
-    hubs = large.groupBy("bucket").agg(F.array(*hubs).alias("hubs")).select("bucket", F.explode(F.array_distinct("hubs")).alias("hub"))
+    met = large.groupBy("node").agg(F.sum("texts").alias("met"))
+    hubs = large.join(met, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
     with_hub = large.join(hubs, "bucket").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     return each.select("a", "b").union(with_hub).distinct()
 
