@@ -18,13 +18,17 @@ BROADCAST_IDS = 2_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut into runs of rows of about ``most`` bytes of a string or binary column."""
+    """Arrow batches cut into runs of rows of about ``most`` bytes of a string or binary column.
+
+    After the last one, the worker, which may wait for its next task, gives back free memory.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // most
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for a, b in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
