@@ -277,3 +277,14 @@ def test_verify_merged_counts_all_shards(spark, landing_dir, tmp_path):
     make_zip(str(out / name), {entry: text[: len(text) // 2]})
     (r,) = jobs.verify_merged(spark, run["run_dir"], str(out)).collect()
     assert (r.malformed_entries, r.status) == (1, "malformed")
+
+
+def test_per_archive_record_fields_named_like_its_keys(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    text = "<pnrs><pnr><entry>one</entry><archive>two</archive><position>3</position></pnr></pnrs>"
+    make_zip(str(tmp_path / "landing/a.zip"), {"x.xml": text, "y.xml": text})
+    jobs.mask_archives_per_archive(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "st"), "pnr", "entry")
+    with zipfile.ZipFile(tmp_path / "out/a.zip") as zf:
+        assert sorted(zf.namelist()) == ["x.xml", "y.xml"]
+        found = ET.fromstring(zf.read("x.xml")).find("pnr")
+    assert {e.tag: e.text for e in found} == {"entry": "xxx", "archive": "two", "position": "3"}

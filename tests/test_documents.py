@@ -5,6 +5,7 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pytest
+from pyspark.sql.types import StructType
 
 from xmlredact.plans.jobs import find_records
 from xmlredact.sources.documents import check_documents, inspect_document, read_documents
@@ -95,3 +96,26 @@ def test_read_documents_lists_every_name(spark, scratch):
         ".dot.xml", "x/_hidden.xml", "y z/a+b.xml"
     ]
     assert {r.xml for r in rows} == {SINGLE, BATCH, CUT}
+
+
+def test_documents_are_decoded_as_declared_or_refused(spark, tmp_path):
+    # Made-up documents, some of them damaged on purpose.
+    def declared(encoding: str) -> str:
+        return f'<?xml version="1.0" encoding="{encoding}"?><pnr><n>Zoé</n></pnr>'
+
+    files = {
+        "latin.xml": declared("ISO-8859-1").encode("latin-1"),
+        "wide.xml": declared("UTF-16").encode("utf-16"),
+        "mark.xml": declared("utf-8").encode("utf-8-sig"),
+        "plain.xml": "<pnr><n>Zoé</n></pnr>".encode(),
+        "invalid.xml": "<pnr><n>Zoé</n></pnr>".encode("latin-1"),
+        "unknown.xml": declared("no-such-code").encode(),
+        "entity.xml": b'<!DOCTYPE pnr [<!ENTITY e "Zoe">]><pnr><n>&e;</n></pnr>',
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    checked = check_documents(read_documents(spark, str(tmp_path)))
+    good = {r.path.rsplit("/", 1)[1] for r in checked.where("well_formed").collect()}
+    assert good == {"latin.xml", "wide.xml", "mark.xml", "plain.xml"}
+    records = parse_records(checked, "pnr", StructType().add("n", "string"), checked=True).select("record.n").collect()
+    assert [r.n for r in records] == ["Zoé"] * 4

@@ -77,6 +77,11 @@ def test_file_names(spark):
     assert rows[4].pt is None and rows[4].m is None
 
 
+def test_stray_percent_signs_stay(spark):
+    df = spark.createDataFrame([("x/100%/a%2Bb+c%zz%2.xml",)], "u string")
+    assert df.select(decode_file_uri("u")).first()[0] == "x/100%/a+b+c%zz%2.xml"
+
+
 def test_archive_time(spark):
     df = spark.createDataFrame([("PUSH_20240429_005110_0000000",), ("PUSH_x",)], "a string")
     got = [r.t for r in df.select(archive_time("a").alias("t")).collect()]

@@ -90,6 +90,12 @@ def test_subtree_spares_namespace_and_type(df):
     assert rows[1]["_xmlns"] == "urn:x"
 
 
+@pytest.mark.parametrize("fields", ["s.S,s.S._xsi:type", "s.S._xsi:type,s.S"])
+def test_listed_type_is_masked_beside_its_parent(df, fields):
+    rows = by_id(mask_fields(df, fields))
+    assert rows[1].s.S[0]["_xsi:type"] == "xxx" and rows[1].s.S[0].f.basis == "xx"
+
+
 def test_dotted_name_in_backticks(df):
     rows = by_id(mask_fields(df, "t.T.`loyalty.number`"))
     assert [x["loyalty.number"] if x else None for x in rows[1].t.T] == ["xx", None, None]

@@ -26,8 +26,9 @@ def _utc(text: Column, pattern: str) -> Column:
 
 
 def decode_file_uri(col: Column | str) -> Column:
-    """Percent-decode a file URI as UTF-8 while keeping ``+`` as ``+``."""
-    return F.try_url_decode(F.regexp_replace(_col(col), r"\+", "%2B"))
+    """Percent-decode a file URI as UTF-8; ``+``, and ``%`` without two hex digits, stay as they are."""
+    stray = F.regexp_replace(_col(col), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.try_url_decode(F.regexp_replace(stray, r"\+", "%2B"))
 
 
 def base_name(col: Column | str) -> Column:

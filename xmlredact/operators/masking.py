@@ -109,37 +109,18 @@ def resolve_mask_list(schema: T.StructType, fields: str | Iterable[str] | None)
     return Resolution([(m, resolve_steps(schema, m.steps)) for m in parse_mask_list(fields)])
 
 
-_ALL = "__all__"
-
-
 def _tree(matched: list[tuple[Path, T.DataType]]) -> dict:
+    """The matched leaves as nested dicts by step; a leaf's own dict is empty."""
     root: dict = {}
-    for path, _ in matched:
-        node = root
-        for step in path[:-1]:
-            if node.get(step) is _ALL:
-                break
-            node = node.setdefault(step, {})
-        else:
-            node[path[-1]] = _ALL
+    for path, dtype in matched:
+        for leaf in leaf_paths(dtype, path, protect=True):
+            node = root
+            for step in leaf:
+                node = node.setdefault(step, {})
     return root
 
 
-def _mask_all(col: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.ArrayType):
-        return F.transform(col, lambda e: _mask_all(e, dtype.elementType))
-    if isinstance(dtype, T.StructType):
-        parts = [
-            (col.getField(f.name) if is_protected(f.name) else _mask_all(col.getField(f.name), f.dataType)).alias(f.name)
-            for f in dtype.fields
-        ]
-        return F.when(col.isNotNull(), F.struct(*parts))
-    return mask_value(col)
-
-
-def _rewrite(col: Column, dtype: T.DataType, node) -> Column:
-    if node is _ALL:
-        return _mask_all(col, dtype)
+def _rewrite(col: Column, dtype: T.DataType, node: dict) -> Column:
     if isinstance(dtype, T.ArrayType):
         return F.transform(col, lambda e: _rewrite(e, dtype.elementType, node))
     if isinstance(dtype, T.StructType):
@@ -148,7 +129,7 @@ def _rewrite(col: Column, dtype: T.DataType, node) -> Column:
             c = col.getField(f.name)
             parts.append((c if f.name not in node else _rewrite(c, f.dataType, node[f.name])).alias(f.name))
         return F.when(col.isNotNull(), F.struct(*parts))
-    return col
+    return mask_value(col)
 
 
 def quote(name: str) -> str:

@@ -192,8 +192,7 @@ def stage_archives(spark: SparkSession, landing: str, staging: str) -> tuple[str
 def staged_documents(run_dir: str, manifest: DataFrame) -> DataFrame:
     """Checked documents (``archive, entry, path, xml, ...``) of a staged run, materialised."""
     paths = manifest.select("archive", "entry", F.concat(F.lit(run_dir.rstrip("/") + "/"), F.col("target")).alias("path"))
-    docs = read_document_paths(paths).join(paths, "path")
-    return materialize(check_documents(docs), xfs.join(run_dir, "documents"))
+    return materialize(check_documents(read_document_paths(paths)), xfs.join(run_dir, "documents"))
 
 
 def mask_archives(
@@ -253,9 +252,11 @@ def mask_archives_per_archive(
     quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
     schema = schema or infer_schema(checked, row_tag)
     recs = parse_records(checked, row_tag, schema, checked=True)
-    keyed = recs.select("archive", "entry", "position", "record.*")
+    # Key names hold a slash, which no XML name can, so neither fields nor masks meet them.
+    keys = ("/archive", "/entry", "/position")
+    keyed = recs.select(*[F.col(k[1:]).alias(k) for k in keys], "record.*")
     masked = mask_fields(keyed, fields)
-    written = write_archives(masked, output, row_tag, ("archive", "entry", "position"), root_attributes=ROOT_ATTRIBUTES)
+    written = write_archives(masked, output, row_tag, keys, root_attributes=ROOT_ATTRIBUTES)
     # A readable archive whose documents were all refused still gets its (empty) archive.
     readable = archive_status(catalog).filter("readable").select("archive")
     write_empty_archives(readable.join(written.select("archive").distinct(), "archive", "left_anti"), output)

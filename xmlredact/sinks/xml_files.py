@@ -100,16 +100,16 @@ def merge_xml(
 
     ``columns`` (default: all) are written; other columns may serve ``order_by``.
 
-    One document means one writing task.  Without ``order_by`` the rows are
-    shuffled to one partition, so reading and masking stay parallel; with it, the
-    sort runs range-partitioned in parallel and one task concatenates the sorted
-    partitions.  The file replaces an earlier one atomically; an empty input gives
+    One document means one writing task.  The rows are shuffled to one partition, so
+    reading and masking stay parallel; with ``order_by`` that task also sorts them,
+    spilling to disk as needed.  The file replaces an earlier one atomically; an empty input gives
     an empty root element.
     """
     root = row_tag + "s"
     work = xfs.fresh_dir(out_dir, ".merge")
     cols = [F.col(quote(c)) for c in (columns or df.columns)]
-    single = df.orderBy(*order_by).select(*cols).coalesce(1) if order_by else df.select(*cols).repartition(1)
+    single = df.repartition(1)
+    single = (single.sortWithinPartitions(*order_by) if order_by else single).select(*cols)
     write_xml(single, xfs.join(work, "xml"), row_tag, root, root_attributes)
     target = xfs.join(xfs.as_uri(out_dir), file_name)
     parts = [i for i in _part_files(xfs.join(work, "xml")) if i.size > 0]

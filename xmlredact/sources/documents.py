@@ -12,6 +12,8 @@ contribute part of its records; the jobs quarantine such documents whole instead
 
 from __future__ import annotations
 
+import codecs
+import re
 from collections.abc import Iterator
 from xml.parsers import expat
 
@@ -25,8 +27,8 @@ from pyspark.sql.functions import pandas_udf
 from xmlredact.sources import fs as xfs
 from xmlredact.sources.files import list_files
 
-DOC_SCHEMA = "path string, xml string"
-_DOC_ARROW = pa.schema([("path", pa.string()), ("xml", pa.string())])
+_BATCH_BYTES = 64 << 20
+_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
 
 CHECK_TYPE = T.StructType(
     [
@@ -37,32 +39,55 @@ CHECK_TYPE = T.StructType(
 )
 
 
+def decode_document(data: bytes) -> str | None:
+    """A document's text by its byte order mark or declared encoding, else as UTF-8.
+
+    Null when the bytes are not valid in that encoding, or Python does not know it.
+    """
+    if data.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        encoding = "utf-16"
+    elif data.startswith(codecs.BOM_UTF8):
+        encoding = "utf-8-sig"
+    else:
+        declared = _DECLARED_ENCODING.match(data)
+        encoding = declared[1].decode("ascii") if declared else "utf-8"
+    try:
+        return data.decode(encoding)
+    except (LookupError, ValueError):
+        return None
+
+
 def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Batches are flushed by size, so many large files never sit in one batch.
     for batch in batches:
-        paths, texts = [], []
-        for path in batch.column("path").to_pylist():
+        first, texts, held = 0, [], 0
+        for row, path in enumerate(batch.column("path").to_pylist(), 1):
             fs, p = xfs.resolve(path)
             with fs.open_input_stream(p) as fh:
                 data = fh.read()
-            paths.append(path)
-            texts.append(data.decode("utf-8", errors="replace"))
-        yield pa.RecordBatch.from_pydict({"path": paths, "xml": texts}, schema=_DOC_ARROW)
+            texts.append(decode_document(data))
+            held += len(data)
+            if held >= _BATCH_BYTES or row == batch.num_rows:
+                columns = [*batch.slice(first, len(texts)).columns, pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "xml"])
+                first, texts, held = row, [], 0
 
 
 def read_document_paths(paths: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Read the files named in a ``path`` column as UTF-8 text, in parallel tasks.
+    """Add ``xml``, the text of the file named in ``path``, reading in parallel tasks.
 
-    The paths are spread round-robin over ``partitions`` tasks (default: four per
+    The rows are spread round-robin over ``partitions`` tasks (default: four per
     core) before reading, so listings that arrive in few partitions still read in
-    parallel.  Other columns of ``paths`` are not kept; join on ``path``.
+    parallel.  A file that does not decode has a null ``xml`` and is judged malformed.
     """
     n = partitions or 4 * paths.sparkSession.sparkContext.defaultParallelism
-    return paths.select("path").repartition(n).mapInArrow(_read_paths, DOC_SCHEMA)
+    schema = T.StructType([*paths.schema.fields, T.StructField("xml", T.StringType())])
+    return paths.repartition(n).mapInArrow(_read_paths, schema)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder`` (recursively, any name) as ``path, xml``."""
-    return read_document_paths(list_files(spark, folder, recursive=True))
+    return read_document_paths(list_files(spark, folder, recursive=True).select("path"))
 
 
 def local_name(name: str) -> str:
@@ -74,15 +99,19 @@ class DocumentInspector:
 
     Feed the document's bytes in pieces (``feed``); after the final piece
     ``well_formed``, ``root`` and ``tags`` describe it.  Memory stays bounded by the
-    parser's needs, not by the document's size.
+    parser's needs, not by the document's size.  ``encoding`` overrides the declared one.
+
+    Documents that declare entities of their own count as malformed: Spark's parser
+    would leave out the text that they stand for.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, encoding: str | None = None) -> None:
         self.depth = 0
         self.root: str | None = None
         self.tags: dict[str, int] = {}
         self.well_formed = True
-        self._parser = expat.ParserCreate()
+        self._parser = expat.ParserCreate(encoding)
+        self._parser.EntityDeclHandler = self._entity
         self._parser.StartElementHandler = self._start
         self._parser.EndElementHandler = self._end
 
@@ -97,6 +126,10 @@ class DocumentInspector:
     def _end(self, _name) -> None:
         self.depth -= 1
 
+    def _entity(self, _name, is_parameter, *_definition) -> None:
+        if not is_parameter:
+            self.well_formed = False
+
     def feed(self, data: bytes, final: bool = False) -> bool:
         """Parse the next piece; returns whether the document is still well-formed."""
         if self.well_formed:
@@ -116,7 +149,7 @@ def inspect_document(text: str | None) -> tuple[bool, str | None, dict | None]:
     """``(well_formed, root local name, {local name: count})`` for the root and its children."""
     if text is None:
         return False, None, None
-    inspector = DocumentInspector()
+    inspector = DocumentInspector("utf-8")  # the text is decoded already
     inspector.feed(text.encode("utf-8"), True)
     return inspector.result()
 
