@@ -288,3 +288,14 @@ def test_per_archive_record_fields_named_like_its_keys(spark, tmp_path):
         assert sorted(zf.namelist()) == ["x.xml", "y.xml"]
         found = ET.fromstring(zf.read("x.xml")).find("pnr")
     assert {e.tag: e.text for e in found} == {"entry": "xxx", "archive": "two", "position": "3"}
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_entries_of_the_same_name_are_all_masked_once(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    with zipfile.ZipFile(tmp_path / "landing/a.zip", "w") as zf:
+        for pid in "123":
+            zf.writestr("x.xml", doc(record(pid, "LOC", "F", "L")))
+    jobs.mask_archives(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "st"), "pnr", "recordLocator")
+    merged = ET.parse(tmp_path / "out/xml_masked/merged.xml").getroot()
+    assert sorted(r.find("PNRid").text for r in merged.findall("pnr")) == ["1", "2", "3"]

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,20 +72,24 @@ def extract_archives(
     """Write the safe file entries of readable archives below ``target``.
 
     ``per_archive`` writes ``xml/<stem>/<entry>``; ``flat`` writes ``<entry>`` and
-    refuses every copy of a name found in more than one archive.  Returns the
+    refuses every copy of a name found in more than one archive.  When an archive
+    holds a name several times, later entries go to folders ``repeat-2`` and on.  Returns the
     manifest ``archive, entry, target, size`` of written files (an action runs).
     """
     entries = file_entries(catalog).filter(~F.col("unsafe"))
+    copy = F.row_number().over(Window.partitionBy("archive_path", "entry").orderBy("number"))
+    own_name = F.when(F.col("copy") > 1, F.concat(F.lit("repeat-"), "copy", F.lit("/"), "entry")).otherwise(F.col("entry"))
+    entries = entries.withColumn("copy", copy).withColumn("file", own_name)
     if layout == "per_archive":
         plan = entries.withColumn(
-            "target", F.concat(F.lit("xml/"), archive_stem(F.col("archive")), F.lit("/"), F.col("entry"))
+            "target", F.concat(F.lit("xml/"), archive_stem(F.col("archive")), F.lit("/"), F.col("file"))
         )
     elif layout == "flat":
         clashing = entry_clashes(catalog).select("entry")
-        plan = entries.join(clashing, "entry", "left_anti").withColumn("target", F.col("entry"))
+        plan = entries.join(clashing, "entry", "left_anti").withColumn("target", F.col("file"))
     else:
         raise ValueError(f"unknown layout {layout!r}")
-    written = write_entries(plan.select("archive_path", "entry", "target"), target)
+    written = write_entries(plan.select("archive_path", "entry", "number", "target"), target)
     return written.select(base_name(F.col("archive_path")).alias("archive"), "entry", "target", "size")
 
 

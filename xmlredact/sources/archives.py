@@ -80,7 +80,7 @@ def inspect_archive(uri: str) -> tuple[bool, str | None, list[tuple[str, int, bo
         with open_zip(uri) as zf:
             infos = zf.infolist()
             for info in infos:
-                _verify(zf, info.filename)
+                _verify(zf, info)
             files = [
                 (i.filename, i.file_size, is_unsafe_name(i.filename))
                 for i in infos
@@ -91,9 +91,9 @@ def inspect_archive(uri: str) -> tuple[bool, str | None, list[tuple[str, int, bo
         return False, f"{type(exc).__name__}: {exc}", []
 
 
-def _verify(zf: zipfile.ZipFile, name: str) -> None:
+def _verify(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
     """Decompress one entry; ``zipfile`` raises when its checksum does not match."""
-    with zf.open(name) as fh:
+    with zf.open(info) as fh:
         while fh.read(_CHUNK):
             pass
 
@@ -107,12 +107,13 @@ _DIRECTORY_ARROW = pa.schema(
         ("entry", pa.string()),
         ("size", pa.int64()),
         ("is_dir", pa.bool_()),
+        ("number", pa.int64()),
     ]
 )
 DIRECTORY_SCHEMA = (
-    "archive_path string, archive string, opened boolean, error string, entry string, size bigint, is_dir boolean"
+    "archive_path string, archive string, opened boolean, error string, entry string, size bigint, is_dir boolean, number bigint"
 )
-_CHECK_ARROW = pa.schema([("archive_path", pa.string()), ("entry", pa.string()), ("error", pa.string())])
+_CHECK_ARROW = pa.schema([("archive_path", pa.string()), ("error", pa.string())])
 
 
 def _directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,12 +129,12 @@ def _directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 with open_zip(path) as zf:
                     infos = zf.infolist()
             except Exception as exc:  # not a ZIP, or its directory is damaged
-                add(path, name, False, f"{type(exc).__name__}: {exc}", None, None, None)
+                add(path, name, False, f"{type(exc).__name__}: {exc}", None, None, None, None)
                 continue
             if not infos:
-                add(path, name, True, None, None, None, None)
-            for i in infos:
-                add(path, name, True, None, i.filename, i.file_size, i.filename.endswith("/"))
+                add(path, name, True, None, None, None, None, None)
+            for number, i in enumerate(infos):
+                add(path, name, True, None, i.filename, i.file_size, i.filename.endswith("/"), number)
         yield pa.RecordBatch.from_pydict(cols, schema=_DIRECTORY_ARROW)
 
 
@@ -141,20 +142,19 @@ def _checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     zf, open_path = None, None
     try:
         for batch in batches:
-            out = {"archive_path": [], "entry": [], "error": []}
-            for path, entry in zip(batch.column("archive_path").to_pylist(), batch.column("entry").to_pylist()):
+            out = {"archive_path": [], "error": []}
+            for path, number in zip(batch.column("archive_path").to_pylist(), batch.column("number").to_pylist()):
                 try:
                     if path != open_path:
                         if zf is not None:
                             zf.close()
                         zf, open_path = None, path
                         zf = open_zip(path)
-                    _verify(zf, entry)
+                    _verify(zf, zf.infolist()[number])
                     error = None
                 except Exception as exc:  # a damaged entry makes its archive damaged
                     error = f"{type(exc).__name__}: {exc}"
                 out["archive_path"].append(path)
-                out["entry"].append(entry)
                 out["error"].append(error)
             yield pa.RecordBatch.from_pydict(out, schema=_CHECK_ARROW)
     finally:
@@ -171,10 +171,11 @@ def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataF
     """Open every archive (``path``, ``name`` columns) in parallel tasks.
 
     One row per file entry of each archive (``archive_path, archive, readable,
-    error, entry, size, unsafe``); an unreadable archive, or one without file
-    entries, gives one row with a null ``entry``.  Directories are read per archive
+    error, entry, size, unsafe, number``); an unreadable archive, or one without file
+    entries, gives one row with a null ``entry``.  ``number`` is the entry's place in
+    the archive's directory, which tells entries of the same name apart.  Directories are read per archive
     (cheap); checksums are verified per entry, spread over ``partitions`` tasks by
-    ``(archive, entry)``, so one very large archive is checked by many tasks.
+    archive and number, so one very large archive is checked by many tasks.
     Every archive is decompressed once: write the result rather than recomputing it.
     """
     spark = archives.sparkSession
@@ -182,10 +183,10 @@ def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataF
     listed = archives.select("path", "name").mapInArrow(_directories, DIRECTORY_SCHEMA)
     entries = listed.filter(F.col("entry").isNotNull())
     checked = (
-        entries.select("archive_path", "entry")
-        .repartition(n, "archive_path", "entry")
+        entries.select("archive_path", "number")
+        .repartition(n, "archive_path", "number")
         .sortWithinPartitions("archive_path")
-        .mapInArrow(_checks, "archive_path string, entry string, error string")
+        .mapInArrow(_checks, "archive_path string, error string")
     )
     bad = checked.filter(F.col("error").isNotNull()).groupBy("archive_path").agg(F.first("error").alias("entry_error"))
     status = listed.select("archive_path", "archive", "opened", "error").dropDuplicates(["archive_path"])
@@ -195,7 +196,7 @@ def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataF
         (F.col("opened") & F.col("entry_error").isNull()).alias("readable"),
         F.coalesce("error", "entry_error").alias("error"),
     )
-    files = entries.filter(~F.col("is_dir")).select("archive_path", "entry", "size")
+    files = entries.filter(~F.col("is_dir")).select("archive_path", "entry", "size", "number")
     out = status.join(files, "archive_path", "left")
     return out.select(
         "archive_path",
@@ -205,6 +206,7 @@ def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataF
         "entry",
         "size",
         F.when(F.col("entry").isNotNull(), unsafe_name(F.col("entry"))).alias("unsafe"),
+        "number",
     )
 
 
@@ -229,9 +231,10 @@ def _write_entries(target_root: str):
         try:
             for batch in batches:
                 out = {k: [] for k in _WRITTEN_ARROW.names}
-                for path, entry, target in zip(
+                for path, entry, number, target in zip(
                     batch.column("archive_path").to_pylist(),
                     batch.column("entry").to_pylist(),
+                    batch.column("number").to_pylist(),
                     batch.column("target").to_pylist(),
                 ):
                     if path != open_path:
@@ -244,7 +247,7 @@ def _write_entries(target_root: str):
                     fs.create_dir(parent, recursive=True)
                     tmp = f"{parent}/.{uuid.uuid4().hex}.part"
                     size = 0
-                    with zf.open(entry) as src, fs.open_output_stream(tmp) as dst:
+                    with zf.open(zf.infolist()[number]) as src, fs.open_output_stream(tmp) as dst:
                         while chunk := src.read(_CHUNK):
                             dst.write(chunk)
                             size += len(chunk)
@@ -260,16 +263,16 @@ def _write_entries(target_root: str):
 
 
 def write_entries(plan: DataFrame, target_root: str, partitions: int | None = None) -> DataFrame:
-    """Write planned entries (``archive_path, entry, target``) below ``target_root``.
+    """Write planned entries (``archive_path, entry, number, target``) below ``target_root``.
 
-    Rows are spread by ``(archive_path, entry)``, so one large archive is extracted
+    Rows are spread by ``(archive_path, number)``, so one large archive is extracted
     by many tasks; each task opens an archive once for all of its entries.  Each
     file is written under a temporary name and renamed, so retries are safe.
     Returns the manifest ``archive_path, entry, target, size`` (lazy).
     """
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
-    spread = plan.repartition(n, "archive_path", "entry").sortWithinPartitions("archive_path")
-    return spread.select("archive_path", "entry", "target").mapInArrow(
+    spread = plan.repartition(n, "archive_path", "number").sortWithinPartitions("archive_path")
+    return spread.select("archive_path", "entry", "number", "target").mapInArrow(
         _write_entries(target_root), WRITTEN_SCHEMA
     )
 
