@@ -129,7 +129,7 @@ def quarantine_report(spark: SparkSession, landing: str) -> DataFrame:
         F.lit("unsafe_entry").alias("kind"), "archive", "entry", F.lit("absolute or escaping name").alias("reason")
     )
     readable = archive_status(cat).filter("readable").select(F.col("archive_path").alias("path"), F.col("archive").alias("name"))
-    docs = entry_documents(readable).join(file_entries(cat).filter(~F.col("unsafe")).select("archive", "entry"), ["archive", "entry"])
+    docs = entry_documents(readable).join(file_entries(cat).filter(~F.col("unsafe")).select("archive", "entry").distinct(), ["archive", "entry"])
     malformed = check_documents(docs).filter(~F.col("well_formed")).select(
         F.lit("malformed_document").alias("kind"), "archive", "entry", F.lit("not well-formed XML 1.0").alias("reason")
     )
