@@ -29,9 +29,9 @@ NO_MERGE = np.int32(2**31 - 1)
 #: Widths in bytes of the arrays that hold short pieces; longer pieces use the heap.
 WIDTHS = (8, 16, 32, 64)
 #: Words remembered per Python worker, about 200 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 450_000
 #: Characters split into words at a time.
-SLAB = 1_000_000
+SLAB = 500_000
 
 BYTE_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORD_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
