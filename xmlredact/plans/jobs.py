@@ -35,7 +35,7 @@ from xmlredact.sources.archives import (
     write_entries,
 )
 from xmlredact.sources.documents import check_documents, parsed_record_count, read_document_paths, read_documents
-from xmlredact.sources.files import list_files, select_archives
+from xmlredact.sources.files import list_files, match_files, select_archives
 from xmlredact.sources.records import TEXT_SCHEMA, infer_schema, parse_records
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def extract_archives(
         plan = entries.join(clashing, "entry", "left_anti").withColumn("target", F.col("file"))
     else:
         raise ValueError(f"unknown layout {layout!r}")
-    written = write_entries(plan.select("archive_path", "entry", "number", "target"), target)
+    written = write_entries(plan.select("archive_path", "entry", "number", "target"), xfs.as_uri(target))
     return written.select(base_name(F.col("archive_path")).alias("archive"), "entry", "target", "size")
 
 
@@ -371,5 +371,18 @@ def _as_long(text: str) -> int | None:
 
 
 def lookup_records(spark: SparkSession, src: str, key_values: Iterable[str], row_tag: str = "pnr") -> DataFrame:
-    """Find records by booking id in every file below ``src``."""
+    """Find records by booking id in every file below ``src``, a folder or a pattern such as ``xml/*``."""
     return find_records(read_documents(spark, src), key_values, row_tag)
+
+
+def read_matching(spark: SparkSession, patterns: Iterable[str], staging: str, row_tag: str = "pnr") -> DataFrame:
+    """``path, position, record`` for all records of the files that match any of ``patterns``.
+
+    Each file is read once, however many patterns it matches.  Malformed documents add no
+    records; their paths are listed in ``quarantine`` in a new folder below ``staging``.
+    """
+    run_dir = xfs.fresh_dir(staging, "read")
+    docs = read_document_paths(match_files(spark, patterns).select("path"))
+    checked = materialize(check_documents(docs), xfs.join(run_dir, "documents"))
+    checked.filter(~F.col("well_formed")).select("path").write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
+    return parse_records(checked, row_tag, TEXT_SCHEMA, checked=True)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from xmlredact.sources import fs as xfs
-from xmlredact.sources.files import list_files
+from xmlredact.sources.files import list_files, match_files
 
 _BATCH_BYTES = 64 << 20
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
@@ -86,8 +86,13 @@ def read_document_paths(paths: DataFrame, partitions: int | None = None) -> Data
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` (recursively, any name) as ``path, xml``."""
-    return read_document_paths(list_files(spark, folder, recursive=True).select("path"))
+    """Every file below ``folder`` (recursively, any name) as ``path, xml``.
+
+    ``folder`` may be a pattern of files and folders, such as ``xml/*``.
+    """
+    pattern = any(c in folder for c in "*?{")
+    files = match_files(spark, [folder], inside=True) if pattern else list_files(spark, folder, recursive=True)
+    return read_document_paths(files.select("path"))
 
 
 def local_name(name: str) -> str:

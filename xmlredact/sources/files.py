@@ -7,7 +7,9 @@ The driver lists only the top folder; sub-folders are listed in parallel by task
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyarrow import fs as pafs
@@ -58,6 +60,47 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     return top.unionByName(sub)
 
 
+def pattern_regex(pattern: str) -> str:
+    """A path pattern as a regular expression.
+
+    ``*`` stands for any characters but ``/``, ``?`` for one, ``{a,b}`` for one of the texts listed.
+    """
+    out, depth = "", 0
+    for c in pattern:
+        if c in "*?":
+            out += "[^/]*" if c == "*" else "[^/]"
+        elif c == "{":
+            out, depth = out + "(?:", depth + 1
+        elif c == "," and depth:
+            out += "|"
+        elif c == "}" and depth:
+            out, depth = out + ")", depth - 1
+        else:
+            out += re.escape(c)
+    return out
+
+
+def match_files(spark: SparkSession, patterns: Iterable[str], inside: bool = False) -> DataFrame:
+    """The files whose whole path matches any of ``patterns``, each once, as ``list_files`` gives them.
+
+    With ``inside``, a pattern that matches a folder stands for all files below it.
+    """
+    by_folder: dict[str, list[str]] = {}
+    for pattern in patterns:
+        fixed = re.split(r"[*?{]", pattern, maxsplit=1)[0]
+        folder, slash, _ = fixed.rpartition("/")
+        root = xfs.as_uri(folder or slash or ".").rstrip("/")
+        by_folder.setdefault(root, []).append(pattern_regex(pattern[len(folder + slash) :]))
+    if not by_folder:
+        return spark.createDataFrame([], LISTING_SCHEMA)
+    end = "(?:/.*)?" if inside else ""
+    found = [
+        list_files(spark, root, recursive=True).filter(F.col("path").rlike(f"(?s)\\A{re.escape(root)}/(?:{'|'.join(rest)}){end}\\z"))
+        for root, rest in by_folder.items()
+    ]
+    return reduce(DataFrame.unionByName, found).dropDuplicates(["path"])
+
+
 def select_archives(files: DataFrame, suffix: str = ".zip") -> DataFrame:
     """Keep files whose name ends in ``suffix`` exactly (case-sensitive)."""
     return files.filter(F.col("name").endswith(suffix))

@@ -12,18 +12,27 @@ import os
 import uuid
 
 from pyarrow import fs as pafs
+from pyspark import SparkContext
+
+
+def default_root() -> str:
+    """The default file system of the running Spark application, as its settings name it.
+
+    Tasks do not see these settings, so the driver hands them whole URIs.
+    """
+    context = SparkContext._active_spark_context
+    return (context and context._jsc.hadoopConfiguration().get("fs.defaultFS")) or "file:///"
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
-    """File system and plain path of a URI or local path."""
+    """File system and plain path of a URI, or of a path on the default file system."""
+    uri = as_uri(uri)
     if uri.startswith("file:"):
         path = uri[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
         return pafs.LocalFileSystem(), path
-    if "://" in uri:
-        return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), os.path.abspath(uri)
+    return pafs.FileSystem.from_uri(uri)
 
 
 def prefix_of(uri: str) -> str:
@@ -41,10 +50,18 @@ def join(root: str, *parts: str) -> str:
 
 
 def as_uri(path: str) -> str:
-    """A local path as a ``file:`` URI; URIs are returned unchanged."""
+    """A path without a scheme as a URI on the default file system; URIs are returned unchanged.
+
+    Relative paths start at the working folder on a local disk, else at the user's home folder.
+    """
     if path.startswith("file:") or "://" in path:
         return path
-    return "file://" + os.path.abspath(path)
+    root = default_root()
+    if root.startswith("file:"):
+        return "file://" + os.path.abspath(path)
+    if not path.startswith("/"):
+        path = f"/user/{SparkContext._active_spark_context.sparkUser()}/{path}"
+    return root.rstrip("/") + path
 
 
 def make_dirs(uri: str) -> None:
@@ -85,6 +102,6 @@ def remove_own_dir(uri: str) -> None:
 
 def fresh_dir(parent_uri: str, prefix: str) -> str:
     """Create and return a new, uniquely named folder below ``parent_uri``."""
-    uri = join(parent_uri, f"{prefix}-{uuid.uuid4().hex[:12]}")
+    uri = join(as_uri(parent_uri), f"{prefix}-{uuid.uuid4().hex[:12]}")
     make_dirs(uri)
     return uri

@@ -75,6 +75,7 @@ def start_archive_stream(
     batch_hook: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the continuous masking query; ``batch_hook`` runs before each batch."""
+    output, staging = xfs.as_uri(output), xfs.as_uri(staging)
 
     def run(batch: DataFrame, epoch: int) -> None:
         if batch_hook is not None:
