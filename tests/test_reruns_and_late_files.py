@@ -10,7 +10,8 @@ import pytest
 
 from xmlredact.sinks.zip_files import write_zip
 from xmlredact.sources.records import infer_schema, parse_records
-from xmlredact.streaming import archives, arrivals
+from xmlredact.streaming import arrivals
+from xmlredact.streaming.new_files import new_files
 
 # Made-up booking documents: one record, and a batch in which an element repeats.
 ONE = "<?xml version='1.0'?>\n<pnr><PNRid>1</PNRid><A><b>x</b></A></pnr>"
@@ -37,18 +38,29 @@ def test_fewer_shards_leave_no_records_of_an_earlier_run(spark, tmp_path):
         assert sum(p.read_bytes().count(b"<PNRid>") for p in tmp_path.glob("xml_masked/*.xml")) == rows
 
 
-def test_files_much_older_than_the_newest_are_streamed(spark, tmp_path):
+def test_files_of_any_age_and_name_are_streamed_once(spark, tmp_path):
     watched = tmp_path / "landing"
     watched.mkdir()
-    for name, days in (("new.zip", 0), ("old.zip", 30)):
+
+    def land(name, days):
         (watched / name).write_bytes(b"zip")
         then = time.time() - days * 86400
         os.utime(watched / name, (then, then))
-    query = archives.landing_stream(spark, str(watched)).writeStream.format("memory").queryName("landed").start()
-    query.processAllAvailable()
-    query.stop()
-    assert spark.table("landed").count() == 2
+
+    def run(table):
+        landed = new_files(spark, str(watched), str(tmp_path / "log"), ".zip", max_files=2)
+        query = landed.writeStream.foreachBatch(lambda batch, _: batch.write.mode("append").parquet(str(tmp_path / table)))
+        query = query.option("checkpointLocation", str(tmp_path / "files")).start()
+        query.processAllAvailable()
+        query.stop()
+        return sorted(r.path.rsplit("/", 1)[1] for r in spark.read.parquet(str(tmp_path / table)).collect())
+
+    for name, days in (("new.zip", 0), ("old.zip", 30), ("_x.zip", 1), (".y.zip", 2), ("note.txt", 0)):
+        land(name, days)
+    assert run("landed") == [".y.zip", "_x.zip", "new.zip", "old.zip"]
+    land("_late.zip", 60)  # after a restart from the checkpoint
+    assert run("landed") == [".y.zip", "_late.zip", "_x.zip", "new.zip", "old.zip"]
     query = arrivals.start_hourly_arrivals(spark, str(watched), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     query.processAllAvailable()
     query.stop()
-    assert spark.read.parquet(str(tmp_path / "out")).selectExpr("sum(files)").first()[0] == 2
+    assert spark.read.parquet(str(tmp_path / "out")).selectExpr("sum(files)", "sum(archives)").first() == (6, 5)

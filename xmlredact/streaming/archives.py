@@ -1,6 +1,6 @@
 """Mask archives continuously as they land in a watched folder.
 
-The file source records every archive it has handed out in the checkpoint, so each
+The stream of new files logs every archive it has handed out beside the checkpoint, so each
 archive is processed exactly once across restarts.  Each micro-batch runs the
 flagship job on its new archives and publishes ``batch_<epoch>.zip`` atomically;
 a batch interrupted midway is replayed with the same epoch after a restart and
@@ -24,19 +24,7 @@ from xmlredact.sinks.zip_files import write_zip
 from xmlredact.sources import fs as xfs
 from xmlredact.sources.archives import archive_catalog
 from xmlredact.sources.records import infer_schema, parse_records
-
-#: Files count however late they arrive; Spark would skip those a week older than the newest.
-ANY_AGE = "36500d"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def landing_stream(spark: SparkSession, folder: str, glob: str = "*.zip", max_files: int | None = None) -> DataFrame:
-    """New files of ``folder`` matching ``glob`` (case-sensitive), oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(folder).select("path", "modificationTime", "length")
-
+from xmlredact.streaming.new_files import new_files
 
 def mask_batch(
     batch: DataFrame,
@@ -83,7 +71,7 @@ def start_archive_stream(
         mask_batch(batch, epoch, output, staging, row_tag, fields)
 
     return (
-        landing_stream(spark, watch, max_files=max_files)
+        new_files(spark, watch, xfs.join(checkpoint, "files"), ".zip", max_files)
         .writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .start()

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from xmlredact.functions.names import base_name
-
-#: Files count however late they arrive; Spark would skip those a week older than the newest.
-ANY_AGE = "36500d"
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from xmlredact.sources import fs as xfs
+from xmlredact.streaming.new_files import new_files
 
 
 def hourly_arrivals(files: DataFrame, time_col: str = "modificationTime") -> DataFrame:
@@ -31,10 +29,7 @@ def hourly_arrivals(files: DataFrame, time_col: str = "modificationTime") -> Dat
 
 def start_hourly_arrivals(spark, folder: str, output: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Stream the landing folder and keep the hourly counts as a parquet table."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFileAge", ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    counts = hourly_arrivals(reader.load(folder).select("path", "modificationTime", "length"))
+    counts = hourly_arrivals(new_files(spark, folder, xfs.join(checkpoint, "files"), max_files=max_files))
 
     def run(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(output)
