@@ -40,6 +40,12 @@ def test_likelihood_base_matches_counts_and_model_is_better(spark, monkeypatch):
     assert held and sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_likelihood_learns_word_order_from_few_distinct_texts(spark):
+    docs = spark.range(60).selectExpr("id as doc_id", "if(id % 3 = 0, repeat('the cat sat ', 20), repeat('le chat noir ', 20)) as text")
+    rows = markov.score(docs, F.lit(False)).collect()
+    assert sum(r["score"] - r["base_score"] for r in rows) > 0.2 * sum(r["n_tokens"] for r in rows)
+
+
 def test_forward_recursion_sums_over_all_paths():
     model = markov.Model.first(np.full(5, 0.2))
     texts = [np.array([0, 3, 1]), np.array([4]), np.array([2, 2])]

@@ -8,6 +8,9 @@ forward recursion over a whole text gives its exact probability.
 Words are what white space separates, with A-Z in lower case; every text closes with an
 end token.  Word counts cover every training document.  The most frequent words, a fixed
 number, are broadcast; all other words of the documents are joined to their counts.
+
+Texts are turned into word classes once.  Every round of Baum-Welch reads the classes of
+all training documents, and so does the scoring of all documents at the end.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from xmlredact.llm.common import slices, stored, texts_of
+from xmlredact.llm.common import binary_array, slices, stored, texts_of
 
 END = b"\n"
 STATES = 8
@@ -33,8 +38,8 @@ FREQUENT = 200_000
 SMOOTH = 0.1
 #: Baum-Welch sees documents in stretches of so many words.
 STRETCH = 128
-#: The first rounds learn from one part in ROUND_PARTS of the documents each, the last from all.
-FIRST_ROUNDS, ROUND_PARTS = 6, 32
+#: Rounds of Baum-Welch, each over all training documents.
+ROUNDS = 7
 #: Distinct words counted in a task before their counts are passed on.
 COUNTED = 500_000
 #: Words whose forward recursions run side by side.
@@ -176,31 +181,60 @@ class Model:
         return np.concatenate([start.ravel(), (move * self.move).ravel(), *emitted])
 
 
-def _baum_welch(docs: DataFrame, words, model: Model) -> np.ndarray:
+def _classes_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and the classes of all, one text after another."""
+    column = batch.column("classes")
+    return pc.binary_length(column).to_numpy() // 2, np.frombuffer(b"".join(column.to_pylist()), "<i2")
+
+
+def _baum_welch(classed: DataFrame, model: Model) -> np.ndarray:
     """Expected counts over all documents, summed across partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * STATES + STATES**2 + STATES * (OWN + ENDINGS))
-        for batch in slices(batches, "text", 2 << 20):
-            parts, later = [], []
-            for text in texts_of(batch):
-                classes = words.value.classes(words_of(text))[1]
-                parts += [classes[a : a + STRETCH] for a in range(0, len(classes), STRETCH)]
-                later += [a > 0 for a in range(0, len(classes), STRETCH)]
-            sizes = np.array([len(p) for p in parts])
-            padded = np.zeros((len(parts), STRETCH), np.int16)
-            padded[np.arange(STRETCH) < sizes[:, None]] = np.concatenate(parts)
+        for batch in slices(batches, "classes", 1 << 20):
+            counts, flat = _classes_of(batch)
+            parts = -(-counts // STRETCH)
+            before = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)  # stretches of the same text
+            sizes = np.minimum(np.repeat(counts, parts) - before * STRETCH, STRETCH)
+            padded = np.zeros((len(sizes), STRETCH), np.int16)
+            padded[np.arange(STRETCH) < sizes[:, None]] = flat
             order = np.argsort(-sizes, kind="stable")
-            total += model.expected(padded[order], sizes[order], np.array(later, np.int64)[order])
+            total += model.expected(padded[order], sizes[order], (before > 0).astype(np.int64)[order])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["slot", "n"])
 
-    summed = docs.select("text").mapInArrow(run, "slot long, n double").groupBy("slot").agg(F.sum("n").alias("n"))
+    summed = classed.select("classes").mapInArrow(run, "slot long, n double").groupBy("slot").agg(F.sum("n").alias("n"))
     out = np.zeros(2 * STATES + STATES**2 + STATES * (OWN + ENDINGS))
     for r in summed.collect():  # a row for each parameter
         out[r["slot"]] = r["n"]
     return out
 
 
+def _classify(docs: DataFrame, words) -> DataFrame:
+    """What the scores need of each text: its word classes, sums over its frequent words, and its other words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = words.value
+        log_times, class_log = np.log10(np.append(w.times, 0) + SMOOTH), w.class_log
+        for batch in slices(batches, "text", 1 << 20):
+            kinds, rare, sums = [], [], []
+            for text in texts_of(batch):
+                own = words_of(text)
+                numbers, classes = w.classes(own)
+                frequent = numbers[numbers >= 0]
+                kinds.append(classes.astype("<i2"))
+                rare.append([own[i] for i in np.flatnonzero(numbers < 0)])
+                sums.append((len(own), len(frequent), float(log_times[frequent].sum()), float(-class_log[classes].sum())))
+            classes = binary_array(np.array([k.nbytes for k in kinds]), np.concatenate(kinds).tobytes())
+            columns = [*(batch.column(c) for c in names[:3]), *(pa.array(list(c)) for c in zip(*sums)), pa.array(rare, pa.list_(pa.binary())), classes]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "log_times", "class_log", "rare", "classes"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, log_times double, class_log double, rare array<binary>, classes binary"
+    return docs.select("row", "doc_id", "held_out", "text").mapInArrow(run, schema)
+
+
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """log10 probabilities of all whole texts, from a model of those not held out.
 
@@ -216,48 +250,26 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     size = vocabulary.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     known = learn_words(vocabulary)
     words = context.broadcast(known)
+    classed = stored(_classify(docs.withColumn("row", F.monotonically_increasing_id()), words), "classed")
     classes = (known.class_times + SMOOTH) / (known.class_times + SMOOTH).sum()
     model = Model.first(classes)
-    part = F.pmod(F.xxhash64("text"), F.lit(ROUND_PARTS))
-    for turn in range(FIRST_ROUNDS + 1):
-        some = train.where(part == turn) if turn < FIRST_ROUNDS else train
-        model = Model.from_counts(_baum_welch(some, words, model), classes)
+    for _ in range(ROUNDS):
+        model = Model.from_counts(_baum_welch(classed.where("not held_out"), model), classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = words.value
-        log_times, class_log = np.log10(np.append(w.times, 0) + SMOOTH), w.class_log
-
-        def flush():
-            chain = model.log10([h[0] for h in held])
-            columns = [pa.array(list(c)) for c in list(zip(*held))[1:7]]
-            totals = chain + np.array([h[7] for h in held])
-            return pa.RecordBatch.from_arrays([*columns, pa.array(totals), pa.array([h[8] for h in held], pa.list_(pa.binary()))], names)
-
-        held, waiting = [], 0
-        for batch in slices(batches, "text", 1 << 20):
-            for row, doc, out, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "held_out", "text"))):
-                own = words_of(text)
-                numbers, kinds = w.classes(own)
-                rare = np.flatnonzero(numbers < 0)
-                frequent = numbers[numbers >= 0]
-                held.append((kinds, row, doc, out, len(own), len(frequent), float(log_times[frequent].sum()), float(-class_log[kinds].sum()), [own[i] for i in rare]))
-                waiting += len(own)
-            if waiting > TOGETHER:
-                yield flush()
-                held, waiting = [], 0
-        if held:
-            yield flush()
-
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "log_times", "chain", "rare"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, log_times double, chain double, rare array<binary>"
-    scored = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(run, schema), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
+        for batch in slices(batches, "classes", 2 * TOGETHER):
+            counts, flat = _classes_of(batch)
+            chain = model.log10(np.split(flat, np.cumsum(counts)[:-1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(chain)], [*batch.schema.names[:-1], "chain"])
+
+    passed = classed.drop("rare")
+    scored = passed.mapInArrow(run, StructType([*passed.schema.fields[:-1], StructField("chain", DoubleType())]))
+    rare = classed.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
     rare = rare.groupBy("row").agg(F.count("times").alias("more_known"), F.sum(F.log10(F.coalesce("times", F.lit(0)) + SMOOTH)).alias("more_log"))
-    both = scored.drop("rare").join(rare, "row", "left").na.fill(0, ["more_known", "more_log"])
+    both = scored.join(rare, "row", "left").na.fill(0, ["more_known", "more_log"])
     log_times = F.col("log_times") + F.col("more_log")
     return both.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"), F.lit(size["tokens"]).cast("long").alias("train_tokens"),
         (log_times - F.col("n_tokens") * float(np.log10(size["tokens"] + SMOOTH * (size["words"] + 1)))).alias("base_score"),
-        (log_times + F.col("chain")).alias("score"),
+        (log_times + F.col("class_log") + F.col("chain")).alias("score"),
     )
