@@ -32,6 +32,15 @@ def test_dropping_copies_keeps_one_row_of_each_text(odd_docs, no_docs):
     assert exact_copies.drop_copies(no_docs).count() == 0
 
 
+def test_dropping_copies_when_later_scans_are_split_otherwise(spark, tmp_path, request):
+    texts = spark.range(0, 400, 1, 16).selectExpr("id as doc_id", "concat('text ', id % 300) as text")
+    texts.write.parquet(f"{tmp_path}/docs")
+    left = exact_copies.drop_copies(spark.read.parquet(f"{tmp_path}/docs"))
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    assert sorted(r["text"] for r in left.collect()) == sorted(f"text {i}" for i in range(300))
+
+
 def test_a_text_that_a_third_of_rows_share(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'same', concat('own ', id)) as text")
     rows = exact_copies.mark_copies(docs).where("group_size > 1").collect()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xmlredact.llm.common import checkpointed, sized
+from xmlredact.llm.common import checkpointed, sized, stored
 
 #: Digests settled by broadcast at most, and counters of the sketch that finds them.  Every
 #: digest that more than about 1 in COUNTERS / 3 rows share is found.
@@ -27,12 +27,13 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     id and text, the last as read.  ``row`` numbers the rows of ``docs`` as
     ``monotonically_increasing_id`` does.
     """
+    return _mark(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row")))
+
+
+def _mark(numbered: DataFrame) -> DataFrame:
+    """``mark_copies`` of rows that carry their number as ``_row``."""
     text = F.coalesce("text", F.lit(""))
-    rows = checkpointed(
-        docs.select("doc_id", "text").select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest")
-        )
-    )
+    rows = checkpointed(numbered.select(F.col("_row").alias("row"), "doc_id", F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest")))
     found = rows.agg(F.expr(f"approx_top_k(hex(digest), {FREQUENT}, {COUNTERS})").alias("top"))
     named = found.select(F.explode("top").alias("top")).select(F.unhex("top.item").alias("digest"), F.col("top.count").alias("about")).where("about > 1")
     winner = [F.max(F.struct("doc_id", "row")).alias("winner"), F.count("*").alias("group_size")]
@@ -47,7 +48,11 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the copies that ``mark_copies`` finds."""
-    dropped = checkpointed(mark_copies(docs).where("not kept").select(F.col("row").alias("_copy_row")))
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    """``docs`` with all its columns, without the copies that ``mark_copies`` finds.
+
+    The numbered rows are written once: a second scan of ``docs`` could be split otherwise
+    and give the same numbers to other rows.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = checkpointed(_mark(numbered).where("not kept").select(F.col("row").alias("_copy_row")))
     return numbered.join(sized(dropped), F.col("_row") == F.col("_copy_row"), "left_anti").drop("_row")
