@@ -64,3 +64,11 @@ def test_files_of_any_age_and_name_are_streamed_once(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert spark.read.parquet(str(tmp_path / "out")).selectExpr("sum(files)", "sum(archives)").first() == (6, 5)
+
+
+def test_leaf_types_are_inferred_on_request(spark):
+    docs = spark.createDataFrame([("a.xml", "<pnrs><pnr><n>-12</n><t>x</t></pnr><pnr><n>007</n><t>y</t></pnr></pnrs>")], "path string, xml string")
+    for infer_types, numbers in ((False, {"-12", "007"}), (True, {-12, 7})):
+        schema = infer_schema(docs, infer_types=infer_types)
+        records = [r["record"] for r in parse_records(docs, "pnr", schema).collect()]
+        assert {r["n"] for r in records} == numbers and {r["t"] for r in records} == {"x", "y"}

@@ -116,7 +116,7 @@ def quarantine(docs: DataFrame, checked: bool = False) -> DataFrame:
 PROLOG = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*(\[[^\]]*\])?[^>]*>)?"
 
 
-def infer_schema(docs: DataFrame, row_tag: str = "pnr", sampling_ratio: float = 1.0) -> T.StructType:
+def infer_schema(docs: DataFrame, row_tag: str = "pnr", sampling_ratio: float = 1.0, infer_types: bool = False) -> T.StructType:
     """One nested schema across the records of well-formed documents, leaves as text.
 
     Uses Spark's XML schema inference with ``inferSchema=false``: the structure
@@ -124,6 +124,9 @@ def infer_schema(docs: DataFrame, row_tag: str = "pnr", sampling_ratio: float =
     the data while every leaf stays a string, so masking never sees a rewritten
     number.  Inference takes a document's root as the record, so documents of one
     record are wrapped in the root of many: both kinds then add to the same fields.
+
+    With ``infer_types`` leaves get the types that Spark finds in their values, such as
+    numbers and dates; their text is then not kept as written.
     """
     spark = docs.sparkSession
     many = row_tag + "s"
@@ -134,7 +137,7 @@ def infer_schema(docs: DataFrame, row_tag: str = "pnr", sampling_ratio: float =
     found = (
         spark.read.options(
             rowTag=many,
-            inferSchema="false",
+            inferSchema=str(infer_types).lower(),
             ignoreSurroundingSpaces="false",
             mode="DROPMALFORMED",
             samplingRatio=str(sampling_ratio),
