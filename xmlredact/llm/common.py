@@ -38,6 +38,11 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def text_bytes(docs: DataFrame, *ids: str) -> DataFrame:
+    """Whole-number id columns, and ``text`` as UTF-8; null counts as empty."""
+    return docs.select(*(F.col(c).cast("long").alias(c) for c in ids), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+
 def list_array(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))

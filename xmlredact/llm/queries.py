@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmlredact.llm import exact_copies, markov, near_copies, packing, quality, sharding, token_files, tokens, vector_search
+from xmlredact.llm import exact_copies, markov, near_copies, packing, quality, resampling, sharding, shingle_join, token_files, tokens, vector_search
 from xmlredact.llm.bpe import tokenizer_file
 from xmlredact.llm.common import crc_fold, shared_folder
 
@@ -86,3 +86,13 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near copies and whether it is the one that stays."""
     return near_copies.mark_near_copies(_table(spark, folder, "documents"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group that it is linked with by nine tenths of its three-word runs."""
+    return shingle_join.linked_groups(_table(spark, folder, "documents"))
+
+
+def target_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like those of the benchmark."""
+    return resampling.draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
