@@ -5,12 +5,12 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pytest
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from xmlredact.plans.jobs import find_records
+from xmlredact.plans.jobs import find_records, read_matching
 from xmlredact.sources.documents import check_documents, inspect_document, read_documents
 from xmlredact.sources.leaves import record_leaves
-from xmlredact.sources.records import TEXT_SCHEMA, parse_records
+from xmlredact.sources.records import TEXT_SCHEMA, infer_schema, parse_records
 
 # Made-up booking documents: a single record, a batch, damaged and empty files,
 # entities, CDATA, an empty element, a differently cased element name.
@@ -52,7 +52,7 @@ def test_check_matches_python_parser(docs):
         assert rows[path].well_formed == python_well_formed(text), path
     assert rows["a/batch.xml"].root == "pnrs" and rows["a/batch.xml"].tags["pnr"] == 3
     assert rows["a/single.xml"].tags == {"pnr": 1, "PNRid": 1, "recordLocator": 1, "Travelers": 1, "Segments": 1}
-    assert inspect_document(None) == (False, None, None)
+    assert inspect_document(None) == (False, None, None, None)
 
 
 def test_parse_positions_text_and_quarantine(docs):
@@ -110,12 +110,42 @@ def test_documents_are_decoded_as_declared_or_refused(spark, tmp_path):
         "plain.xml": "<pnr><n>Zoé</n></pnr>".encode(),
         "invalid.xml": "<pnr><n>Zoé</n></pnr>".encode("latin-1"),
         "unknown.xml": declared("no-such-code").encode(),
-        "entity.xml": b'<!DOCTYPE pnr [<!ENTITY e "Zoe">]><pnr><n>&e;</n></pnr>',
+        "entity.xml": b'<!DOCTYPE pnr [<!ENTITY e "Zo&#233;">]><pnr><n>&e;</n></pnr>',
     }
     for name, data in files.items():
         (tmp_path / name).write_bytes(data)
     checked = check_documents(read_documents(spark, str(tmp_path)))
     good = {r.path.rsplit("/", 1)[1] for r in checked.where("well_formed").collect()}
-    assert good == {"latin.xml", "wide.xml", "mark.xml", "plain.xml"}
+    assert good == {"latin.xml", "wide.xml", "mark.xml", "plain.xml", "entity.xml"}
     records = parse_records(checked, "pnr", StructType().add("n", "string"), checked=True).select("record.n").collect()
-    assert [r.n for r in records] == ["Zoé"] * 4
+    assert [r.n for r in records] == ["Zoé"] * 5
+
+
+ENTITIES = """<!DOCTYPE pnr [<!ENTITY who "ANA &amp; B"><!ENTITY both "<a>1</a><a>&who;</a>"><!ENTITY % unused "x">]>
+<pnr kind="&who;"><n> &who;<![CDATA[<&who;>]]>&#13;</n>&both;</pnr>"""
+
+
+def test_entities_of_a_document_keep_their_text(spark):
+    outside = '<!DOCTYPE pnr [<!ENTITY e SYSTEM "other.xml">]><pnr><n>&e;</n></pnr>'
+    nested = "".join(f'<!ENTITY e{n} "{f"&e{n - 1};" * 10}">' for n in range(1, 12))
+    bomb = f'<!DOCTYPE pnr [<!ENTITY e0 "{"x" * 50}">{nested}]><pnr>&e11;</pnr>'
+    docs = spark.createDataFrame([("in", ENTITIES), ("out", outside), ("bomb", bomb)], "path string, xml string")
+    schema = StructType().add("_kind", "string").add("n", "string").add("a", ArrayType(StringType()))
+    (row,) = parse_records(docs, "pnr", schema).collect()
+    assert (row.path, row.record._kind, row.record.n, row.record.a) == ("in", "ANA & B", " ANA & B<&who;>\r", ["1", "ANA & B"])
+    assert infer_schema(docs, "pnr").names == ["_kind", "a", "n"]
+
+
+def test_leaves_of_decoded_text_ignore_the_declared_encoding():
+    for encoding in ("ISO-8859-1", "UTF-16", "utf-8"):
+        text = f'<?xml version="1.0" encoding="{encoding}"?><pnr><n>Zoé</n></pnr>'
+        assert [leaf[2] for leaf in record_leaves(text, "pnr")] == ["Zoé"]
+
+
+def test_patterns_may_name_folders(spark, tmp_path):
+    for name, key in (("a/x/1.xml", 1), ("a/2.xml", 2), ("b/3.xml", 3), ("4.xml", 4)):
+        path = tmp_path / "xml" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"<pnr><PNRid>{key}</PNRid></pnr>")
+    read = lambda *patterns: sorted(r.record.PNRid for r in read_matching(spark, [f"{tmp_path}/xml/{p}" for p in patterns], f"{tmp_path}/out").collect())
+    assert read("*") == ["1", "2", "3", "4"] and read("a*") == ["1", "2"] and read("a*", "*/3.xml", "b/*") == ["1", "2", "3"]

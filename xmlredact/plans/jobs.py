@@ -254,7 +254,9 @@ def mask_archives_per_archive(
     run_dir, catalog, manifest = stage_archives(spark, landing, staging)
     checked = staged_documents(run_dir, manifest)
     quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
+    # Without any record nothing is masked; a schema of no use keeps the steps the same.
     schema = schema or infer_schema(checked, row_tag)
+    schema = schema if schema.fields else TEXT_SCHEMA
     recs = parse_records(checked, row_tag, schema, checked=True)
     # Key names hold a slash, which no XML name can, so neither fields nor masks meet them.
     keys = ("/archive", "/entry", "/position")
@@ -378,11 +380,11 @@ def lookup_records(spark: SparkSession, src: str, key_values: Iterable[str], row
 def read_matching(spark: SparkSession, patterns: Iterable[str], staging: str, row_tag: str = "pnr") -> DataFrame:
     """``path, position, record`` for all records of the files that match any of ``patterns``.
 
-    Each file is read once, however many patterns it matches.  Malformed documents add no
+    A pattern that matches a folder, such as ``xml/*``, stands for all files below it.  Each file is read once, however many patterns it matches.  Malformed documents add no
     records; their paths are listed in ``quarantine`` in a new folder below ``staging``.
     """
     run_dir = xfs.fresh_dir(staging, "read")
-    docs = read_document_paths(match_files(spark, patterns).select("path"))
+    docs = read_document_paths(match_files(spark, patterns, inside=True).select("path"))
     checked = materialize(check_documents(docs), xfs.join(run_dir, "documents"))
     checked.filter(~F.col("well_formed")).select("path").write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
     return parse_records(checked, row_tag, TEXT_SCHEMA, checked=True)

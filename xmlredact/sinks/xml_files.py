@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from xmlredact.operators.masking import quote
+from xmlredact.sinks.joined import write_documents
 from xmlredact.sources import fs as xfs
 
 XSI_NAMESPACE = "http://www.w3.org/2001/XMLSchema-instance"
@@ -87,6 +88,40 @@ def write_xml(
             xfs.write_bytes_atomic(prefix + info.path, empty_document(root, root_attributes))
 
 
+def record_xml(df: DataFrame, row_tag: str = "pnr", *keep: str) -> DataFrame:
+    """One ``xml`` string per row: the record as a ``<row_tag>`` element; ``keep`` columns stay outside of it."""
+    rec = F.struct(*[F.col(quote(c)) for c in df.columns if c not in keep])
+    return df.select(*map(quote, keep), F.to_xml(rec, {"rowTag": row_tag, "validateName": "false"}).alias("xml"))
+
+
+def document_frame(row_tag: str, root_attributes: dict[str, str] | None = None) -> tuple[bytes, bytes]:
+    """What stands before and after the records of a document."""
+    root = row_tag + "s"
+    head = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_declaration(root, root_attributes)}>\n'
+    return head.encode("utf-8"), f"</{root}>\n".encode("utf-8")
+
+
+def in_shards(df: DataFrame, row_tag: str, shards: int = 1, order_by: list | None = None, columns: list[str] | None = None) -> DataFrame:
+    """``document``, a shard's number as text, and ``xml`` of every row, with many tasks for each shard.
+
+    Rows stay in their partitions, which are dealt out to the shards.  With ``order_by`` they are
+    first put in order over all partitions, and a shard gets neighbouring ones.
+    """
+    columns = columns or df.columns
+    if not columns:  # records without fields: nothing to write
+        return df.sparkSession.createDataFrame([], "document string, xml string")
+    own = F.spark_partition_id()
+    if order_by:
+        tasks = max(shards, df.sparkSession.sparkContext.defaultParallelism)
+        df = df.repartitionByRange(tasks, *order_by).sortWithinPartitions(*order_by)
+        shard = F.floor(own * shards / tasks)
+    else:
+        df = df.repartition(shards) if shards > 1 and df.rdd.getNumPartitions() < shards else df
+        shard = own % shards
+    xml = record_xml(df.select(*[F.col(quote(c)) for c in columns]), row_tag)
+    return xml.select(shard.cast("string").alias("document"), "xml")
+
+
 def merge_xml(
     df: DataFrame,
     out_dir: str,
@@ -100,24 +135,9 @@ def merge_xml(
 
     ``columns`` (default: all) are written; other columns may serve ``order_by``.
 
-    One document means one writing task.  The rows are shuffled to one partition, so
-    reading and masking stay parallel; with ``order_by`` that task also sorts them,
-    spilling to disk as needed.  The file replaces an earlier one atomically; an empty input gives
-    an empty root element.
+    Tasks sort and render the records in parallel; one task joins their parts as bytes.  The
+    file replaces an earlier one atomically; an empty input gives an empty root element.
     """
-    root = row_tag + "s"
-    work = xfs.fresh_dir(out_dir, ".merge")
-    cols = [F.col(quote(c)) for c in (columns or df.columns)]
-    single = df.repartition(1)
-    single = (single.sortWithinPartitions(*order_by) if order_by else single).select(*cols)
-    write_xml(single, xfs.join(work, "xml"), row_tag, root, root_attributes)
-    target = xfs.join(xfs.as_uri(out_dir), file_name)
-    parts = [i for i in _part_files(xfs.join(work, "xml")) if i.size > 0]
-    if parts:
-        fs, _ = xfs.resolve(work)
-        _, dst = xfs.resolve(target)
-        fs.move(parts[0].path, dst)
-    else:
-        xfs.write_bytes_atomic(target, empty_document(root, root_attributes))
-    xfs.remove_own_dir(work)
-    return target
+    records = in_shards(df, row_tag, order_by=order_by, columns=columns)
+    write_documents(records, out_dir, *document_frame(row_tag, root_attributes), plain=lambda _: file_name, always=["0"])
+    return xfs.join(xfs.as_uri(out_dir), file_name)

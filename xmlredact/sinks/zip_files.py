@@ -1,11 +1,11 @@
 """Writing records as XML documents inside ZIP archives.
 
-Each record is serialised on the JVM with ``to_xml``; each partition is then
-streamed by one task into one archive holding one ``<row_tag>s`` document.  With
-``shards=1`` the output is a single ``merged_xml.zip`` whose only entry is
-``xml_masked/merged.xml``; with more shards, archives are numbered.  Archives are
-written to a fresh folder and moved into place only after the whole job succeeds,
-so readers never see a partial run and a rerun replaces the earlier archives.
+Each record is serialised on the JVM with ``to_xml``; tasks then compress their
+records side by side (see ``joined``).  With ``shards=1`` the output is a single
+``merged_xml.zip`` whose only entry is ``xml_masked/merged.xml``; with more shards,
+archives are numbered.  Archives are written to a fresh folder and moved into place
+only after the whole job succeeds, so readers never see a partial run and a rerun
+replaces the earlier archives.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlredact.operators.masking import quote
-from xmlredact.sinks.xml_files import empty_document, root_declaration
+from xmlredact.sinks.joined import write_documents
+from xmlredact.sinks.xml_files import document_frame, in_shards
 from xmlredact.sources import fs as xfs
 
 MANIFEST_SCHEMA = "archive string, entry string, records bigint"
@@ -63,56 +63,6 @@ def plain_name(entry: str, shards: int, index: int) -> str:
     return f"{stem}_{index:05d}.xml"
 
 
-def _writer(run_dir: str, base: str, entry: str, shards: int, row_tag: str, root_attrs, plain: bool):
-    root = row_tag + "s"
-    head = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_declaration(root, root_attrs)}>\n'.encode()
-    tail = f"</{root}>\n".encode()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = TaskContext.get().partitionId()
-        name = archive_name(base, shards, index)
-        fs, d = xfs.resolve(run_dir)
-        tmp = f"{d}/.{uuid.uuid4().hex}.part"
-        tmp_plain = f"{d}/.{uuid.uuid4().hex}.xml.part"
-        copy = fs.open_output_stream(tmp_plain) if plain else None
-        n = 0
-        try:
-            with fs.open_output_stream(tmp) as out:
-                with zipfile.ZipFile(_Stream(out), "w", zipfile.ZIP_DEFLATED) as zf:
-                    with zf.open(entry, "w", force_zip64=True) as fh:
-
-                        def emit(data: bytes) -> None:
-                            fh.write(data)
-                            if copy is not None:
-                                copy.write(data)
-
-                        emit(head)
-                        for batch in batches:
-                            for text in batch.column("xml").to_pylist():
-                                emit(text.encode("utf-8") + b"\n")
-                                n += 1
-                        emit(tail)
-        finally:
-            if copy is not None:
-                copy.close()
-        fs.move(tmp, f"{d}/{name}")
-        if plain:
-            target = f"{d}/{plain_name(entry, shards, index)}"
-            fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-            fs.move(tmp_plain, target)
-        yield pa.RecordBatch.from_pydict(
-            {"archive": [name], "entry": [entry], "records": [n]}, schema=_MANIFEST_ARROW
-        )
-
-    return run
-
-
-def record_xml(df: DataFrame, row_tag: str = "pnr") -> DataFrame:
-    """One ``xml`` string per row: the record as a ``<row_tag>`` element."""
-    rec = F.struct(*[F.col(quote(c)) for c in df.columns])
-    return df.select(F.to_xml(rec, {"rowTag": row_tag, "validateName": "false"}).alias("xml"))
-
-
 def _earlier(folder: str, first_shard: str, single: str) -> set[str]:
     """Files in ``folder`` that a write under these names has made, with one shard or more."""
     fs, d = xfs.resolve(folder)
@@ -134,58 +84,40 @@ def write_zip(
 ) -> list[tuple[str, str, int]]:
     """Write ``df`` as ``shards`` ZIP archives in ``out_dir``; return ``(archive, entry, records)``.
 
-    Output of an earlier run under the same names is replaced as a whole: archives that this
-    run has no use for are left with an empty document.
+    An archive holds one document, which many tasks write together.  Output of an earlier run
+    under the same names is replaced as a whole: archives that this run has no use for are left
+    with an empty document.
 
-    With ``plain_copy`` each task also writes its document uncompressed at the
-    entry's path below ``out_dir`` (``xml_masked/merged.xml``), in the same pass.
+    With ``plain_copy`` the document is also written uncompressed at the entry's path below
+    ``out_dir`` (``xml_masked/merged.xml``), in the same pass.
     """
-    if not df.columns:
-        parts = None  # records without fields: nothing to serialise, an empty document is written
-    elif order_by:
-        keys = [f"__order_{i}" for i in range(len(order_by))]
-        keyed = df.select(*[k.alias(n) for k, n in zip(order_by, keys)], *[F.col(quote(c)) for c in df.columns])
-        ordered = keyed.repartitionByRange(shards, *keys).sortWithinPartitions(*keys).drop(*keys)
-        parts = record_xml(ordered, row_tag)
-    else:
-        parts = record_xml(df, row_tag).repartition(shards)
-    out_uri = xfs.as_uri(out_dir)
-    run_dir = xfs.fresh_dir(out_uri, ".zip-run")
-    manifest = parts.mapInArrow(
-        _writer(run_dir, archive, entry, shards, row_tag, root_attributes, plain_copy), MANIFEST_SCHEMA
-    ).collect() if parts is not None else []
-    written = {r.archive: r for r in manifest}
-    empty = empty_document(row_tag + "s", root_attributes)
+    numbers = [str(i) for i in range(shards)]
+    frame = document_frame(row_tag, root_attributes)
+    written = write_documents(
+        in_shards(df, row_tag, shards, order_by),
+        out_dir,
+        *frame,
+        archive=lambda i: archive_name(archive, shards, int(i)),
+        plain=(lambda i: plain_name(entry, shards, int(i))) if plain_copy else None,
+        entry=entry,
+        always=numbers,
+    )
+    # an earlier run with another number of shards leaves files that this one doesn't replace
+    out_uri, empty = xfs.as_uri(out_dir), b"".join(frame)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr(entry, empty)
-    if shards == 1 and archive not in written:
-        xfs.write_bytes_atomic(xfs.join(run_dir, archive), buf.getvalue())
-        if plain_copy:
-            xfs.write_bytes_atomic(xfs.join(run_dir, entry), empty)
-        written[archive] = None
-    for name in sorted(written):
-        xfs.replace_file(xfs.join(run_dir, name), xfs.join(out_uri, name))
-    # an earlier run with another number of shards leaves archives that this one doesn't replace
-    for name in _earlier(out_uri, archive_name(archive, 2, 0), archive) - set(written):
+    for name in _earlier(out_uri, archive_name(archive, 2, 0), archive) - {archive_name(archive, shards, int(i)) for i in numbers}:
         xfs.write_bytes_atomic(xfs.join(out_uri, name), buf.getvalue())
-    if plain_copy:
-        plains = [entry] if shards == 1 else [plain_name(entry, shards, i) for i in range(shards)]
-        for rel in plains:
-            if xfs.exists(xfs.join(run_dir, rel)):
-                xfs.replace_file(xfs.join(run_dir, rel), xfs.join(out_uri, rel))
     folder, _, base = entry.rpartition("/")
-    written_plain = {rel.rpartition("/")[2] for rel in plains} if plain_copy else set()
-    for name in _earlier(xfs.join(out_uri, folder), plain_name(base, 2, 0), base) - written_plain:
+    now = {plain_name(base, shards, int(i)) for i in numbers} if plain_copy else set()
+    for name in _earlier(xfs.join(out_uri, folder), plain_name(base, 2, 0), base) - now:
         xfs.write_bytes_atomic(xfs.join(out_uri, folder, name), empty)
-    xfs.remove_own_dir(run_dir)
-    return [(r.archive, r.entry, r.records) for r in manifest]
+    return [(archive_name(archive, shards, int(i)), entry, written[i]) for i in numbers]
 
 
 def _archive_writer(run_dir: str, row_tag: str, root_attrs, key_cols):
-    root = row_tag + "s"
-    head = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_declaration(root, root_attrs)}>\n'.encode()
-    tail = f"</{root}>\n".encode()
+    head, tail = document_frame(row_tag, root_attrs)
     archive_col, entry_col = key_cols[0], key_cols[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

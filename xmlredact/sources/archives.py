@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlredact.sources import fs as xfs
-from xmlredact.sources.documents import DocumentInspector
+from xmlredact.sources.documents import DocumentInspector, decode_document
 
 _CHUNK = 1 << 20
 
@@ -303,7 +303,7 @@ def _entry_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     out["archive"].append(name)
                     out["entry"].append(info.filename)
                     out["path"].append(f"{path}!/{info.filename}")
-                    out["xml"].append(zf.read(info).decode("utf-8", errors="replace"))
+                    out["xml"].append(decode_document(zf.read(info)))
                     held += info.file_size
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_DOC_ARROW)
@@ -316,8 +316,8 @@ def _entry_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def entry_documents(archives: DataFrame) -> DataFrame:
     """The file entries of archives (``path``, ``name`` columns) as documents.
 
-    Returns ``archive, entry, path, xml`` where ``path`` is ``<archive uri>!/<entry>``.
-    Used to read back archives this package wrote.
+    Returns ``archive, entry, path, xml`` where ``path`` is ``<archive uri>!/<entry>``.  Entries
+    that are not valid in their encoding have a null ``xml``.
     """
     return archives.select("path", "name").mapInArrow(
         _entry_documents, "archive string, entry string, path string, xml string"

@@ -16,6 +16,7 @@ import codecs
 import re
 from collections.abc import Iterator
 from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
 import pyarrow as pa
@@ -35,6 +36,7 @@ CHECK_TYPE = T.StructType(
         T.StructField("well_formed", T.BooleanType()),
         T.StructField("root", T.StringType()),
         T.StructField("tags", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("expanded", T.StringType()),
     ]
 )
 
@@ -106,8 +108,8 @@ class DocumentInspector:
     ``well_formed``, ``root`` and ``tags`` describe it.  Memory stays bounded by the
     parser's needs, not by the document's size.  ``encoding`` overrides the declared one.
 
-    Documents that declare entities of their own count as malformed: Spark's parser
-    would leave out the text that they stand for.
+    ``entities`` tells whether the document declares entities of its own.  One that refers
+    to text outside of it counts as malformed, as that text is not at hand.
     """
 
     def __init__(self, encoding: str | None = None) -> None:
@@ -115,8 +117,10 @@ class DocumentInspector:
         self.root: str | None = None
         self.tags: dict[str, int] = {}
         self.well_formed = True
+        self.entities = False
         self._parser = expat.ParserCreate(encoding)
         self._parser.EntityDeclHandler = self._entity
+        self._parser.ExternalEntityRefHandler = lambda *_reference: 0
         self._parser.StartElementHandler = self._start
         self._parser.EndElementHandler = self._end
 
@@ -131,9 +135,8 @@ class DocumentInspector:
     def _end(self, _name) -> None:
         self.depth -= 1
 
-    def _entity(self, _name, is_parameter, *_definition) -> None:
-        if not is_parameter:
-            self.well_formed = False
+    def _entity(self, *_definition) -> None:
+        self.entities = True
 
     def feed(self, data: bytes, final: bool = False) -> bool:
         """Parse the next piece; returns whether the document is still well-formed."""
@@ -150,18 +153,39 @@ class DocumentInspector:
         return True, self.root, self.tags
 
 
-def inspect_document(text: str | None) -> tuple[bool, str | None, dict | None]:
-    """``(well_formed, root local name, {local name: count})`` for the root and its children."""
+def expand_entities(text: str) -> str:
+    """A well-formed document written anew, with its own entities replaced by what they stand for.
+
+    Spark's parser leaves such references out.  Elements, attributes and text stay as they are.
+    """
+    out: list[str] = []
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        out.append(f"<{name}{''.join(f' {k}={quoteattr(v)}' for k, v in attributes.items())}>")
+
+    parser = expat.ParserCreate("utf-8")
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda name: out.append(f"</{name}>")
+    parser.CharacterDataHandler = lambda data: out.append(escape(data, {"\r": "&#13;"}))
+    parser.Parse(text.encode("utf-8"), True)
+    return "".join(out)
+
+
+def inspect_document(text: str | None) -> tuple[bool, str | None, dict | None, str | None]:
+    """``(well_formed, root local name, {local name: count}, expanded)`` for the root and its children.
+
+    ``expanded`` is the text without entities of its own, null if it declares none.
+    """
     if text is None:
-        return False, None, None
+        return False, None, None, None
     inspector = DocumentInspector("utf-8")  # the text is decoded already
-    inspector.feed(text.encode("utf-8"), True)
-    return inspector.result()
+    good = inspector.feed(text.encode("utf-8"), True)
+    return *inspector.result(), expand_entities(text) if good and inspector.entities else None
 
 
 def _check_batch(xml: pd.Series) -> pd.DataFrame:
     rows = [inspect_document(t) for t in xml]
-    return pd.DataFrame(rows, columns=["well_formed", "root", "tags"])
+    return pd.DataFrame(rows, columns=CHECK_TYPE.names)
 
 
 # Marked non-deterministic only so that the optimizer evaluates it once per
@@ -170,18 +194,20 @@ _check = pandas_udf(_check_batch, CHECK_TYPE).asNondeterministic()
 
 
 def check_column(xml: Column | str) -> Column:
-    """``struct<well_formed, root, tags>`` of a document text column."""
+    """``struct<well_formed, root, tags, expanded>`` of a document text column."""
     return _check(F.col(xml) if isinstance(xml, str) else xml)
 
 
 def check_documents(docs: DataFrame) -> DataFrame:
     """Add ``well_formed`` and ``root``, plus ``tags``: counts of root and root-child local names.
 
-    Documents already checked are returned unchanged.
+    The ``xml`` of a document that declares entities of its own has them replaced by
+    their text.  Documents already checked are returned unchanged.
     """
     if "well_formed" in docs.columns:
         return docs
-    return docs.withColumn("_check", check_column("xml")).select(
+    checked = docs.withColumn("_check", check_column("xml"))
+    return checked.withColumn("xml", F.coalesce("_check.expanded", "xml")).select(
         "*", "_check.well_formed", "_check.root", "_check.tags"
     ).drop("_check")
 

@@ -52,7 +52,7 @@ def _tree(text: str) -> _Node | None:
         if stack:
             stack[-1].text.append(data)
 
-    p = expat.ParserCreate()
+    p = expat.ParserCreate("utf-8")  # the text is decoded already, whatever it declares
     p.StartElementHandler, p.EndElementHandler, p.CharacterDataHandler = start, end, chars
     p.ordered_attributes = False
     try:
