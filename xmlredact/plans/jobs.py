@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from xmlredact.functions.keys import parse_key_text
 from xmlredact.functions.names import base_name, decode_file_uri, push_time
 from xmlredact.operators.masking import mask_fields
 from xmlredact.plans.staging import materialize
-from xmlredact.sinks.xml_files import XSI_NAMESPACE, empty_document, merge_xml
+from xmlredact.sinks.joined import write_documents
+from xmlredact.sinks.xml_files import XSI_NAMESPACE, document_frame, empty_document, merge_xml
 from xmlredact.sinks.zip_files import write_zip
 from xmlredact.sources import fs as xfs
 from xmlredact.sources.archives import (
@@ -36,7 +38,8 @@ from xmlredact.sources.archives import (
 )
 from xmlredact.sources.documents import check_documents, parsed_record_count, read_document_paths, read_documents
 from xmlredact.sources.files import list_files, match_files, select_archives
-from xmlredact.sources.records import TEXT_SCHEMA, infer_schema, parse_records
+from xmlredact.sources.large_documents import read_large_documents, root_of
+from xmlredact.sources.records import TEXT_SCHEMA, XML_OPTIONS, infer_schema, parse_records
 
 log = logging.getLogger(__name__)
 
@@ -342,6 +345,36 @@ def verify_merged(spark: SparkSession, run_dir: str, output: str, row_tag: str =
     )
 
 
+# ------------------------------------------------------------------ splitting
+
+def split_document(spark: SparkSession, src: str, dst: str, row_tag: str, field: str, prefix: str) -> dict[str, int]:
+    """Split one document of any size into one for each value of a ``field`` of its records.
+
+    Records are copied as they are into ``dst/<prefix><text of the field>.xml``, in their order,
+    and those without the field into ``dst/<prefix>none.xml``; a ``/`` in the text becomes
+    ``%2F``.  Each document has the root of ``src`` with its attributes.  Returns the records of each.
+
+    Documents of an earlier run are replaced; one that no record belongs to any more is left
+    without records.  A record that is not well-formed stops the run before anything is replaced.
+    """
+    root = root_of(src)
+    records = check_documents(read_large_documents(spark, [src], row_tag))
+    value = F.from_xml("xml", f"`{field}` string", XML_OPTIONS).getField(field)
+    name = F.concat(F.lit(prefix), F.coalesce(F.regexp_replace(value, "/", "%2F"), F.lit("none")), F.lit(".xml"))
+    refused = F.raise_error(F.concat(F.lit("not well-formed: the record at byte "), F.col("offset").cast("string")))
+    named = records.select(name.alias("document"), "offset", F.when(F.col("well_formed"), F.col("xml")).otherwise(refused).alias("xml"))
+    # neighbouring ranges stay together, so that parts of a document are in the order of its records
+    ordered = named.repartitionByRange(spark.sparkContext.defaultParallelism, "offset").sortWithinPartitions("document", "offset")
+    attributes = {k: escape(v, {'"': "&quot;"}) for k, v in root.attributes.items()}
+    head, tail = document_frame(root.name, attributes)
+    written = write_documents(ordered, dst, head, tail, plain=str)
+    folder = xfs.as_uri(dst)
+    for earlier in list_files(spark, folder).filter(F.col("name").startswith(prefix) & F.col("name").endswith(".xml")).select("name").collect():
+        if earlier.name not in written:
+            xfs.write_bytes_atomic(xfs.join(folder, earlier.name), head + tail)
+    return written
+
+
 # ------------------------------------------------------------------ look-up
 
 def find_records(docs: DataFrame, key_values: Iterable[str], row_tag: str = "pnr") -> DataFrame:

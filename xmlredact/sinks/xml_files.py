@@ -94,9 +94,8 @@ def record_xml(df: DataFrame, row_tag: str = "pnr", *keep: str) -> DataFrame:
     return df.select(*map(quote, keep), F.to_xml(rec, {"rowTag": row_tag, "validateName": "false"}).alias("xml"))
 
 
-def document_frame(row_tag: str, root_attributes: dict[str, str] | None = None) -> tuple[bytes, bytes]:
+def document_frame(root: str, root_attributes: dict[str, str] | None = None) -> tuple[bytes, bytes]:
     """What stands before and after the records of a document."""
-    root = row_tag + "s"
     head = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_declaration(root, root_attributes)}>\n'
     return head.encode("utf-8"), f"</{root}>\n".encode("utf-8")
 
@@ -139,5 +138,5 @@ def merge_xml(
     file replaces an earlier one atomically; an empty input gives an empty root element.
     """
     records = in_shards(df, row_tag, order_by=order_by, columns=columns)
-    write_documents(records, out_dir, *document_frame(row_tag, root_attributes), plain=lambda _: file_name, always=["0"])
+    write_documents(records, out_dir, *document_frame(row_tag + "s", root_attributes), plain=lambda _: file_name, always=["0"])
     return xfs.join(xfs.as_uri(out_dir), file_name)

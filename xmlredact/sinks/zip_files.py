@@ -92,7 +92,7 @@ def write_zip(
     ``out_dir`` (``xml_masked/merged.xml``), in the same pass.
     """
     numbers = [str(i) for i in range(shards)]
-    frame = document_frame(row_tag, root_attributes)
+    frame = document_frame(row_tag + "s", root_attributes)
     written = write_documents(
         in_shards(df, row_tag, shards, order_by),
         out_dir,
@@ -117,7 +117,7 @@ def write_zip(
 
 
 def _archive_writer(run_dir: str, row_tag: str, root_attrs, key_cols):
-    head, tail = document_frame(row_tag, root_attrs)
+    head, tail = document_frame(row_tag + "s", root_attrs)
     archive_col, entry_col = key_cols[0], key_cols[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
