@@ -51,6 +51,25 @@ SELECT PNRid, count(*) AS records, count(DISTINCT fileName) AS files,
 FROM r GROUP BY PNRid
 """
 
+BOOKING_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT PNRid, fileName, recordLocator, GDS, platformID, etrHits, {_NAME_TIME} AS name_time FROM pnr_records),
+marked AS (
+  SELECT *, row_number() OVER w AS n,
+         (row_number() OVER w = 1 OR (recordLocator, GDS, platformID, etrHits) IS DISTINCT FROM
+          (lag(recordLocator) OVER w, lag(GDS) OVER w, lag(platformID) OVER w, lag(etrHits) OVER w)) AS opens
+  FROM r WHERE name_time IS NOT NULL
+  WINDOW w AS (PARTITION BY PNRid ORDER BY name_time, fileName, recordLocator NULLS FIRST, GDS NULLS FIRST,
+               platformID NULLS FIRST, etrHits NULLS FIRST)),
+versions AS (
+  SELECT *, sum(CAST(opens AS BIGINT)) OVER (PARTITION BY PNRid ORDER BY n) AS version FROM marked)
+SELECT PNRid, CAST(version AS BIGINT) AS version, min(name_time) AS valid_from,
+       lead(min(name_time)) OVER (PARTITION BY PNRid ORDER BY version) AS valid_to,
+       any_value(recordLocator) AS recordLocator, any_value(GDS) AS GDS, any_value(platformID) AS platformID,
+       any_value(etrHits) AS etrHits, count(*) AS pushes
+FROM versions GROUP BY PNRid, version
+"""
+
 LATEST_PNR_VERSION_SQL = f"""
 WITH r AS (SELECT *, {_NAME_TIME} AS name_time FROM pnr_records),
 ranked AS (
@@ -302,6 +321,7 @@ REPORT_SQL = {
     "preview_records": PREVIEW_RECORDS_SQL,
     "pnr_push_counts_top": PNR_PUSH_COUNTS_TOP_SQL,
     "pnr_file_index": PNR_FILE_INDEX_SQL,
+    "booking_history": BOOKING_HISTORY_SQL,
     "latest_pnr_version": LATEST_PNR_VERSION_SQL,
     "stream_latest_pnr": STREAM_LATEST_PNR_SQL,
     "masked_pnr_upsert": MASKED_PNR_UPSERT_SQL,

@@ -27,9 +27,10 @@ from xmlredact.functions.names import (
     push_folder_month,
     push_time,
 )
-from xmlredact.operators import audit, bookings, profiling, requests as req
+from xmlredact.operators import audit, bookings, history, profiling, requests as req
 from xmlredact.operators.bookings import array_size
 from xmlredact.operators.masking import mask_fields
+from xmlredact.operators.remarks import redact_remarks
 from xmlredact.plans import jobs
 from xmlredact.plans.staging import materialize, spread
 from xmlredact.plans.workspace import work_dir
@@ -118,6 +119,18 @@ def preview_records(spark: SparkSession, tables: str) -> DataFrame:
     return bookings.preview(records(spark, tables), 20)
 
 
+def booking_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every state of every booking, written as a table; rows without a push time are listed beside it."""
+    run = work_dir(spark, "history")
+    return materialize(history.booking_history(records(spark, tables), run), xfs.join(run, "history"))
+
+
+def remark_redact(spark: SparkSession, tables: str) -> DataFrame:
+    """Remarks without the names, e-mail addresses and card numbers in them."""
+    masked = redact_remarks(F.col("Remarks.Remark"), F.col("Travelers.Traveler"))
+    return records(spark, tables).select("PNRid", "fileName", masked.alias("remarks"))
+
+
 def residual_pii_scan(spark: SparkSession, tables: str) -> DataFrame:
     return audit.residual_pii(records(spark, tables))
 

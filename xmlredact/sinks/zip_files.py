@@ -30,7 +30,7 @@ MANIFEST_SCHEMA = "archive string, entry string, records bigint"
 _MANIFEST_ARROW = pa.schema([("archive", pa.string()), ("entry", pa.string()), ("records", pa.int64())])
 
 
-class _Stream(io.RawIOBase):
+class ForwardStream(io.RawIOBase):
     """A forward-only writable view of an output stream; ZIP then uses data descriptors."""
 
     def __init__(self, out):
@@ -150,7 +150,7 @@ def _archive_writer(run_dir: str, row_tag: str, root_attrs, key_cols):
                     close_archive()
                     state["tmp"] = f"{d}/.{uuid.uuid4().hex}.part"
                     state["stream"] = fs.open_output_stream(state["tmp"])
-                    state["zip"] = zipfile.ZipFile(_Stream(state["stream"]), "w", zipfile.ZIP_DEFLATED)
+                    state["zip"] = zipfile.ZipFile(ForwardStream(state["stream"]), "w", zipfile.ZIP_DEFLATED)
                     state["name"] = name
                 if entry != state["entry"]:
                     close_entry()
