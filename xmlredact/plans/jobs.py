@@ -367,12 +367,9 @@ def split_document(spark: SparkSession, src: str, dst: str, row_tag: str, field:
     ordered = named.repartitionByRange(spark.sparkContext.defaultParallelism, "offset").sortWithinPartitions("document", "offset")
     attributes = {k: escape(v, {'"': "&quot;"}) for k, v in root.attributes.items()}
     head, tail = document_frame(root.name, attributes)
-    written = write_documents(ordered, dst, head, tail, plain=str)
-    folder = xfs.as_uri(dst)
-    for earlier in list_files(spark, folder).filter(F.col("name").startswith(prefix) & F.col("name").endswith(".xml")).select("name").collect():
-        if earlier.name not in written:
-            xfs.write_bytes_atomic(xfs.join(folder, earlier.name), head + tail)
-    return written
+    xfs.make_dirs(xfs.as_uri(dst))
+    earlier = list_files(spark, dst).filter(F.col("name").startswith(prefix) & F.col("name").endswith(".xml"))
+    return write_documents(ordered, dst, head, tail, plain=str, always=[r.name for r in earlier.select("name").collect()])
 
 
 # ------------------------------------------------------------------ look-up

@@ -70,6 +70,14 @@ SELECT PNRid, CAST(version AS BIGINT) AS version, min(name_time) AS valid_from,
 FROM versions GROUP BY PNRid, version
 """
 
+REIDENTIFICATION_RISK_SQL = f"""
+WITH t AS (SELECT PNRid, unnest(Travelers.Traveler) AS t FROM pnr_records),
+c AS (
+  SELECT count(DISTINCT PNRid) AS bookings, count(*) AS travelers FROM t WHERE t IS NOT NULL
+  GROUP BY t.birthDate, {_mask("t.firstName")}, {_mask("t.lastName")})
+SELECT bookings, count(*) AS combinations, CAST(sum(travelers) AS BIGINT) AS travelers FROM c GROUP BY bookings
+"""
+
 LATEST_PNR_VERSION_SQL = f"""
 WITH r AS (SELECT *, {_NAME_TIME} AS name_time FROM pnr_records),
 ranked AS (
@@ -322,6 +330,7 @@ REPORT_SQL = {
     "pnr_push_counts_top": PNR_PUSH_COUNTS_TOP_SQL,
     "pnr_file_index": PNR_FILE_INDEX_SQL,
     "booking_history": BOOKING_HISTORY_SQL,
+    "reidentification_risk": REIDENTIFICATION_RISK_SQL,
     "latest_pnr_version": LATEST_PNR_VERSION_SQL,
     "stream_latest_pnr": STREAM_LATEST_PNR_SQL,
     "masked_pnr_upsert": MASKED_PNR_UPSERT_SQL,

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from xmlredact.functions.keys import parse_key
 from xmlredact.functions.names import (
     archive_time,
     base_name,
@@ -27,11 +28,12 @@ from xmlredact.functions.names import (
     push_folder_month,
     push_time,
 )
-from xmlredact.operators import audit, bookings, history, profiling, requests as req
+from xmlredact.operators import audit, bookings, history, privacy, profiling, requests as req
 from xmlredact.operators.bookings import array_size
 from xmlredact.operators.masking import mask_fields
 from xmlredact.operators.remarks import redact_remarks
 from xmlredact.plans import jobs
+from xmlredact.plans.delivery import archive_of, deliver_records
 from xmlredact.plans.staging import materialize, spread
 from xmlredact.plans.workspace import work_dir
 from xmlredact.sinks import tables as tbl
@@ -43,6 +45,7 @@ from xmlredact.sources.files import list_files
 from xmlredact.sources.leaves import document_leaves
 from xmlredact.sources.records import TEXT_SCHEMA, parse_records
 from xmlredact.sources.archives import entry_documents
+from xmlredact.sources.typed import typed_fields
 
 # The mask list of the original masking prototype: three top-level paths, two
 # traveler names, and two paths that match nothing in booking records.
@@ -125,6 +128,17 @@ def booking_history(spark: SparkSession, tables: str) -> DataFrame:
     return materialize(history.booking_history(records(spark, tables), run), xfs.join(run, "history"))
 
 
+def pseudonymize_bookings(spark: SparkSession, tables: str, secret: str) -> DataFrame:
+    """Write records and look-ups with keyed tokens for all that names a booking or a traveler."""
+    run = work_dir(spark, "pseudonyms")
+    lookups = materialize(privacy.pseudonymize_lookups(table(spark, tables, "key_lookups"), secret), xfs.join(run, "lookups"))
+    return materialize(privacy.pseudonymize_records(records(spark, tables), lookups, secret), xfs.join(run, "records"))
+
+
+def reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
+    return privacy.reidentification_risk(records(spark, tables))
+
+
 def remark_redact(spark: SparkSession, tables: str) -> DataFrame:
     """Remarks without the names, e-mail addresses and card numbers in them."""
     masked = redact_remarks(F.col("Remarks.Remark"), F.col("Travelers.Traveler"))
@@ -399,6 +413,35 @@ def xml_ingest_table(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def typed_records_read(spark: SparkSession, tables: str) -> DataFrame:
+    """Records with numbers as numbers; texts that are none are listed with their file and field."""
+    run = work_dir(spark, "typed")
+    checked = materialize(check_documents(documents(spark, tables).select("path", "xml")), xfs.join(run, "documents"))
+    checked.filter(~F.col("well_formed")).select("path").write.mode("overwrite").json(xfs.join(run, "quarantine"))
+    typed = materialize(typed_fields(parse_records(checked, "pnr", TEXT_SCHEMA, checked=True)), xfs.join(run, "typed"))
+    typed.select("path", "position", F.explode("refused").alias("r")).select("path", "position", "r.*").write.json(xfs.join(run, "refused"))
+    return typed.drop("refused")
+
+
+def lookup_masked_delivery(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliver the records that desks asked for, with names masked, and read the archives back."""
+    run = work_dir(spark, "delivery")
+    out = xfs.join(run, "desks")
+    requests = table(spark, tables, "key_lookups").select(F.col("asked_by").alias("desk"), parse_key("pnr_key").alias("id")).distinct()
+    fields = "Travelers.Traveler.firstName,Travelers.Traveler.lastName"
+    deliver_records(documents(spark, tables).select("path", "xml"), requests, out, run, fields)
+    folder = F.regexp_extract(decode_file_uri(F.col("_metadata.file_path")), "/([^/]+)/[^/]+\\z", 1)
+    back = read_zipped_xml(spark, out).withColumn("archive", F.concat(folder, F.lit(".zip")))
+    desks = requests.select(F.col("desk").alias("asked_by"), archive_of(F.col("desk")).alias("archive")).distinct()
+    return back.join(desks, "archive").select(
+        "asked_by",
+        "PNRid",
+        "recordLocator",
+        F.col("Travelers.Traveler.firstName").alias("first_names"),
+        F.col("Travelers.Traveler.lastName").alias("last_names"),
+    )
+
+
 # ------------------------------------------------------------- writers
 
 # Schema to read written booking XML back: the fields the checks compare.
