@@ -32,6 +32,16 @@ def test_dropping_copies_keeps_one_row_of_each_text(odd_docs, no_docs):
     assert exact_copies.drop_copies(no_docs).count() == 0
 
 
+def test_columns_of_any_name_survive(spark):
+    names = ["_row", "_copy", "_copy_row", "row", "COPY", "_ROW_", "kept"]
+    docs = spark.range(30).selectExpr("id as doc_id", "concat('one two three four five six ', id % 3) as text", *(f"id + {n} as `{c}`" for n, c in enumerate(names)))
+    for drop in (exact_copies.drop_copies, near_copies.drop_near_copies):
+        left = drop(docs)
+        assert left.columns == docs.columns
+        rows = left.collect()
+        assert len(rows) == 3 and all(r[c] == r["doc_id"] + n for r in rows for n, c in enumerate(names))
+
+
 def test_dropping_copies_when_later_scans_are_split_otherwise(spark, tmp_path, request):
     texts = spark.range(0, 400, 1, 16).selectExpr("id as doc_id", "concat('text ', id % 300) as text")
     texts.write.parquet(f"{tmp_path}/docs")

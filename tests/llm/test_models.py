@@ -74,10 +74,24 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs, no_docs)
         sizes = [len(slots[s]) for s in range(shards)]
         assert len(rows) == table.count() and max(sizes) - min(sizes) <= 1
         assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert _cut_texts(docs, 7) == {"hot"}
+
+
+def _cut_texts(docs, shards):
+    """Texts whose rows are in several shards."""
     where = defaultdict(set)
-    for r in sharding.assign(docs, 7).join(docs, "doc_id").where("text like 'g%'").collect():
+    for r in sharding.assign(docs, shards).join(docs, "doc_id").collect():
         where[r["text"]].add(r["shard"])
-    assert sum(len(s) == 1 for s in where.values()) >= 0.8 * len(where)
+    return {text for text, own in where.items() if len(own) > 1}
+
+
+def test_equal_texts_that_fit_a_shard_stay_together(spark):
+    groups = spark.range(2000).selectExpr("id as doc_id", "concat('g', id % 100) as text")
+    assert _cut_texts(groups, 20) == set()  # each shard holds five groups of 20, and nothing else
+    half = spark.range(1000).selectExpr("id as doc_id", "if(id < 16, 'copies', concat('own ', id)) as text")
+    assert _cut_texts(half, 40) == set()
+    # four groups of 30 and three shards of 40: one has to be cut
+    assert len(_cut_texts(spark.range(120).selectExpr("id as doc_id", "concat('g', id % 4) as text"), 3)) == 1
 
 
 def test_search_matches_brute_force(spark, monkeypatch):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xmlredact.llm.common import checkpointed, sized, stored
+from xmlredact.llm.common import checkpointed, free_name, sized, stored
 
 #: Digests settled by broadcast at most, and counters of the sketch that finds them.  Every
 #: digest that more than about 1 in COUNTERS / 3 rows share is found.
@@ -53,6 +53,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     The numbered rows are written once: a second scan of ``docs`` could be split otherwise
     and give the same numbers to other rows.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    dropped = checkpointed(_mark(numbered).where("not kept").select(F.col("row").alias("_copy_row")))
-    return numbered.join(sized(dropped), F.col("_row") == F.col("_copy_row"), "left_anti").drop("_row")
+    own, copy = free_name(docs, "row"), free_name(docs, "copy")
+    numbered = stored(docs.withColumn(own, F.monotonically_increasing_id()), "numbered")
+    marked = _mark(numbered.select("doc_id", "text", F.col(own).alias("_row")))
+    dropped = checkpointed(marked.where("not kept").select(F.col("row").alias(copy)))
+    return numbered.join(sized(dropped), F.col(own) == F.col(copy), "left_anti").drop(own)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from xmlredact.llm.common import checkpointed, list_array, sized, slices, stored, texts_of
+from xmlredact.llm.common import checkpointed, free_name, list_array, sized, slices, stored, texts_of
 
 RUN, SIMILAR = 5, 0.8
 #: Texts at the least similarity share one of the bands with a probability of 0.99995.
@@ -225,6 +225,10 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, one document of each class."""
-    dropped = checkpointed(mark_near_copies(docs).where("not kept").select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(sized(dropped), F.col("doc_id") == F.col("_copy"), "left_anti")
+    """``docs`` with all its columns, one document of each class.
+
+    Rows repeated with one id stay or go together.
+    """
+    copy = free_name(docs, "copy")
+    dropped = checkpointed(mark_near_copies(docs).where("not kept").select(F.col("doc_id").alias(copy)).distinct())
+    return docs.join(sized(dropped), F.col("doc_id") == F.col(copy), "left_anti")

@@ -1,41 +1,69 @@
 """Dealing documents to shards of even row counts that keep equal texts together.
 
-Balanced label propagation: documents with equal texts are linked, and in every round a
-linked group moves to the shard that most of its members are in, as far as that shard's
-quota has room.  A last step makes the counts exact by moving unlinked documents first.
+Balanced label propagation: documents with equal texts are linked, and start in shards chosen
+by chance.  In every round, each linked group that is still scattered asks for the shard with
+room for all of it that most of its members are in, and a shard takes the largest groups that
+fit its quota.  Rounds go on until every group has its shard; only a group that fits nowhere is
+cut.  A last step fills the shards up with unlinked documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xmlredact.llm.common import checkpointed, sized
 
-ROUNDS = 3
 #: Rows that one task ranks.
 RANKED_ROWS = 50_000
 
 
-def _spread(*parts: Column | str) -> Column:
-    """A number from 0 to 1 that depends on the parts alone."""
-    return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / float(1 << 40)
+def _scattered(nodes: DataFrame) -> DataFrame:
+    """``link``, ``copies`` and ``votes`` of linked groups: their members by shard."""
+    each = nodes.where("linked").groupBy("link", "shard").count()
+    votes = F.map_from_entries(F.collect_list(F.struct("shard", "count")))  # an entry for each shard at most
+    return each.groupBy("link").agg(F.sum("count").alias("copies"), votes.alias("votes"))
 
 
-def _propagate(nodes: DataFrame, shards: int, quota: int, turn: int) -> DataFrame:
-    """One round: linked groups follow the majority of their members into shards with room."""
-    votes = nodes.where("linked").groupBy("link", "shard").count()
-    best = votes.groupBy("link").agg(F.max_by("shard", F.struct("count", F.xxhash64("link", "shard"))).alias("target"), F.sum("count").alias("members"))
-    loads = nodes.groupBy("shard").count()
-    coming = votes.join(best, "link").where("shard != target")
-    inflow = coming.groupBy(F.col("target").alias("shard")).agg(F.sum("count").alias("inflow"))
-    outflow = coming.groupBy("shard").agg(F.sum("count").alias("outflow"))
-    # unlinked documents can leave a shard in the last step, so they take no room here
-    fixed = nodes.where("linked").groupBy("shard").agg(F.count("*").alias("fixed"))
-    open_ = loads.join(fixed, "shard", "left").join(inflow, "shard", "left").join(outflow, "shard", "left").na.fill(0)
-    room = open_.select(F.col("shard").alias("target"), ((F.lit(quota) - F.col("fixed") + F.col("outflow")) / F.greatest("inflow", F.lit(1))).alias("room"))
-    moves = best.join(F.broadcast(room), "target", "left").where(F.coalesce("room", F.lit(1.0)) > _spread("link", F.lit(turn))).select("link", "target")
-    return nodes.join(moves, "link", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
+def _settle(asking: DataFrame, rooms: list[int], groups: int) -> DataFrame:
+    """The groups that get the shard they ask for: the largest first, as far as it has room."""
+    parts = 1 + groups // len(rooms) // RANKED_ROWS
+    # groups of one size class are ranked in parts
+    bucket = -F.floor(F.log2("copies")) * parts + F.pmod(F.xxhash64("link"), F.lit(parts))
+    asking = asking.withColumn("bucket", bucket)
+    before = Window.partitionBy("target").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bases = asking.groupBy("target", "bucket").agg(F.sum("copies").alias("own")).select("target", "bucket", F.coalesce(F.sum("own").over(before), F.lit(0)).alias("base"))
+    inside = Window.partitionBy("target", "bucket").orderBy(F.desc("copies"), "link").rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.col("base") + F.col("upto")
+    ranked = asking.withColumn("upto", F.sum("copies").over(inside)).join(bases, ["target", "bucket"])
+    return ranked.where(filled <= F.lit(rooms)[F.col("target")]).select("link", "target", "copies")
+
+
+def _propagate(nodes: DataFrame, rooms: list[int]) -> DataFrame:
+    """``nodes`` with every linked group in one shard, within the ``rooms`` of shards."""
+    rooms, turn = list(rooms), 0
+    scattered = checkpointed(_scattered(nodes))
+    while groups := scattered.count():
+        turn += 1
+        # room for the whole group, then members that are there already, then chance
+        wish = F.transform(F.lit(rooms), lambda room, s: F.when(room >= F.col("copies"), F.struct(F.coalesce(F.try_element_at("votes", s), F.lit(0)).alias("there"), F.xxhash64("link", s).alias("chance"), s.alias("shard"))))
+        asking = checkpointed(scattered.withColumn("target", F.array_max(wish)["shard"]))
+        settled = checkpointed(_settle(asking.where("target is not null"), rooms, groups))
+        for r in settled.groupBy("target").agg(F.sum("copies").alias("n")).collect():  # a row for each shard
+            rooms[r["target"]] -= r["n"]
+        nodes = checkpointed(nodes.join(sized(settled.drop("copies")), "link", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        scattered = checkpointed(asking.drop("target").join(settled, "link", "left_anti"))
+        nowhere = asking.where("target is null").select("link", "copies")
+        if nowhere.isEmpty():
+            continue
+        parts = F.greatest(F.lit(2), F.ceil(F.col("copies") * 1.2 / max(rooms)))
+        part = F.xxhash64("link", F.pmod(F.xxhash64("row", F.lit(turn)), F.col("parts")))
+        cut = nodes.join(sized(nowhere.select("link", parts.alias("parts"))), "link", "left")
+        nodes = checkpointed(cut.withColumn("link", F.when(F.col("parts").isNull(), F.col("link")).otherwise(part)).withColumn("new", F.col("parts").isNotNull()).drop("parts"))
+        again = _scattered(nodes.where("new"))
+        scattered = checkpointed(scattered.join(nowhere, "link", "left_anti").unionByName(again))
+        nodes = nodes.drop("new")
+    return nodes
 
 
 def assign(docs: DataFrame, shards: int = 40) -> DataFrame:
@@ -43,8 +71,9 @@ def assign(docs: DataFrame, shards: int = 40) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16), ``text_crc32``,
     ``shard`` and ``slot``, which is gapless from 0 in each shard.  A null text counts as
-    empty.  Repeated rows are linked and placed each.  A group that is larger than a shard
-    is cut into parts that fit.
+    empty.  Repeated rows are linked and placed each.  Equal texts are in one shard unless there
+    are more of them than a shard holds, or no shard has room for all of them beside larger
+    groups; then they are cut into as few parts as fit.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", "text").select(
@@ -56,17 +85,15 @@ def assign(docs: DataFrame, shards: int = 40) -> DataFrame:
     quota = max(1, total // shards)
     groups = rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
     linked = rows.join(sized(checkpointed(groups)), "digest", "left")
-    # unlinked rows link to themselves; parts of large groups hold half a quota, to fit in beside others
-    parts = F.ceil(F.col("copies") * 2 / F.lit(quota))
+    # unlinked rows link to themselves; parts of a group that no shard holds differ in size a little
+    parts = F.when(F.col("copies") <= quota, 1).otherwise(F.ceil(F.col("copies") * 1.1 / quota))
     nodes = linked.select(
         "row", "doc_id", "size", "text_crc32", F.col("copies").isNotNull().alias("linked"),
         F.when(F.col("copies").isNull(), F.xxhash64("row")).otherwise(F.xxhash64("digest", F.pmod(F.xxhash64("row"), parts))).alias("link"),
         F.pmod(F.xxhash64("row", F.lit(7)), F.lit(shards)).cast("int").alias("shard"),
     )
-    nodes = checkpointed(nodes)
-    for turn in range(ROUNDS):
-        nodes = checkpointed(_propagate(nodes, shards, quota, turn))
-    return _level(nodes, shards, total)
+    quotas = [total // shards + (s < total % shards) for s in range(shards)]
+    return _level(_propagate(checkpointed(nodes), quotas), shards, total)
 
 
 def _level(nodes: DataFrame, shards: int, total: int) -> DataFrame:
