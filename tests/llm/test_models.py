@@ -108,6 +108,18 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_only_vectors_long_enough_for_the_cutoff_are_multiplied():
+    rng = np.random.default_rng(6)
+    q, c = rng.integers(-50, 50, (30, 16)), rng.integers(-50, 50, (400, 16))
+    c[40:] //= 25
+    total = q @ c.T
+    cutoff = np.sort(total, axis=1)[:, -5]
+    enough, products = vector_search.reaching(q, c, -(-cutoff // vector_search.LISTS))
+    assert enough[total >= cutoff[:, None]].all()
+    assert products < 0.5 * vector_search.LISTS * total.size
+    assert vector_search.reaching(q, c, np.full(30, vector_search.LOWEST))[0].all()
+
+
 def test_search_with_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1, 2]), (1, [3]), (2, [-1, 0])], "vec_id long, vector array<long>")
     assert {tuple(r) for r in vector_search.search(few, few.limit(1), k=10).collect()} == {(0, 1, 1, 3), (0, 2, 2, -1)}

@@ -31,7 +31,9 @@ def test_encoding_equals_the_library_on_random_texts(name):
     counts, ids = coder.encode(texts)
     split = np.split(ids, np.cumsum(counts)[:-1])
     assert [s.tolist() for s in split] == [own.encode(t, add_special_tokens=False).ids for t in texts]
-    assert coder.count(texts).tolist() == counts.tolist()
+    for text, n in zip(texts, counts.tolist()):
+        found, special = coder.frequencies(text)
+        assert special + sum(times * k for times, k in zip(found.values(), coder.merge([p.encode() for p in found])[0].tolist())) == n
 
 
 def test_long_texts_are_cut_only_at_word_starts(monkeypatch):
@@ -51,6 +53,16 @@ def test_round_trip_and_counts(odd_docs):
     assert counted == {(r["doc_id"], len(r["ids"]), len(r["ids"]) > 1024) for r in rows}
 
 
+@pytest.mark.parametrize(("name", "common"), [(BYTES, 3), (BYTES, 1 << 17), (WORDS, 0)])
+def test_counts_join_common_and_rare_pieces(spark, odd_docs, monkeypatch, name, common):
+    monkeypatch.setattr(tokens, "COMMON", common)
+    more = spark.range(50).selectExpr("id as doc_id", "repeat(concat('the word ', id % 9, ' '), 40) as text")
+    docs = odd_docs.select("doc_id", "text").union(more)
+    found = Counter(map(tuple, tokens.count_tokens(docs, bpe.tokenizer_file(name), limit=100).collect()))
+    sizes = [(r["doc_id"], len((r["text"] or "").encode()), len(library_ids(name, r["text"]))) for r in docs.collect()]
+    assert found == Counter((*s, s[2] > 100) for s in sizes)
+
+
 def test_undecodable_ids_become_replacement_characters(spark):
     path = bpe.tokenizer_file(BYTES)
     ids = [library_ids(BYTES, "中")[0], 50256]

@@ -19,6 +19,7 @@ import json
 import os
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -281,7 +282,7 @@ class Bpe:
         self._learn()
         return np.fromiter(map(len, each), np.int64, len(each)), np.concatenate(each)
 
-    def _stretches(self, texts: Iterable[str]) -> Iterator[tuple[int, str | int]]:
+    def stretches(self, texts: Iterable[str]) -> Iterator[tuple[int, str | int]]:
         """Texts cut at special strings, which come as their id, and at word starts once a slab is full."""
         for i, text in enumerate(texts):
             parts = self.specials.split(text) if self.specials and "<|" in text else (text,)
@@ -312,7 +313,7 @@ class Bpe:
             return np.array([i for i, _ in group]), sizes, numbers, special
 
         group, chars = [], 0
-        for i, s in self._stretches(texts):
+        for i, s in self.stretches(texts):
             group.append((i, s))
             chars += 1 if isinstance(s, int) else len(s)
             if chars >= SLAB:
@@ -339,14 +340,15 @@ class Bpe:
             out.append(ids)
         return counts, np.concatenate(out)
 
-    def count(self, texts: list[str]) -> np.ndarray:
-        """Number of ids of each text."""
-        counts = np.zeros(len(texts), np.int64)
-        for owner, sizes, numbers, special in self._groups(texts):
-            each = np.diff(np.concatenate([[0], np.cumsum(self.n_ids[numbers])])[np.cumsum(sizes)], prepend=0)
-            each[list(special)] += 1
-            np.add.at(counts, owner, each)
-        return counts
+    def frequencies(self, text: str) -> tuple[Counter, int]:
+        """How often each piece that is merged on its own occurs in a text, and its special strings."""
+        found, special = Counter(), 0
+        for _, stretch in self.stretches([text]):
+            if isinstance(stretch, int):
+                special += 1
+            else:
+                found.update((WORD_PIECES if self.word_end else BYTE_PIECES).findall(stretch))
+        return found, special
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""

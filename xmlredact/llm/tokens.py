@@ -10,11 +10,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlredact.llm import bpe
-from xmlredact.llm.common import list_array, slices, texts_of
+from xmlredact.llm.common import list_array, slices, stored, texts_of
+
+#: Pieces joined where texts are read, and documents, about, in which the commonest are looked up.
+COMMON, SAMPLED = 1 << 17, 10_000
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -48,21 +52,65 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.mapInArrow(run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of each whole text.
+def _frequencies(docs: DataFrame, tokenizer: str, known: dict[str, int]) -> DataFrame:
+    """One row per document: ``n_known``, the ids of its ``known`` pieces, and the times of all others.
 
-    Each distinct word's pieces are counted once; the counts are joined to the words of
-    each document by number and summed, and no document's ids are made.  The table of
-    words stays with the Python worker: sending every document's word frequencies through
-    a shuffle would cost more than counting a word anew on each worker.
+    ``row`` tells repeated documents apart.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = bpe.load(tokenizer)
+        coder, row = bpe.load(tokenizer), TaskContext.get().partitionId() << 33
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(coder.count(texts_of(batch)))], ["doc_id", "n_bytes", "n_tokens"])
-
-    text = F.coalesce("text", F.lit(""))
-    sized = docs.select("doc_id", "text", F.octet_length(text).cast("long").alias("n_bytes"))
+            ids, pieces, times, sizes = [], [], [], []
+            for text in texts_of(batch):
+                found, special = coder.frequencies(text)
+                ids.append(special + sum(known[p] * n for p, n in found.items() if p in known))
+                rare = [p for p in found if p not in known]
+                pieces += rare
+                times += map(found.__getitem__, rare)
+                sizes.append(len(rare))
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            rows = pa.array(np.arange(row, row + batch.num_rows))
+            row += batch.num_rows
+            lists = [pa.ListArray.from_arrays(ends, pa.array(v, t)) for v, t in ((pieces, pa.string()), (times, pa.int64()))]
+            yield pa.RecordBatch.from_arrays([rows, batch.column("doc_id"), batch.column("n_bytes"), pa.array(ids, pa.int64()), *lists], names)
+
+    names = ["row", "doc_id", "n_bytes", "n_known", "pieces", "times"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return sized.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
+    sized = docs.select("doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
+    return sized.mapInArrow(run, f"row long, doc_id {kind}, n_bytes long, n_known long, pieces array<string>, times array<long>")
+
+
+def _with_ids(pieces: DataFrame, tokenizer: str) -> DataFrame:
+    """Distinct pieces (``piece``) with the number of ids of each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = bpe.load(tokenizer)
+        for batch in batches:
+            counts, _ = coder.merge([p.encode() for p in batch.column("piece").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("piece"), pa.array(np.asarray(counts, np.int64))], ["piece", "n_ids"])
+
+    return pieces.select("piece").mapInArrow(run, "piece string, n_ids long")
+
+
+def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of each whole text.
+
+    The ids of each distinct piece of text are counted once; the counts are joined to the times
+    that each document has the piece, and summed.  No document's ids are made.
+
+    Most pieces of a text are common ones.  The commonest of a sample are joined where the text is
+    read, so that only rare pieces are shuffled.  The sample has no influence on the counts.
+    """
+    docs = docs.select("doc_id", "text")
+    sample = docs.sample(min(1.0, SAMPLED / max(1, docs.count())), seed=7)
+    common = _frequencies(sample, tokenizer, {}).select(F.explode("pieces").alias("piece")).groupBy("piece").count()
+    common = common.orderBy(F.desc("count"), "piece").limit(COMMON)
+    known = {r["piece"]: r["n_ids"] for r in _with_ids(common, tokenizer).collect()}
+
+    found = stored(_frequencies(docs, tokenizer, known), "pieces")
+    rare = found.select("row", F.explode(F.arrays_zip("pieces", "times")).alias("p")).select("row", F.col("p.pieces").alias("piece"), "p.times")
+    counts = _with_ids(rare.select("piece").distinct(), tokenizer)
+    sums = rare.join(counts, "piece").groupBy("row").agg(F.sum(F.col("times") * F.col("n_ids")).alias("n_rare"))
+    total = F.col("n_known") + F.coalesce("n_rare", F.lit(0))
+    return found.join(sums, "row", "left").select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit"))
