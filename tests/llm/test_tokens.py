@@ -106,6 +106,19 @@ def test_packed_pieces_hold_the_documents(odd_docs):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+def test_steps_hold_the_same_number_of_tokens_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STEP_TOKENS", 4096)
+    docs = spark.range(0, 300, 1, 23).selectExpr("id as doc_id", "repeat('a b ', int(id * 7 % 900)) as text")
+    pieces = packing.with_steps(packing.pack(docs, bpe.tokenizer_file(WORDS), end_id=1)).collect()
+    steps, contexts = defaultdict(set), defaultdict(set)
+    for p in pieces:
+        steps[p["step"]].add(p["sequence_id"])
+        contexts[p["context"]].add(p["step"])
+    assert sum(map(len, contexts.values())) == len(steps) and len(steps) > 8
+    for size, own in contexts.items():
+        assert [len(steps[s]) * size for s in sorted(own)[:-1]] == [4096] * (len(own) - 1)
+
+
 def test_token_files_read_back_in_order(odd_docs, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "READ_TOKENS", 100)
     manifest = token_files.write(odd_docs, f"file://{scratch}/tokens", bpe.tokenizer_file(BYTES), end_id=0)

@@ -45,7 +45,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of up to 2,048 tokens."""
     pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.with_steps(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
