@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of all documents, placed in sequences of up to 2,048 tokens."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return packing.with_steps(packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1))
 
 
 STAGES = [
