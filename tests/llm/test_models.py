@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -56,6 +57,40 @@ def test_forward_recursion_sums_over_all_paths():
         assert math.isclose(found, math.log10(state.sum()))
 
 
+def test_expected_counts_sum_over_all_paths():
+    rng, k = np.random.default_rng(1), markov.STATES
+    model = markov.Model.from_counts(rng.random(2 * k + k * k + k * 5), np.full(5, 0.2))
+    texts = [([1, 4, 2], 0), ([3, 3], 1), ([0], 0)]
+    start, move, emit = np.zeros((2, k)), np.zeros((k, k)), np.zeros((k, 5))
+    for text, later in texts:
+        paths = list(itertools.product(range(k), repeat=len(text)))
+        chances = np.array([model.start[later, p[0]] * np.prod([model.emit[s, c] for s, c in zip(p, text)]) * np.prod([model.move[a, b] for a, b in zip(p, p[1:])]) for p in paths])
+        for path, chance in zip(paths, chances / chances.sum()):
+            start[later, path[0]] += chance
+            for a, b in zip(path, path[1:]):
+                move[a, b] += chance
+            for state, c in zip(path, text):
+                emit[state, c] += chance
+    padded = np.array([t + [0] * (3 - len(t)) for t, _ in texts], np.int16)
+    found = model.expected(padded, np.array([3, 2, 1]), np.array([later for _, later in texts]))
+    assert np.allclose(found, np.concatenate([start.ravel(), move.ravel(), emit.ravel()]))
+
+
+def test_trees_score_as_when_walked_row_by_row():
+    rng = np.random.default_rng(9)
+    x = rng.integers(0, 9, (500, 6)).astype(float)
+    trees = quality.grow(x, (x[:, 1] > x[:, 4]).astype(float))
+    assert len(trees.feature) == quality.TREES
+    for row, score in zip(x[:60], trees.score(x)):
+        total = trees.start
+        for feature, limit, value in zip(trees.feature, trees.limit, trees.value):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > limit[node] else 1)
+            total += value[node - len(feature)]
+        assert math.isclose(score, 1 / (1 + math.exp(-total)))
+
+
 def test_likelihood_of_odd_rows(odd_docs, no_docs):
     rows = markov.score(odd_docs, F.lit(False)).collect()
     assert len(rows) == odd_docs.count() and all(math.isfinite(r["score"]) and r["score"] < 0 for r in rows)

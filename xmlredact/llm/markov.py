@@ -105,7 +105,10 @@ class Words:
 
 
 def learn_words(vocabulary: DataFrame) -> Words:
-    top = vocabulary.orderBy(F.desc("times"), "word").limit(FREQUENT).toArrow()
+    # words by magnitude of their count, so that one task sorts little more than it keeps
+    sizes = {r["size"]: r["count"] for r in vocabulary.groupBy(F.floor(F.log2("times")).alias("size")).count().collect()}
+    enough = max((n for n in sizes if sum(c for m, c in sizes.items() if m >= n) >= FREQUENT), default=0)
+    top = vocabulary.where(F.col("times") >= 2**enough).orderBy(F.desc("times"), "word").limit(FREQUENT).toArrow()
     names = [bytes(w) for w in top.column("word").to_pylist()]
     own = vocabulary.sparkSession.createDataFrame([(bytearray(w), i) for i, w in enumerate(names[:OWN])], "word binary, class int")
     ending = F.lit(OWN) + F.crc32(F.substring("word", -2, 2)) % ENDINGS

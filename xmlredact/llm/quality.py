@@ -101,7 +101,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Trees:
     ``FIT_ROWS`` labelled ids are used, chosen by a hash of the id.
     """
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("double"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(FIT_ROWS)
+    # the smallest hashes; a bound that twice as many keep leaves few rows for one task to sort
+    bound = 2**64 * min(1.0, 2 * FIT_ROWS / max(1, known.count())) - 2**63
+    chosen = known.where(F.xxhash64("doc_id") <= bound).orderBy(F.xxhash64("doc_id"), "label").limit(FIT_ROWS)
     numbers = F.pandas_udf(lambda texts: pd.Series([statistics(t) for t in texts]), "array<double>")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id")).limit(2 * FIT_ROWS)
     table = rows.select("label", numbers("text").alias("x")).toArrow()
