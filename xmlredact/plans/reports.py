@@ -319,7 +319,11 @@ def _parsed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def xml_parse_records(spark: SparkSession, tables: str) -> DataFrame:
-    r = _parsed(spark, tables)
+    """All records with their main fields as text; the paths of malformed documents go to a quarantine list."""
+    run = work_dir(spark, "parse")
+    checked = materialize(check_documents(documents(spark, tables).select("path", "xml")), xfs.join(run, "documents"))
+    checked.filter(~F.col("well_formed")).select("path").write.mode("overwrite").json(xfs.join(run, "quarantine"))
+    r = parse_records(checked, "pnr", TEXT_SCHEMA, checked=True)
     return r.select(
         "path",
         "position",
@@ -566,7 +570,7 @@ def mask_leak_audit(spark: SparkSession, tables: str, fail_on_leak: bool = False
     findings = spark.read.parquet(path)
     if fail_on_leak and not findings.isEmpty():
         sample = [f"{r.field}: {r.value}" for r in findings.limit(20).collect()]
-        raise LeakFound(f"original values found in {merged} (see {path}): {sample}")
+        raise LeakFound(f"{findings.count()} original values found in {merged} (see {path}), among them {sample}")
     return findings
 
 
