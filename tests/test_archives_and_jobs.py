@@ -10,6 +10,7 @@ import zipfile
 import pytest
 
 from xmlredact.plans import jobs, landing
+from xmlredact.sinks.tables import current_table, upsert_latest
 from xmlredact.sources.files import list_files
 
 # Made-up booking records; the locators and names are unique markers for the leak test.
@@ -299,3 +300,22 @@ def test_entries_of_the_same_name_are_all_masked_once(spark, tmp_path):
     jobs.mask_archives(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "st"), "pnr", "recordLocator")
     merged = ET.parse(tmp_path / "out/xml_masked/merged.xml").getroot()
     assert sorted(r.find("PNRid").text for r in merged.findall("pnr")) == ["1", "2", "3"]
+
+
+def test_per_archive_without_any_record(spark, tmp_path):
+    src = tmp_path / "landing"
+    src.mkdir()
+    make_zip(str(src / "a.zip"), {"x.xml": "<other/>"})
+    jobs.mask_archives_per_archive(spark, str(src), str(tmp_path / "out"), str(tmp_path / "s"), "pnr", "PNRid")
+    assert zipfile.ZipFile(tmp_path / "out" / "a.zip").namelist() == []
+
+
+def test_an_unfinished_table_version_does_not_count(spark, tmp_path):
+    def batch(key, name):
+        return spark.createDataFrame([(key, name, None)], "PNRid long, fileName string, name_time timestamp")
+
+    upsert_latest(spark, str(tmp_path), batch(1, "a"))
+    (tmp_path / "v00001" / "_temporary").mkdir(parents=True)  # a write that was stopped
+    assert current_table(spark, str(tmp_path)).count() == 1
+    assert sorted(r.PNRid for r in upsert_latest(spark, str(tmp_path), batch(2, "b")).collect()) == [1, 2]
+    assert current_table(spark, str(tmp_path)).count() == 2
