@@ -9,9 +9,6 @@ archive without it.
 from __future__ import annotations
 
 import math
-import uuid
-import warnings
-import zipfile
 from collections.abc import Iterator
 from typing import BinaryIO
 from xml.parsers import expat
@@ -22,9 +19,9 @@ from pyspark.sql import functions as F
 
 from xmlredact.plans.jobs import catalog_archives, quarantine_report
 from xmlredact.plans.staging import materialize
-from xmlredact.sinks.zip_files import ForwardStream
+from xmlredact.sinks.rewritten import rewrite_archives
 from xmlredact.sources import fs as xfs
-from xmlredact.sources.archives import archive_status, file_entries, is_unsafe_name, open_zip
+from xmlredact.sources.archives import archive_status, file_entries, open_zip
 from xmlredact.sources.documents import local_name
 
 _PIECE = 1 << 20
@@ -125,38 +122,21 @@ def copy_without(source: BinaryIO, target: BinaryIO, cuts: list[tuple[int, int]]
     target.writelines(_pieces(source))
 
 
-def _rewrite(archives: DataFrame, folder: str, row_tag: str) -> DataFrame:
-    """Copy each archive (``path``, ``name``) into ``folder`` without its ``malformed`` entries and its ``cuts``."""
-    empty = f"<{row_tag}s></{row_tag}s>".encode()
-
-    def copy(source: zipfile.ZipFile, target: zipfile.ZipFile, info: zipfile.ZipInfo, cuts: list[dict]) -> None:
-        entry = zipfile.ZipInfo(info.filename, info.date_time)
-        for kept in ("compress_type", "external_attr", "create_system", "comment"):
-            setattr(entry, kept, getattr(info, kept))
-        with source.open(info) as data, target.open(entry, "w", force_zip64=info.file_size >= 1 << 31) as written:
-            if any(c["is_root"] for c in cuts):
-                written.write(empty)  # a document needs a root
-            else:
-                copy_without(data, written, sorted((c["start"], c["stop"]) for c in cuts))
+def survey_archives(spark: SparkSession, landing: str, run_dir: str, row_tag: str, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Look through all archives of ``landing`` and list in ``run_dir/quarantine`` what can't be rewritten.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        warnings.filterwarnings("ignore", "Duplicate name", UserWarning)  # such entries stay as they are
-        fs, inside = xfs.resolve(folder)
-        for batch in batches:
-            for row in batch.to_pylist():
-                malformed, cuts = set(row["malformed"] or ()), {}
-                for cut in row["cuts"] or ():
-                    cuts.setdefault(cut["number"], []).append(cut)
-                attempt = f"{inside}/.{uuid.uuid4().hex}"
-                with open_zip(row["path"]) as source, fs.open_output_stream(attempt) as out, zipfile.ZipFile(ForwardStream(out), "w") as target:
-                    for number, info in enumerate(source.infolist()):
-                        if number not in malformed and not is_unsafe_name(info.filename):
-                            copy(source, target, info, cuts.get(number, []))
-                fs.move(attempt, f"{inside}/{row['name']}")
-            yield pa.RecordBatch.from_arrays([batch.column("name")], ["name"])
-
-    tasks = archives.sparkSession.sparkContext.defaultParallelism
-    return archives.repartition(tasks, "path").mapInArrow(run, "name string")
+    Returns the spans of records in each entry, the entries' names, and the readable archives
+    (``archive_path``, ``name``) with the numbers of their ``malformed`` documents.
+    """
+    catalog = catalog_archives(spark, landing, run_dir)
+    entries = file_entries(catalog)
+    found = materialize(_record_spans(entries.filter("not unsafe"), row_tag, key), xfs.join(run_dir, "spans"))
+    names = entries.select("archive_path", "number", "archive", "entry", "unsafe")
+    checked = found.join(names, ["archive_path", "number"]).withColumn("path", F.concat_ws("!/", "archive_path", "entry"))
+    quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
+    malformed = found.filter("not well_formed").groupBy("archive_path").agg(F.collect_list("number").alias("malformed"))
+    readable = archive_status(catalog).filter("readable").select("archive_path", F.col("archive").alias("name"))
+    return found, names, readable.join(malformed, "archive_path", "left")
 
 
 def erase_records(spark: SparkSession, landing: str, output: str, staging: str, erased: DataFrame, row_tag: str = "pnr", key: str = "PNRid") -> DataFrame:
@@ -173,27 +153,22 @@ def erase_records(spark: SparkSession, landing: str, output: str, staging: str,
     ``start`` and ``stop``.
     """
     run_dir = xfs.fresh_dir(staging, "erase")
-    catalog = catalog_archives(spark, landing, run_dir)
-    entries = file_entries(catalog)
-    found = materialize(_record_spans(entries.filter("not unsafe"), row_tag, key), xfs.join(run_dir, "spans"))
-    names = entries.select("archive_path", "number", "archive", "entry", "unsafe")
-    checked = found.join(names, ["archive_path", "number"]).withColumn("path", F.concat_ws("!/", "archive_path", "entry"))
-    quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))
-
+    found, names, archives = survey_archives(spark, landing, run_dir, row_tag, key)
     ids = erased.select(F.col(erased.columns[0]).cast("long").alias("id")).distinct()
     spans = found.select("archive_path", "number", F.explode("spans").alias("span")).select("archive_path", "number", "span.*")
     keyed = spans.withColumn("id", F.explode("keys")).withColumn("id", F.col("id").try_cast("long"))
     hit = keyed.join(ids, "id", "left_semi").drop("keys", "id").distinct()
     hit = materialize(hit, xfs.join(run_dir, "erased"))
 
-    # an archive's records and entries are no more than its own directory and documents hold
-    cuts = hit.groupBy("archive_path").agg(F.collect_list(F.struct("number", "start", "stop", "is_root")).alias("cuts"))
-    malformed = found.filter("not well_formed").groupBy("archive_path").agg(F.collect_list("number").alias("malformed"))
-    plan = archive_status(catalog).filter("readable").join(cuts, "archive_path", "left").join(malformed, "archive_path", "left")
-    plan = plan.select(F.col("archive_path").alias("path"), F.col("archive").alias("name"), "cuts", "malformed")
-    out_uri = xfs.as_uri(output)
-    copies = xfs.fresh_dir(out_uri, ".erase")
-    for row in _rewrite(plan, copies, row_tag).collect():
-        xfs.replace_file(xfs.join(copies, row.name), xfs.join(out_uri, row.name))
-    xfs.remove_own_dir(copies)
+    # an archive's records are no more than its own documents hold
+    cuts = hit.groupBy("archive_path").agg(F.collect_list(F.struct("number", "start", "stop", "is_root")).alias("edits"))
+    empty = f"<{row_tag}s></{row_tag}s>".encode()
+
+    def cut(source: BinaryIO, target: BinaryIO, edits: list[dict]) -> None:
+        if any(e["is_root"] for e in edits):
+            target.write(empty)  # a document needs a root
+        else:
+            copy_without(source, target, sorted((e["start"], e["stop"]) for e in edits))
+
+    rewrite_archives(archives.join(cuts, "archive_path", "left"), output, cut)
     return hit.join(names, ["archive_path", "number"]).select("archive", "entry", "start", "stop")

@@ -41,6 +41,12 @@ CHECK_TYPE = T.StructType(
 )
 
 
+def declared_encoding(data: bytes) -> str:
+    """The encoding that a document names in its first line, else UTF-8."""
+    declared = _DECLARED_ENCODING.match(data)
+    return declared[1].decode("ascii") if declared else "utf-8"
+
+
 def decode_document(data: bytes) -> str | None:
     """A document's text by its byte order mark or declared encoding, else as UTF-8.
 
@@ -51,8 +57,7 @@ def decode_document(data: bytes) -> str | None:
     elif data.startswith(codecs.BOM_UTF8):
         encoding = "utf-8-sig"
     else:
-        declared = _DECLARED_ENCODING.match(data)
-        encoding = declared[1].decode("ascii") if declared else "utf-8"
+        encoding = declared_encoding(data)
     try:
         return data.decode(encoding)
     except (LookupError, ValueError):
