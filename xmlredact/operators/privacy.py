@@ -83,3 +83,29 @@ def reidentification_risk(records: DataFrame) -> DataFrame:
     each = people.groupBy("PNRid", *readable).count()
     combinations = each.groupBy("born", "first", "last").agg(F.count(F.lit(1)).alias("bookings"), F.sum("count").alias("travelers"))
     return combinations.groupBy("bookings").agg(F.count(F.lit(1)).alias("combinations"), F.sum("travelers").alias("travelers"))
+
+
+def coarsen_birth_dates(records: DataFrame, bookings: int = 5) -> DataFrame:
+    """Masked travelers with birth dates only as coarse as needed, one row each.
+
+    A combination of birth date and masked names that fewer than ``bookings`` bookings share gives
+    way to a coarser one: year and month, the year, no date, and at last no names either.  So every
+    combination left, but the empty one, stands for at least ``bookings`` bookings.  Returns
+    ``birth_date``, ``first_name``, ``last_name``, ``GDS`` and ``platformID``.
+
+    Equal travelers of a booking are carried as one row with their number.  Each step joins with
+    the rare combinations only and is written to the checkpoint folder.
+    """
+    present = ["birth_date", "first_name", "last_name"]
+    people = records.select("PNRid", "GDS", "platformID", F.explode("Travelers.Traveler").alias("t")).filter("t is not null")
+    named = [F.col("t.birthDate").alias("birth_date"), mask_value("t.firstName").alias("first_name"), mask_value("t.lastName").alias("last_name")]
+    rows = people.groupBy(*named, "PNRid", "GDS", "platformID").count().checkpoint()
+    for length in (7, 4, 0, None):
+        shared = rows.select(*present, "PNRid").distinct().groupBy(*present).agg(F.count(F.lit(1)).alias("shared"))
+        rare = shared.filter(F.col("shared") < bookings).select(*(F.col(c).alias(f"rare_{c}") for c in present), F.lit(True).alias("rare"))
+        same = [F.col(c).eqNullSafe(F.col(f"rare_{c}")) for c in present]
+        date = F.substring("birth_date", 1, length) if length else F.lit(None)
+        coarser = {"birth_date": date} if length is not None else dict.fromkeys(present, F.lit(None))
+        kept = {c: F.when(F.col("rare"), value.cast("string")).otherwise(F.col(c)) for c, value in coarser.items()}
+        rows = rows.join(rare, same, "left").withColumns(kept).select(rows.columns).checkpoint()
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "count"))).select(*present, "GDS", "platformID")

@@ -78,6 +78,42 @@ c AS (
 SELECT bookings, count(*) AS combinations, CAST(sum(travelers) AS BIGINT) AS travelers FROM c GROUP BY bookings
 """
 
+# Each step gives the travelers of rare combinations the next coarser form, all at once.
+K_ANONYMOUS_EXPORT_SQL = f"""
+WITH t AS (SELECT PNRid, GDS, platformID, unnest(Travelers.Traveler) AS t FROM pnr_records),
+s0 AS (SELECT PNRid, GDS, platformID, t.birthDate AS b, {_mask("t.firstName")} AS f, {_mask("t.lastName")} AS l FROM t WHERE t IS NOT NULL),
+n0 AS (SELECT *, count(DISTINCT PNRid) OVER (PARTITION BY b, f, l) < 5 AS rare FROM s0),
+s1 AS (SELECT PNRid, GDS, platformID, CASE WHEN rare THEN substr(b, 1, 7) ELSE b END AS b, f, l FROM n0),
+n1 AS (SELECT *, count(DISTINCT PNRid) OVER (PARTITION BY b, f, l) < 5 AS rare FROM s1),
+s2 AS (SELECT PNRid, GDS, platformID, CASE WHEN rare THEN substr(b, 1, 4) ELSE b END AS b, f, l FROM n1),
+n2 AS (SELECT *, count(DISTINCT PNRid) OVER (PARTITION BY b, f, l) < 5 AS rare FROM s2),
+s3 AS (SELECT PNRid, GDS, platformID, CASE WHEN NOT rare THEN b END AS b, f, l FROM n2),
+n3 AS (SELECT *, count(DISTINCT PNRid) OVER (PARTITION BY b, f, l) < 5 AS rare FROM s3)
+SELECT CASE WHEN NOT rare THEN b END AS birth_date, CASE WHEN NOT rare THEN f END AS first_name,
+       CASE WHEN NOT rare THEN l END AS last_name, GDS, platformID
+FROM n3
+"""
+
+_PLAIN = "nullif(lower(trim({v}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '')"
+
+# "reach" holds every contact that a chain of travelers of the same names leads to.
+PERSON_BOOKINGS_SQL = f"""
+WITH RECURSIVE t AS (SELECT PNRid, unnest(Travelers.Traveler) AS t FROM pnr_records),
+p AS (
+  SELECT PNRid, {_PLAIN.format(v="t.firstName")} AS f, {_PLAIN.format(v="t.lastName")} AS l,
+         {_PLAIN.format(v="t.email")} AS e, {_PLAIN.format(v="t.Phone.value")} AS h FROM t WHERE t IS NOT NULL),
+k AS (SELECT PNRid, f, l, coalesce(e, h) AS a, coalesce(h, e) AS b FROM p
+      WHERE f IS NOT NULL AND l IS NOT NULL AND coalesce(e, h) IS NOT NULL),
+links AS (SELECT f, l, a, b FROM k UNION SELECT f, l, b, a FROM k),
+reach AS (
+  SELECT f, l, a, b FROM links
+  UNION
+  SELECT r.f, r.l, r.a, n.b FROM reach r JOIN links n ON n.f = r.f AND n.l = r.l AND n.a = r.b),
+least AS (SELECT f, l, a, least(a, min(b)) AS contact FROM reach GROUP BY f, l, a)
+SELECT k.f AS first_name, k.l AS last_name, contact, PNRid, count(*) AS travelers
+FROM k JOIN least m ON m.f = k.f AND m.l = k.l AND m.a = k.a GROUP BY ALL
+"""
+
 LATEST_PNR_VERSION_SQL = f"""
 WITH r AS (SELECT *, {_NAME_TIME} AS name_time FROM pnr_records),
 ranked AS (
@@ -331,6 +367,8 @@ REPORT_SQL = {
     "pnr_file_index": PNR_FILE_INDEX_SQL,
     "booking_history": BOOKING_HISTORY_SQL,
     "reidentification_risk": REIDENTIFICATION_RISK_SQL,
+    "k_anonymous_export": K_ANONYMOUS_EXPORT_SQL,
+    "person_bookings": PERSON_BOOKINGS_SQL,
     "latest_pnr_version": LATEST_PNR_VERSION_SQL,
     "stream_latest_pnr": STREAM_LATEST_PNR_SQL,
     "masked_pnr_upsert": MASKED_PNR_UPSERT_SQL,

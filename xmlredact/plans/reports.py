@@ -28,7 +28,7 @@ from xmlredact.functions.names import (
     push_folder_month,
     push_time,
 )
-from xmlredact.operators import audit, bookings, history, privacy, profiling, requests as req
+from xmlredact.operators import audit, bookings, history, people, privacy, profiling, requests as req
 from xmlredact.operators.bookings import array_size
 from xmlredact.operators.masking import mask_fields
 from xmlredact.operators.remarks import redact_remarks
@@ -139,6 +139,20 @@ def reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
     return privacy.reidentification_risk(records(spark, tables))
 
 
+def k_anonymous_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Masked travelers, written as a table in which nobody stands out among fewer than five bookings."""
+    return materialize(privacy.coarsen_birth_dates(records(spark, tables)), xfs.join(work_dir(spark, "k-anonymous"), "travelers"))
+
+
+def person_bookings(spark: SparkSession, tables: str) -> DataFrame:
+    """All bookings of each person; writes their contacts, and the travelers that can't be told apart."""
+    run = work_dir(spark, "people")
+    travelers = materialize(people.known_travelers(records(spark, tables)), xfs.join(run, "travelers"))
+    travelers.filter("not known").drop("known").write.parquet(xfs.join(run, "set-aside"))
+    contacts = materialize(people.person_contacts(travelers), xfs.join(run, "contacts"))
+    return people.person_bookings(travelers, contacts)
+
+
 def remark_redact(spark: SparkSession, tables: str) -> DataFrame:
     """Remarks without the names, e-mail addresses and card numbers in them."""
     masked = redact_remarks(F.col("Remarks.Remark"), F.col("Travelers.Traveler"))
