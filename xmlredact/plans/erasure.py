@@ -89,7 +89,7 @@ class RecordSpans:
         return self.spans
 
 
-def _record_spans(entries: DataFrame, row_tag: str, key: str) -> DataFrame:
+def record_spans(entries: DataFrame, row_tag: str, key: str) -> DataFrame:
     """``archive_path``, ``number``, ``well_formed`` and ``spans`` of each entry."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,7 @@ def survey_archives(spark: SparkSession, landing: str, run_dir: str, row_tag: st
     """
     catalog = catalog_archives(spark, landing, run_dir)
     entries = file_entries(catalog)
-    found = materialize(_record_spans(entries.filter("not unsafe"), row_tag, key), xfs.join(run_dir, "spans"))
+    found = materialize(record_spans(entries.filter("not unsafe"), row_tag, key), xfs.join(run_dir, "spans"))
     names = entries.select("archive_path", "number", "archive", "entry", "unsafe")
     checked = found.join(names, ["archive_path", "number"]).withColumn("path", F.concat_ws("!/", "archive_path", "entry"))
     quarantine_report(catalog, checked).write.mode("overwrite").json(xfs.join(run_dir, "quarantine"))

@@ -6,7 +6,6 @@ elements lies, that text is masked, and all other bytes are copied.
 
 from __future__ import annotations
 
-import codecs
 import io
 import re
 from collections.abc import Iterable
@@ -20,17 +19,10 @@ from xmlredact.functions.paths import parse_mask_list
 from xmlredact.plans.erasure import survey_archives
 from xmlredact.sinks.rewritten import rewrite_archives
 from xmlredact.sources import fs as xfs
-from xmlredact.sources.documents import declared_encoding, local_name
+from xmlredact.sources.documents import byte_encoding, local_name
 
 _PIECE = 1 << 20
 _VISIBLE = re.compile("[^ \t\n\v\f\r]")
-_MARKS = {
-    codecs.BOM_UTF16_LE: "utf-16-le",
-    codecs.BOM_UTF16_BE: "utf-16-be",
-    codecs.BOM_UTF8: "utf-8",
-    b"<\0": "utf-16-le",
-    b"\0<": "utf-16-be",
-}
 
 
 class TextMasker:
@@ -99,7 +91,7 @@ class TextMasker:
 
     def copy(self, source: BinaryIO, target: BinaryIO) -> None:
         data = source.read(_PIECE)
-        self._encoding = next((e for mark, e in _MARKS.items() if data.startswith(mark)), None) or declared_encoding(data)
+        self._encoding = byte_encoding(data)
         self._ampersand = "&".encode(self._encoding)
         self._parser = parser = expat.ParserCreate()
         parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = self._start, self._end, self._chars

@@ -182,11 +182,24 @@ def write_archives(
     driver, as Spark's own output committer does).  Returns the manifest
     ``archive, entry, records``, also kept as parquet in ``out_dir/_manifest``.
     """
-    archive_col, entry_col, order_col = keys
     record_cols = [c for c in df.columns if c not in keys]
-    xml = df.select(archive_col, entry_col, order_col, F.to_xml(
+    xml = df.select(*keys, F.to_xml(
         F.struct(*[F.col(quote(c)) for c in record_cols]), {"rowTag": row_tag, "validateName": "false"}
     ).alias("xml"))
+    return write_record_texts(xml, out_dir, row_tag, keys, root_attributes, partitions)
+
+
+def write_record_texts(
+    xml: DataFrame,
+    out_dir: str,
+    row_tag: str,
+    keys: tuple[str, str, str] = ("archive", "entry", "position"),
+    root_attributes: dict[str, str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``write_archives`` for records that are XML already, in the column ``xml``."""
+    archive_col, entry_col, order_col = keys
+    df = xml
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = xml.repartition(n, archive_col).sortWithinPartitions(archive_col, entry_col, order_col)
     out_uri = xfs.as_uri(out_dir)

@@ -31,6 +31,15 @@ from xmlredact.sources.files import list_files, match_files
 _BATCH_BYTES = 64 << 20
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
 
+# How a document begins in these encodings, with a byte order mark or without.
+_BEGINNINGS = {
+    codecs.BOM_UTF16_LE: "utf-16-le",
+    codecs.BOM_UTF16_BE: "utf-16-be",
+    codecs.BOM_UTF8: "utf-8",
+    b"<\0": "utf-16-le",
+    b"\0<": "utf-16-be",
+}
+
 CHECK_TYPE = T.StructType(
     [
         T.StructField("well_formed", T.BooleanType()),
@@ -47,6 +56,11 @@ def declared_encoding(data: bytes) -> str:
     return declared[1].decode("ascii") if declared else "utf-8"
 
 
+def byte_encoding(beginning: bytes) -> str:
+    """The encoding of a document's bytes from any place on; a byte order mark is a character of it."""
+    return next((e for mark, e in _BEGINNINGS.items() if beginning.startswith(mark)), None) or declared_encoding(beginning)
+
+
 def decode_document(data: bytes) -> str | None:
     """A document's text by its byte order mark or declared encoding, else as UTF-8.
 
