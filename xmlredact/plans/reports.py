@@ -34,6 +34,7 @@ from xmlredact.operators.masking import mask_fields
 from xmlredact.operators.remarks import redact_remarks
 from xmlredact.plans import jobs
 from xmlredact.plans.delivery import archive_of, deliver_records
+from xmlredact.plans.examples import masked_examples
 from xmlredact.plans.staging import materialize, spread
 from xmlredact.plans.workspace import work_dir
 from xmlredact.sinks import tables as tbl
@@ -54,6 +55,9 @@ PROTOTYPE_MASK_LIST = (
     "Travelers.Traveler.firstName,Segment.segmentNumber"
 )
 
+# What tells who a booking belongs to.
+PERSONAL_FIELDS = "PNRid,recordLocator,Agency.agentEmail,Travelers,Remarks"
+
 ROOT_ATTRIBUTES = {"xmlns:xsi": XSI_NAMESPACE}
 
 
@@ -144,6 +148,12 @@ def k_anonymous_export(spark: SparkSession, tables: str) -> DataFrame:
     return materialize(privacy.coarsen_birth_dates(records(spark, tables)), xfs.join(work_dir(spark, "k-anonymous"), "travelers"))
 
 
+def masked_test_set(spark: SparkSession, tables: str) -> DataFrame:
+    """Few masked records for test systems, which show all pairs of structural traits."""
+    run = work_dir(spark, "test-set")
+    return masked_examples(documents(spark, tables), xfs.join(run, "output"), xfs.join(run, "staging"), PERSONAL_FIELDS)
+
+
 def person_bookings(spark: SparkSession, tables: str) -> DataFrame:
     """All bookings of each person; writes their contacts, and the travelers that can't be told apart."""
     run = work_dir(spark, "people")
