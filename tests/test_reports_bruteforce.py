@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import math
 import os
 import re
@@ -253,20 +254,26 @@ def test_leak_audit_matches_python_search(spark, tables):
             if t is not None:
                 values |= {(t.firstName, "firstName"), (t.lastName, "lastName")}
     values = {(v, f) for v, f in values if v is not None and len(v) >= 4}
-    # The written document, searched line by line as the audit does.
+    # The written document, each tag with the text behind it.
     root = spark.sparkContext.getCheckpointDir().replace("file:", "")
     merged = sorted(
         (os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if f == "merged.xml" and "leak-audit" in d),
         key=os.path.getmtime,
     )[-1]
-    text = open(merged, encoding="utf-8").read()
-    for a, b in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        text = text.replace(a, b)
-    lines = text.split("\n")
-    expected = {(v, f) for v, f in values if any(v in line for line in lines)}
+    pieces = {html.unescape(piece) for piece in open(merged, encoding="utf-8").read().split("<")}
+    expected = {(v, f) for v, f in values if any(v in piece for piece in pieces)}
     assert got == expected
 
 
+def test_leak_audit_finds_values_with_line_breaks(spark, tmp_path):
+    # a made-up booking
+    people = "struct<Traveler: array<struct<firstName: string, lastName: string>>>"
+    rows = [(1, "f", "AB\n<CD", ([("Anna", "Berg\nLi")],), (["to AB\n<CD &", "Berg Li"],))]
+    schema = f"PNRid long, fileName string, recordLocator string, Travelers {people}, Remarks struct<Remark: array<string>>"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "pnr_records.parquet"))
+    assert [tuple(r) for r in reports.mask_leak_audit(spark, str(tmp_path)).collect()] == [("AB\n<CD", "recordLocator")]
+
+
 def _steps(item: str) -> list[str]:
     return [s.replace("`", "") for s in re.findall(r"(?:`[^`]*`|[^.`])+", item)]
 

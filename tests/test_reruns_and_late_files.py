@@ -11,7 +11,7 @@ import pytest
 from xmlredact.sinks.zip_files import write_zip
 from xmlredact.sources.records import infer_schema, parse_records
 from xmlredact.streaming import arrivals
-from xmlredact.streaming.new_files import new_files
+from xmlredact.streaming.new_files import new_files, note_new_files
 
 # Made-up booking documents: one record, and a batch in which an element repeats.
 ONE = "<?xml version='1.0'?>\n<pnr><PNRid>1</PNRid><A><b>x</b></A></pnr>"
@@ -48,7 +48,8 @@ def test_files_of_any_age_and_name_are_streamed_once(spark, tmp_path):
         os.utime(watched / name, (then, then))
 
     def run(table):
-        landed = new_files(spark, str(watched), str(tmp_path / "log"), ".zip", max_files=2)
+        note_new_files(spark, str(watched), str(tmp_path / "seen"), ".zip", max_files=2)
+        landed = new_files(spark, str(tmp_path / "seen"))
         query = landed.writeStream.foreachBatch(lambda batch, _: batch.write.mode("append").parquet(str(tmp_path / table)))
         query = query.option("checkpointLocation", str(tmp_path / "files")).start()
         query.processAllAvailable()
@@ -60,7 +61,9 @@ def test_files_of_any_age_and_name_are_streamed_once(spark, tmp_path):
     assert run("landed") == [".y.zip", "_x.zip", "new.zip", "old.zip"]
     land("_late.zip", 60)  # after a restart from the checkpoint
     assert run("landed") == [".y.zip", "_late.zip", "_x.zip", "new.zip", "old.zip"]
-    query = arrivals.start_hourly_arrivals(spark, str(watched), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(str(tmp_path / "seen")).count() == 5
+    note_new_files(spark, str(watched), str(tmp_path / "all"))
+    query = arrivals.start_hourly_arrivals(spark, str(tmp_path / "all"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     query.processAllAvailable()
     query.stop()
     assert spark.read.parquet(str(tmp_path / "out")).selectExpr("sum(files)", "sum(archives)").first() == (6, 5)

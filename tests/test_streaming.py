@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+import zipfile
 
 import pytest
+from pyspark.sql.utils import StreamingQueryException
 
 from xmlredact.streaming import arrivals, latest, watch
+from xmlredact.streaming.archives import start_archive_stream
+from xmlredact.streaming.new_files import note_new_files
 
 PUSH_SCHEMA = "PNRid bigint, fileName string"
 
@@ -80,3 +85,36 @@ def test_hourly_arrivals(spark):
     )
     got = sorted(tuple(r) for r in arrivals.hourly_arrivals(files).collect())
     assert got == [(dt.datetime(2024, 1, 1, 10), 3, 2, 31), (dt.datetime(2024, 1, 1, 11), 1, 1, 5)]
+
+
+def test_a_stop_after_a_batch_has_written_repeats_no_record(spark, tmp_path):
+    landing, seen, out = tmp_path / "landing", str(tmp_path / "seen"), tmp_path / "out"
+    landing.mkdir()
+    out.mkdir()
+    stops = [1]
+
+    def hook(_batch, epoch):
+        if epoch in stops:
+            stops.remove(epoch)
+            raise RuntimeError("stopped")
+
+    def start():
+        return start_archive_stream(spark, seen, str(out), str(tmp_path / "s"), str(tmp_path / "c"), "pnr", "name", hook)
+
+    query = start()
+    for group in range(3):
+        for n in range(group * 3, group * 3 + 3):
+            with zipfile.ZipFile(landing / f"{n}.zip", "w") as zf:  # made-up bookings
+                zf.writestr("a.xml", f"<pnr><id>{n}</id><name>Ann</name></pnr>")
+        note_new_files(spark, str(landing), seen, ".zip", max_files=2)
+        try:
+            query.processAllAvailable()
+        except StreamingQueryException:
+            query = start()
+            query.processAllAvailable()
+    query.stop()
+    text = ""
+    for path in out.glob("*.zip"):
+        with zipfile.ZipFile(path) as zf:
+            text += "".join(zf.read(name).decode() for name in zf.namelist())
+    assert not stops and sorted(re.findall("<id>(.)</id>", text)) == list("012345678") and "Ann" not in text

@@ -587,7 +587,8 @@ def mask_leak_audit(spark: SparkSession, tables: str, fail_on_leak: bool = False
     recs = records(spark, tables)
     masked = mask_fields(recs, ",".join(LEAK_AUDIT_FIELDS.values()))
     merged = merge_xml(with_xml_names(masked), out, "pnr", root_attributes=ROOT_ATTRIBUTES)
-    lines = spark.read.text(merged).select(audit.decode_entities(F.col("value")).alias("line"))
+    # text holds no unescaped "<", but it may hold line breaks
+    lines = spark.read.text(merged, lineSep="<").select(audit.decode_entities(F.col("value")).alias("line"))
     found = audit.leak_audit(recs, LEAK_AUDIT_FIELDS, lines)
     path = xfs.join(out, "findings")
     found.write.mode("overwrite").parquet(path)

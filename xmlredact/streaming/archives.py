@@ -1,7 +1,7 @@
 """Mask archives continuously as they land in a watched folder.
 
-The stream of new files logs every archive it has handed out beside the checkpoint, so each
-archive is processed exactly once across restarts.  Each micro-batch runs the
+Spark's checkpoint keeps which rows of the table of new files were read, so each archive is
+processed exactly once across restarts.  Each micro-batch runs the
 flagship job on its new archives and publishes ``batch_<epoch>.zip`` atomically;
 a batch interrupted midway is replayed with the same epoch after a restart and
 replaces whatever it had staged, so no record is lost or repeated and no partial
@@ -53,25 +53,27 @@ def mask_batch(
 
 def start_archive_stream(
     spark: SparkSession,
-    watch: str,
+    seen: str,
     output: str,
     staging: str,
     checkpoint: str,
     row_tag: str = "pnr",
     fields: str = "",
-    max_files: int | None = None,
     batch_hook: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the continuous masking query; ``batch_hook`` runs before each batch."""
+    """Start the continuous masking of the archives that ``note_new_files`` notes in the table ``seen``.
+
+    ``batch_hook`` runs when a batch has written its output, before Spark notes it as done.
+    """
     output, staging = xfs.as_uri(output), xfs.as_uri(staging)
 
     def run(batch: DataFrame, epoch: int) -> None:
+        mask_batch(batch, epoch, output, staging, row_tag, fields)
         if batch_hook is not None:
             batch_hook(batch, epoch)
-        mask_batch(batch, epoch, output, staging, row_tag, fields)
 
     return (
-        new_files(spark, watch, xfs.join(checkpoint, "files"), ".zip", max_files)
+        new_files(spark, seen)
         .writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .start()

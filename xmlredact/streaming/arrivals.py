@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from xmlredact.functions.names import base_name
-from xmlredact.sources import fs as xfs
 from xmlredact.streaming.new_files import new_files
 
 
@@ -27,9 +26,9 @@ def hourly_arrivals(files: DataFrame, time_col: str = "modificationTime") -> Dat
     ).select(F.col("w.start").alias("window_start"), "files", "archives", "bytes")
 
 
-def start_hourly_arrivals(spark, folder: str, output: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
-    """Stream the landing folder and keep the hourly counts as a parquet table."""
-    counts = hourly_arrivals(new_files(spark, folder, xfs.join(checkpoint, "files"), max_files=max_files))
+def start_hourly_arrivals(spark, seen: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Stream the files noted in the table ``seen`` and keep the hourly counts as a parquet table."""
+    counts = hourly_arrivals(new_files(spark, seen))
 
     def run(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(output)

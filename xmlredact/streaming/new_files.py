@@ -1,94 +1,37 @@
 """A stream of the files that land in a folder, whatever their names and ages.
 
-Spark's own file stream skips names that start with ``_`` or ``.``, as pushes can.  This
-source lists the folder and logs the files of each step before it hands them out, so a
-restart from the checkpoint repeats or misses none.  Files must be moved into the folder
-whole, since each is read once.
+Spark's own file stream skips names that start with ``_`` or ``.``, as pushes can.  So the files of
+the folder are noted in a table, each once, and Spark streams that table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql import functions as F
 
 from xmlredact.sources import fs as xfs
+from xmlredact.sources.files import list_files
 
-#: Files whose names and sizes one task hands on.
-FILES_PER_TASK = 1_000
-
-
-class _NewFilesReader(DataSourceStreamReader):
-    """Offsets are numbers of log entries; an entry lists the files first seen in its step."""
-
-    def __init__(self, folder: str, log: str, suffix: str, most: int | None):
-        self.folder, self.log, self.suffix, self.most = folder, log, suffix, most
-        self.seen: set[str] | None = None
-        self.steps = 0
-
-    def _entry(self, step: int) -> list[tuple[str, str, int]]:
-        fs, path = xfs.resolve(xfs.join(self.log, f"{step}.json"))
-        with fs.open_input_stream(path) as f:
-            return json.loads(f.read())
-
-    def _load(self) -> None:
-        self.seen = set()
-        while xfs.exists(xfs.join(self.log, f"{self.steps + 1}.json")):
-            self.steps += 1
-            self.seen.update(path for path, _, _ in self._entry(self.steps))
-
-    def initialOffset(self) -> dict:
-        return {"step": 0}
-
-    def latestOffset(self) -> dict:
-        if self.seen is None:
-            self._load()
-        fs, path = xfs.resolve(self.folder)
-        prefix = xfs.prefix_of(self.folder)
-        files = [i for i in fs.get_file_info(pafs.FileSelector(path)) if i.type == pafs.FileType.File]
-        new = [i for i in files if i.base_name.endswith(self.suffix) and prefix + i.path not in self.seen]
-        if new:
-            new = sorted(new, key=lambda i: (i.mtime, i.path))[: self.most]
-            entry = [(prefix + i.path, i.mtime.isoformat(), i.size) for i in new]
-            xfs.write_bytes_atomic(xfs.join(self.log, f"{self.steps + 1}.json"), json.dumps(entry).encode())
-            self.steps += 1
-            self.seen.update(path for path, _, _ in entry)
-        return {"step": self.steps}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        files = [f for step in range(start["step"] + 1, end["step"] + 1) for f in self._entry(step)]
-        return [InputPartition(files[k : k + FILES_PER_TASK]) for k in range(0, len(files), FILES_PER_TASK)]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        for path, modified, size in partition.value:
-            yield path, dt.datetime.fromisoformat(modified), size
-
-
-class NewFiles(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "new_files"
-
-    def schema(self) -> str:
-        return "path string, modificationTime timestamp, length bigint"
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        most = self.options.get("most")
-        return _NewFilesReader(self.options["path"], self.options["log"], self.options.get("suffix", ""), int(most) if most else None)
+FILES = "path string, modificationTime timestamp, length long"
 
 
-def new_files(spark: SparkSession, folder: str, log: str, suffix: str = "", max_files: int | None = None) -> DataFrame:
-    """``path, modificationTime, length`` of each new file of ``folder`` whose name ends in ``suffix``, oldest first.
+def note_new_files(spark: SparkSession, folder: str, seen: str, suffix: str = "", max_files: int | None = None) -> None:
+    """Append to the table ``seen`` the files of ``folder`` that it lacks and whose name ends in ``suffix``.
 
-    ``log`` is a folder that this stream alone uses, kept as long as its checkpoint;
-    ``max_files`` bounds the files of one micro-batch.
+    Call it whenever files may have landed, by one caller at a time.  If it is stopped midway, the
+    next call adds the rest.  ``max_files`` bounds the files of one micro-batch.  Files must be moved
+    into the folder whole, since each is read once.
     """
-    spark.dataSource.register(NewFiles)
-    reader = spark.readStream.format("new_files").option("log", xfs.as_uri(log)).option("suffix", suffix)
-    if max_files:
-        reader = reader.option("most", str(max_files))
-    return reader.load(xfs.as_uri(folder))
+    xfs.make_dirs(seen)
+    listed = list_files(spark, folder).filter(F.col("name").endswith(suffix))
+    known = spark.read.schema(FILES).parquet(seen).select("path")
+    new = listed.select("path", F.col("modified_at").alias("modificationTime"), "length").join(known, "path", "left_anti")
+    rows = new.sort("modificationTime", "path").write.mode("append")
+    rows.option("maxRecordsPerFile", max_files or 0).parquet(seen)
+
+
+def new_files(spark: SparkSession, seen: str) -> DataFrame:
+    """``path, modificationTime, length`` of each file noted in the table ``seen``, as a stream."""
+    xfs.make_dirs(seen)
+    # by default, Spark drops what was noted a week before the newest
+    return spark.readStream.schema(FILES).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(seen)
