@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlredact.operators.masking import leaf_counts, leaf_values, resolve_mask_list
+from xmlredact.operators.text_search import values_in_text
 
 
 def coverage_report(df: DataFrame, fields: str) -> DataFrame:
@@ -72,42 +73,21 @@ def residual_pii(df: DataFrame, min_length: int = 3) -> DataFrame:
     return df.select("PNRid", "fileName", hits.alias("hits")).filter(F.col("hits") > 0)
 
 
-def leak_audit(
-    originals: DataFrame,
-    fields: dict[str, str],
-    text: DataFrame,
-    min_length: int = 4,
-    gram: int = 4,
-) -> DataFrame:
+def leak_audit(originals: DataFrame, fields: dict[str, str], text: DataFrame, min_length: int = 4) -> DataFrame:
     """Original values that still occur in written text: ``value, field``.
 
     ``originals`` holds the unmasked records; ``fields`` maps a report name to a
     dotted path (every array element is taken).  ``text`` has one ``line`` per row of
-    the written document, entities already decoded.  The search is an equi-join on
-    the first ``gram`` characters of a value against every ``gram``-long substring of
-    a line, then an exact ``instr`` check: no pair of rows is compared blindly and
-    the value set is never collected.
+    the written document, entities already decoded.  Values are searched for as they are,
+    wherever they begin in a line (see ``text_search``).
     """
     vals = None
     for name, path in fields.items():
         v = leaf_values(originals, tuple(path.split("."))).select("value", F.lit(name).alias("field"))
         vals = v if vals is None else vals.unionByName(v)
-    vals = vals.filter(F.col("value").isNotNull() & (F.length("value") >= min_length)).distinct()
-    keyed_vals = vals.withColumn("g", F.substring("value", 1, gram))
-    lines = text.select("line").filter(F.length("line") >= gram).distinct()
-    grams = lines.select(
-        "line",
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.sequence(F.lit(1), F.length("line") - gram + 1),
-                    lambda i: F.substring(F.col("line"), i, gram),
-                )
-            )
-        ).alias("g"),
-    )
-    found = keyed_vals.join(grams, "g").filter(F.instr("line", F.col("value")) > 0)
-    return found.select("value", "field").distinct()
+    vals = vals.filter(F.col("value").isNotNull() & (F.length("value") >= min_length))
+    fields_of = vals.groupBy("value").agg(F.collect_set("field").alias("fields"))
+    return values_in_text(fields_of, text, min_length).select("value", F.explode("fields").alias("field"))
 
 
 def decode_entities(col) -> F.Column:
