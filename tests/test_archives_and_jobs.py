@@ -221,6 +221,11 @@ def test_quarantine_report(spark, landing_dir):
     }
 
 
+def test_quarantine_report_joins_no_texts(spark, landing_dir, capsys):
+    landing.quarantine_report(spark, landing_dir).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_verify_archives_finds_missing_extra_and_changed_entries(spark, landing_dir, tmp_path):
     out = tmp_path / "out"
     run = jobs.mask_archives_per_archive(spark, landing_dir, str(out), str(tmp_path / "st"), "pnr", "recordLocator")

@@ -17,7 +17,7 @@ from xmlredact.plans import jobs
 from xmlredact.plans.staging import materialize
 from xmlredact.plans.workspace import work_dir
 from xmlredact.sources import fs as xfs
-from xmlredact.sources.archives import archive_status, entry_documents, file_entries
+from xmlredact.sources.archives import archive_status, entry_documents, file_entries, unsafe_name
 from xmlredact.sources.documents import check_documents
 from xmlredact.sources.files import list_files, select_archives
 
@@ -129,7 +129,8 @@ def quarantine_report(spark: SparkSession, landing: str) -> DataFrame:
         F.lit("unsafe_entry").alias("kind"), "archive", "entry", F.lit("absolute or escaping name").alias("reason")
     )
     readable = archive_status(cat).filter("readable").select(F.col("archive_path").alias("path"), F.col("archive").alias("name"))
-    docs = entry_documents(readable).join(file_entries(cat).filter(~F.col("unsafe")).select("archive", "entry").distinct(), ["archive", "entry"])
+    # whole texts must not meet a join: Spark takes them for small and would gather them on the driver
+    docs = entry_documents(readable.repartition(spark.sparkContext.defaultParallelism)).filter(~unsafe_name(F.col("entry")))
     malformed = check_documents(docs).filter(~F.col("well_formed")).select(
         F.lit("malformed_document").alias("kind"), "archive", "entry", F.lit("not well-formed XML 1.0").alias("reason")
     )
