@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
+from xmlredact.plans import reports
 from xmlredact.plans.jobs import split_document
 from xmlredact.sources.large_documents import RangeScan, read_large_documents, tag_pattern
 
@@ -74,3 +75,12 @@ def test_split_by_a_field(spark, tmp_path):
     (tmp_path / "merged.xml").write_text("<pnrs><pnr><GDS>2</GDS></pnr></pnrs>")
     split_document(spark, f"{tmp_path}/merged.xml", str(out), "pnr", "GDS", "gds_")
     assert {p.name: len(ET.parse(p).getroot()) for p in out.glob("*.xml")} == {"gds_1.xml": 0, "gds_2%2F3.xml": 0, "gds_none.xml": 0, "gds_2.xml": 1}
+
+
+def test_written_documents_are_read_by_many_tasks(spark, tmp_path, capsys):
+    path = tmp_path / "merged.xml"
+    path.write_text("<pnrs>" + "".join(f"<pnr><PNRid>{i}</PNRid><!-- <pnr> --></pnr>" for i in range(50)) + "</pnrs>")
+    found = reports.read_xml_folder(spark, str(path), reports.READ_BACK_SCHEMA)
+    found.explain()
+    assert "FileScan xml" not in capsys.readouterr().out  # which takes a file as a whole
+    assert sorted(int(r.PNRid) for r in found.select("PNRid").collect()) == list(range(50))

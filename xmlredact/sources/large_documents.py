@@ -66,8 +66,9 @@ def root_of(uri: str) -> Root:
 def tag_pattern(tag: str) -> re.Pattern[bytes]:
     """Marks that begin a section, and the tags of ``tag`` elements.  ``cut`` is a tag whose end is not read yet."""
     name = re.escape(tag.encode("utf-8"))
+    # one "<" in front of all, so that the search skips to the next
     return re.compile(
-        rb"<!--|<!\[CDATA\[|<\?|(?P<end></" + name + rb"\s*>)|(?P<start><" + name + rb"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>)|(?P<cut><" + name + rb"(?=[\s/>]))"
+        rb"<(?:!--|!\[CDATA\[|\?|(?P<end>/" + name + rb"\s*>)|(?P<start>" + name + rb"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>)|(?P<cut>" + name + rb"(?=[\s/>])))"
     )
 
 
