@@ -30,6 +30,8 @@ def test_run_requests_writes_each_runnable_request_and_lists_the_rest(spark, tmp
     stats = {r.request_id: (r.records, r.masked, r.unknown) for r in req.run_requests(requests, records, out).collect()}
     assert stats == {10: (3, 4, []), 11: (3, 3, ["nosuch"])}
     assert sorted(p for p in os.listdir(out) if p.startswith("request_id=")) == ["request_id=10", "request_id=11"]
+    written = [f for f in os.listdir(os.path.join(out, "request_id=10")) if f.endswith(".parquet")]
+    assert written and all(f.endswith(".zstd.parquet") for f in written)
     ten = {r.PNRid: r for r in spark.read.parquet(os.path.join(out, "request_id=10")).collect()}
     assert ten[1].recordLocator == "xxxxxx"
     assert [t.firstName for t in ten[1].Travelers.Traveler] == ["xxx", "xx"]

@@ -153,7 +153,8 @@ def run_requests(
     def write(item) -> None:
         request_id, fields = item
         masked = mask_fields(records, fields, on_missing="ignore")
-        masked.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/request_id={request_id}")
+        # the tables of all requests take many times the room of the records
+        masked.write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir.rstrip('/')}/request_id={request_id}")
         log.info("request %s written", request_id)
 
     # Requests are independent jobs; submitting a few at once keeps the cluster busy.
