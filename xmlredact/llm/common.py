@@ -3,36 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Text bytes that a Python worker takes up at a time.
-SLICE_BYTES = 4 << 20
 #: Ids that are broadcast at most; more are joined through a shuffle.
 BROADCAST_IDS = 2_000_000
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut into runs of rows of about ``most`` bytes of a string or binary column.
-
-    Memory that earlier runs have freed goes back to the system before each next one.
-    """
-    pool = pa.default_memory_pool()
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // most
-        starts = np.flatnonzero(np.diff(group, prepend=-1))
-        for a, b in zip(starts, [*starts[1:], batch.num_rows]):
-            yield batch.slice(a, b - a)
-            pool.release_unused()
-    pool.release_unused()
-
-
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """A batch's texts; null counts as empty."""
     return [t or "" for t in batch.column(column).to_pylist()]

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from xmlredact.llm.common import binary_array, slices, stored, texts_of
+from xmlredact.llm.common import binary_array, stored, texts_of
+from xmlredact.sources.batches import slices
 
 END = b"\n"
 STATES = 8

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from xmlredact.llm.common import checkpointed, free_name, list_array, sized, slices, stored, texts_of
+from xmlredact.llm.common import checkpointed, free_name, list_array, sized, stored, texts_of
+from xmlredact.sources.batches import slices
 
 RUN, SIMILAR = 5, 0.8
 #: Texts at the least similarity share one of the bands with a probability of 0.99995.

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xmlredact.llm import bpe
-from xmlredact.llm.common import binary_array, slices, stored, texts_of
+from xmlredact.llm.common import binary_array, stored, texts_of
+from xmlredact.sources.batches import slices
 
 #: Context sizes; all are powers of two, so a full sequence of any of them needs no padding.
 SIZES = (256, 512, 1024, 2048)

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from xmlredact.llm.common import slices, stored, text_bytes
+from xmlredact.llm.common import stored, text_bytes
+from xmlredact.sources.batches import slices
 
 #: Lower-cases A-Z; what is neither a letter, a digit nor part of a longer character is a space.
 WORD_BYTES = bytes(c if c > 0x7F or chr(c).isalnum() else 0x20 for c in bytes(range(256)).lower())

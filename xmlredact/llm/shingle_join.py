@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from xmlredact.llm.common import checkpointed, list_array, sized, slices, stored, text_bytes
+from xmlredact.llm.common import checkpointed, list_array, sized, stored, text_bytes
 from xmlredact.llm.near_copies import classes
+from xmlredact.sources.batches import slices
 
 RUN, PERCENT = 3, 90
 #: Chance that a run of one text is in another text with which it has nothing else to do.

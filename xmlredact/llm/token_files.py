@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xmlredact.llm import bpe
-from xmlredact.llm.common import binary_array, checkpointed, slices, texts_of
+from xmlredact.llm.common import binary_array, checkpointed, texts_of
+from xmlredact.sources.batches import slices
 
 #: Stands for a null document id.
 NO_ID = -(2**63)

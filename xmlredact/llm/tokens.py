@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlredact.llm import bpe
-from xmlredact.llm.common import list_array, slices, stored, texts_of
+from xmlredact.llm.common import list_array, stored, texts_of
+from xmlredact.sources.batches import slices
 
 #: Pieces joined where texts are read, and documents, about, in which the commonest are looked up.
 COMMON, SAMPLED = 1 << 17, 10_000

@@ -47,6 +47,7 @@ class StretchHashes:
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column without nulls, and where each row begins, with the end of the last."""
+    column = column.cast(pa.binary())
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
     return (np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8))[ends[0] : ends[-1]], ends - ends[0]

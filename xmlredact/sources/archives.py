@@ -287,7 +287,7 @@ _ENTRY_DOC_ARROW = pa.schema(
 )
 
 
-_BATCH_BYTES = 64 << 20
+_BATCH_BYTES = 8 << 20
 
 
 def _entry_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,11 @@ from xml.parsers import expat
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from xmlredact.sources.batches import slices
+
+#: Text whose leaves a Python worker holds at a time.
+_TEXT_BYTES = 1 << 20
+
 LEAF_FIELDS = [
     ("position", pa.int32()),
     ("steps", pa.list_(pa.string())),
@@ -103,7 +108,8 @@ def document_leaves(docs: DataFrame, row_tag: str = "pnr", carry: tuple[str, ...
     ddl += ", position int, steps array<string>, value string, attribute boolean, repeated boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # a text's leaves take many times its own memory
+        for batch in slices(batches, "xml", _TEXT_BYTES):
             cols = {n: [] for n in out_schema.names}
             carried = [batch.column(c).to_pylist() for c in carry]
             for i, text in enumerate(batch.column("xml").to_pylist()):
