@@ -7,9 +7,11 @@ import re
 import xml.etree.ElementTree as ET
 
 import pytest
+from pyspark.sql import functions as F
 
 from xmlredact.plans import reports
 from xmlredact.plans.jobs import split_document
+from xmlredact.sources import large_documents
 from xmlredact.sources.large_documents import RangeScan, read_large_documents, tag_pattern
 
 # A made-up document with all that can look like a record but is none.
@@ -84,3 +86,10 @@ def test_written_documents_are_read_by_many_tasks(spark, tmp_path, capsys):
     found.explain()
     assert "FileScan xml" not in capsys.readouterr().out  # which takes a file as a whole
     assert sorted(int(r.PNRid) for r in found.select("PNRid").collect()) == list(range(50))
+
+
+def test_a_task_reads_few_ranges(spark):
+    ranges = [("a", start, start + 100) for start in range(0, 5000, 100)] + [("b", 0, 10), ("c", 0, 10)]
+    found = large_documents._ranges(spark, ranges, "path string, start long, stop long", 100)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.sum(F.col("stop") - F.col("start")).alias("size")).collect()
+    assert max(t.size for t in tasks) == 100 and sum(t.size for t in tasks) == 5020

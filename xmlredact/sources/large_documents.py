@@ -72,18 +72,24 @@ def tag_pattern(tag: str) -> re.Pattern[bytes]:
     )
 
 
+def read_range(file, start: int, stop: int) -> bytes:
+    """The bytes between two places of a file, and some after them for what ends there."""
+    return file.read_at(stop - start + BEYOND, start)
+
+
 class RangeScan:
     """The part of a document between two places, entered in a known state.
 
-    ``depth`` counts the open elements of the tag.  Iteration gives the place and bytes of each
+    ``depth`` counts the open elements of the tag.  ``data`` saves a read where scans share what
+    ``read_range`` gave.  Iteration gives the place and bytes of each
     such element that begins in the range and is not inside of another; afterwards, ``state`` and
     ``depth`` are those at the end of the range.
     """
 
-    def __init__(self, file, start: int, stop: int, pattern: re.Pattern[bytes], state: int = TEXT, depth: int = 0):
+    def __init__(self, file, start: int, stop: int, pattern: re.Pattern[bytes], state: int = TEXT, depth: int = 0, data: bytes | None = None):
         self._file, self._start, self._size, self._pattern = file, start, stop - start, pattern
         self.state, self.depth = state, depth
-        self._data = file.read_at(self._size + BEYOND, start)
+        self._data = read_range(file, start, stop) if data is None else data
 
     def _read_on(self) -> None:
         more = self._file.read_at(max(BEYOND, len(self._data)), self._start + len(self._data))
@@ -124,9 +130,25 @@ class RangeScan:
                 self.depth += 1
 
 
-def _ranges(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    tasks = max(1, min(len(rows), 8 * spark.sparkContext.defaultParallelism))
-    return spark.createDataFrame(rows, schema).repartition(tasks, "path", "start")
+def _tasks(rows: list[tuple], most: int) -> list[list[tuple]]:
+    """Ranges (``path, start, stop, ...``) in groups of neighbours that have at most ``most`` bytes, or one range."""
+    groups, held = [], most
+    for row in rows:
+        size = row[2] - row[1]
+        if held + size > most:
+            groups.append([])
+            held = 0
+        groups[-1].append(row)
+        held += size
+    return groups
+
+
+def _ranges(spark: SparkSession, rows: list[tuple], schema: str, split_bytes: int) -> DataFrame:
+    """The ranges as rows, each group of ``_tasks`` in a partition of its own."""
+    total = sum(row[2] - row[1] for row in rows)
+    groups = _tasks(rows, min(split_bytes, total // spark.sparkContext.defaultParallelism + 1))
+    dealt = spark.sparkContext.parallelize(groups, max(1, len(groups)))
+    return spark.createDataFrame(dealt.flatMap(list), schema)
 
 
 def _range_effects(ranges: DataFrame, tag: str) -> dict[tuple[str, int], list[list[int]]]:
@@ -139,8 +161,9 @@ def _range_effects(ranges: DataFrame, tag: str) -> dict[tuple[str, int], list[li
             for path, start, stop in zip(*(batch.column(c).to_pylist() for c in ("path", "start", "stop"))):
                 fs, name = xfs.resolve(path)
                 with fs.open_input_file(name) as file:
+                    data = read_range(file, start, stop)
                     # so deep that no record can begin: only the change counts
-                    scans = [RangeScan(file, start, stop, pattern, state, 1 << 40) for state in range(4)]
+                    scans = [RangeScan(file, start, stop, pattern, state, 1 << 40, data) for state in range(4)]
                     for scan in scans:
                         for _ in scan:
                             pass
@@ -173,7 +196,7 @@ def read_large_documents(spark: SparkSession, uris: Iterable[str], row_tag: str
         documents.append((uri, fs.get_file_info(path).size, root_of(uri)))
     cuts = [(uri, start, min(start + split_bytes, size)) for uri, size, _ in documents for start in range(0, size, split_bytes)]
     schema = "path string, start long, stop long"
-    effects = _range_effects(_ranges(spark, cuts, schema), row_tag) if cuts else {}
+    effects = _range_effects(_ranges(spark, cuts, schema, split_bytes), row_tag) if cuts else {}
     plan = []
     for uri, size, root in documents:
         state, depth = TEXT, 0
@@ -205,4 +228,4 @@ def read_large_documents(spark: SparkSession, uris: Iterable[str], row_tag: str
                     if rows:
                         yield batch_of(row["path"], rows)
 
-    return _ranges(spark, plan, f"{schema}, state int, depth long, encoding string").mapInArrow(run, "path string, offset long, xml string")
+    return _ranges(spark, plan, f"{schema}, state int, depth long, encoding string", split_bytes).mapInArrow(run, "path string, offset long, xml string")
