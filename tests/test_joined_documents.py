@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from xmlredact.sinks.joined import joined_crc, write_documents
+from xmlredact.sinks.joined import join_parts, joined_crc, write_documents, write_parts
 from xmlredact.sinks.xml_files import merge_xml
 from xmlredact.sinks.zip_files import write_zip
 
@@ -56,3 +56,16 @@ def test_a_document_for_each_key(spark, tmp_path, rows):
         text = (tmp_path / f"{key}.xml").read_text()
         assert sorted(map(int, re.findall("<a>([0-9]+)", text))) == (list(range(int(key), rows, 4)) if key != "9" else [])
         assert zipfile.ZipFile(tmp_path / f"{key}.zip").read("merged.xml").decode() == text
+
+
+def test_no_task_copies_a_whole_document(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("'all' document", "concat('<a>', id, '</a>') xml")
+    parts = write_parts(rows, str(tmp_path), zipped=True, plain=True, part_bytes=500)
+    documents = spark.createDataFrame([("all", "all.zip", "merged.xml", "all.xml")], "document string, archive string, entry string, plain string")
+    (joined,) = join_parts(documents, parts, str(tmp_path), b"<as>", b"</as>", part_bytes=500)
+    copies = spark.read.parquet(f"{tmp_path}/manifest").selectExpr("inline(copies)").collect()
+    assert len(copies) > 100 and max(c.size for c in copies) < 600
+    files = {m.name: tmp_path / m.file for m in joined.made}
+    text = files["all.xml"].read_text()
+    assert joined.records == 3000 and list(map(int, re.findall("<a>([0-9]+)", text))) == list(range(3000))
+    assert zipfile.ZipFile(files["all.zip"]).read("merged.xml").decode() == text
