@@ -13,9 +13,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from xmlredact.sinks.joined import join_parts, joined_crc, write_documents, write_parts
+from xmlredact.plans.jobs import extract_archives
+from xmlredact.sinks.joined import join_parts, write_documents, write_parts
 from xmlredact.sinks.xml_files import merge_xml
 from xmlredact.sinks.zip_files import write_zip
+from xmlredact.sources.archives import archive_catalog
+from xmlredact.sources.files import list_files
+from xmlredact.sources.zip_pieces import joined_crc
 
 
 @given(st.binary(max_size=300), st.binary(max_size=300))
@@ -69,3 +73,25 @@ def test_no_task_copies_a_whole_document(spark, tmp_path):
     text = files["all.xml"].read_text()
     assert joined.records == 3000 and list(map(int, re.findall("<a>([0-9]+)", text))) == list(range(3000))
     assert zipfile.ZipFile(files["all.zip"]).read("merged.xml").decode() == text
+
+
+def test_many_tasks_check_and_extract_one_entry(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 6).selectExpr("'all' document", "concat('<a>', id, '</a>') xml")
+    write_documents(rows, str(tmp_path), b"<as>", b"</as>", archive=lambda k: f"{k}.zip", part_bytes=5000)
+    with zipfile.ZipFile(tmp_path / "all.zip") as zf:
+        text = zf.read("merged.xml")
+    target = tmp_path / "out" / "merged.xml"
+    target.parent.mkdir()
+    target.write_bytes(b"x" * 99_999)  # of an earlier run, and longer
+    catalog = archive_catalog(list_files(spark, str(tmp_path)).filter("name = 'all.zip'"), large=1000).cache()
+    (entry,) = catalog.collect()
+    assert entry.readable and len(entry.pieces) > 6 and max(p.size for p in entry.pieces) < 5100
+    (written,) = extract_archives(catalog, str(target.parent), "flat").collect()
+    assert written.size == len(text) and target.read_bytes() == text
+
+    # damaged on purpose: one byte of a piece in the middle
+    data = bytearray((tmp_path / "all.zip").read_bytes())
+    data[len(data) // 3] ^= 255
+    (tmp_path / "all.zip").write_bytes(data)
+    (entry,) = archive_catalog(list_files(spark, str(tmp_path)).filter("name = 'all.zip'"), large=1000).collect()
+    assert not entry.readable and entry.error

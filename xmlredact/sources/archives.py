@@ -11,17 +11,20 @@ An entry name is *unsafe* when it starts with ``/`` or ``\\`` or has a ``..`` st
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlredact.sources import fs as xfs
 from xmlredact.sources.documents import DocumentInspector, decode_document
+from xmlredact.sources.zip_pieces import LARGE_ENTRY, entry_pieces, unpacked
 
 _CHUNK = 1 << 20
 
@@ -98,6 +101,8 @@ def _verify(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
             pass
 
 
+_PIECE_ARROW = pa.struct([(n, pa.int64()) for n in ("start", "packed", "place", "size", "crc")])
+_PIECE_SCHEMA = "struct<start bigint, packed bigint, place bigint, size bigint, crc bigint>"
 _DIRECTORY_ARROW = pa.schema(
     [
         ("archive_path", pa.string()),
@@ -108,15 +113,22 @@ _DIRECTORY_ARROW = pa.schema(
         ("size", pa.int64()),
         ("is_dir", pa.bool_()),
         ("number", pa.int64()),
+        ("pieces", pa.list_(_PIECE_ARROW)),
     ]
 )
 DIRECTORY_SCHEMA = (
-    "archive_path string, archive string, opened boolean, error string, entry string, size bigint, is_dir boolean, number bigint"
+    "archive_path string, archive string, opened boolean, error string, entry string, size bigint, is_dir boolean, number bigint, "
+    f"pieces array<{_PIECE_SCHEMA}>"
 )
 _CHECK_ARROW = pa.schema([("archive_path", pa.string()), ("error", pa.string())])
 
 
-def _directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_file(uri: str) -> pa.NativeFile:
+    fs, p = xfs.resolve(uri)
+    return fs.open_input_file(p)
+
+
+def _directories(batches: Iterator[pa.RecordBatch], large: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cols = {k: [] for k in _DIRECTORY_ARROW.names}
 
@@ -129,12 +141,12 @@ def _directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 with open_zip(path) as zf:
                     infos = zf.infolist()
             except Exception as exc:  # not a ZIP, or its directory is damaged
-                add(path, name, False, f"{type(exc).__name__}: {exc}", None, None, None, None)
+                add(path, name, False, f"{type(exc).__name__}: {exc}", None, None, None, None, None)
                 continue
             if not infos:
-                add(path, name, True, None, None, None, None, None)
+                add(path, name, True, None, None, None, None, None, None)
             for number, i in enumerate(infos):
-                add(path, name, True, None, i.filename, i.file_size, i.filename.endswith("/"), number)
+                add(path, name, True, None, i.filename, i.file_size, i.filename.endswith("/"), number, entry_pieces(i, large))
         yield pa.RecordBatch.from_pydict(cols, schema=_DIRECTORY_ARROW)
 
 
@@ -143,14 +155,19 @@ def _checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     try:
         for batch in batches:
             out = {"archive_path": [], "error": []}
-            for path, number in zip(batch.column("archive_path").to_pylist(), batch.column("number").to_pylist()):
+            for path, number, piece in zip(*(batch.column(c).to_pylist() for c in ("archive_path", "number", "piece"))):
                 try:
                     if path != open_path:
                         if zf is not None:
                             zf.close()
                         zf, open_path = None, path
                         zf = open_zip(path)
-                    _verify(zf, zf.infolist()[number])
+                    if piece:
+                        with _open_file(path) as file:
+                            for _ in unpacked(file, zf.infolist()[number], piece):
+                                pass
+                    else:
+                        _verify(zf, zf.infolist()[number])
                     error = None
                 except Exception as exc:  # a damaged entry makes its archive damaged
                     error = f"{type(exc).__name__}: {exc}"
@@ -167,24 +184,25 @@ def unsafe_name(entry: F.Column) -> F.Column:
     return entry.startswith("/") | entry.startswith("\\") | F.exists(F.split(entry, r"[/\\]"), lambda s: s == "..")
 
 
-def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+def archive_catalog(archives: DataFrame, partitions: int | None = None, large: int = LARGE_ENTRY) -> DataFrame:
     """Open every archive (``path``, ``name`` columns) in parallel tasks.
 
     One row per file entry of each archive (``archive_path, archive, readable,
-    error, entry, size, unsafe, number``); an unreadable archive, or one without file
+    error, entry, size, unsafe, number, pieces``); an unreadable archive, or one without file
     entries, gives one row with a null ``entry``.  ``number`` is the entry's place in
     the archive's directory, which tells entries of the same name apart.  Directories are read per archive
     (cheap); checksums are verified per entry, spread over ``partitions`` tasks by
-    archive and number, so one very large archive is checked by many tasks.
+    archive and number, so one very large archive is checked by many tasks.  So is an entry of more
+    than ``large`` bytes if it was packed in ``pieces``.
     Every archive is decompressed once: write the result rather than recomputing it.
     """
     spark = archives.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
-    listed = archives.select("path", "name").mapInArrow(_directories, DIRECTORY_SCHEMA)
+    listed = archives.select("path", "name").mapInArrow(lambda batches: _directories(batches, large), DIRECTORY_SCHEMA)
     entries = listed.filter(F.col("entry").isNotNull())
     checked = (
-        entries.select("archive_path", "number")
-        .repartition(n, "archive_path", "number")
+        entries.select("archive_path", "number", F.explode_outer("pieces").alias("piece"))
+        .repartition(n, "archive_path", "number", "piece.start")
         .sortWithinPartitions("archive_path")
         .mapInArrow(_checks, "archive_path string, error string")
     )
@@ -196,7 +214,7 @@ def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataF
         (F.col("opened") & F.col("entry_error").isNull()).alias("readable"),
         F.coalesce("error", "entry_error").alias("error"),
     )
-    files = entries.filter(~F.col("is_dir")).select("archive_path", "entry", "size", "number")
+    files = entries.filter(~F.col("is_dir")).select("archive_path", "entry", "size", "number", "pieces")
     out = status.join(files, "archive_path", "left")
     return out.select(
         "archive_path",
@@ -207,6 +225,7 @@ def archive_catalog(archives: DataFrame, partitions: int | None = None) -> DataF
         "size",
         F.when(F.col("entry").isNotNull(), unsafe_name(F.col("entry"))).alias("unsafe"),
         "number",
+        "pieces",
     )
 
 
@@ -225,17 +244,27 @@ def file_entries(catalog: DataFrame) -> DataFrame:
     return catalog.filter(F.col("readable") & F.col("entry").isNotNull())
 
 
+def _write_piece(archive: str, info: zipfile.ZipInfo, piece: dict, target: str) -> None:
+    """Write a piece of an entry to its place in a file that other tasks write, too."""
+    with _open_file(archive) as file, open(os.open(target, os.O_CREAT | os.O_WRONLY, 0o666), "wb") as out:
+        out.truncate(info.file_size)  # an earlier file may be longer
+        out.seek(piece["place"])
+        for data in unpacked(file, info, piece):
+            out.write(data)
+
+
 def _write_entries(target_root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zf, open_path = None, None
         try:
             for batch in batches:
                 out = {k: [] for k in _WRITTEN_ARROW.names}
-                for path, entry, number, target in zip(
+                for path, entry, number, target, piece in zip(
                     batch.column("archive_path").to_pylist(),
                     batch.column("entry").to_pylist(),
                     batch.column("number").to_pylist(),
                     batch.column("target").to_pylist(),
+                    batch.column("piece").to_pylist(),
                 ):
                     if path != open_path:
                         if zf is not None:
@@ -245,6 +274,12 @@ def _write_entries(target_root: str):
                     fs, p = xfs.resolve(dest)
                     parent = p.rsplit("/", 1)[0]
                     fs.create_dir(parent, recursive=True)
+                    if piece:
+                        _write_piece(path, zf.infolist()[number], piece, p)
+                        if piece["place"] == 0:
+                            for k, v in zip(_WRITTEN_ARROW.names, (path, entry, target, zf.infolist()[number].file_size)):
+                                out[k].append(v)
+                        continue
                     tmp = f"{parent}/.{uuid.uuid4().hex}.part"
                     size = 0
                     with zf.open(zf.infolist()[number]) as src, fs.open_output_stream(tmp) as dst:
@@ -267,12 +302,16 @@ def write_entries(plan: DataFrame, target_root: str, partitions: int | None = No
 
     Rows are spread by ``(archive_path, number)``, so one large archive is extracted
     by many tasks; each task opens an archive once for all of its entries.  Each
-    file is written under a temporary name and renamed, so retries are safe.
+    file is written under a temporary name and renamed, so retries are safe.  On a mounted file
+    system, an entry whose row has ``pieces`` is written by many tasks, each piece to its place.
     Returns the manifest ``archive_path, entry, target, size`` (lazy).
     """
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
-    spread = plan.repartition(n, "archive_path", "number").sortWithinPartitions("archive_path")
-    return spread.select("archive_path", "entry", "number", "target").mapInArrow(
+    in_places = "pieces" in plan.columns and isinstance(xfs.resolve(target_root)[0], pafs.LocalFileSystem)
+    piece = F.explode_outer("pieces") if in_places else F.lit(None).cast(_PIECE_SCHEMA)
+    rows = plan.select("archive_path", "entry", "number", "target", piece.alias("piece"))
+    spread = rows.repartition(n, "archive_path", "number", "piece.start").sortWithinPartitions("archive_path")
+    return spread.mapInArrow(
         _write_entries(target_root), WRITTEN_SCHEMA
     )
 
