@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xmlredact.sources import fs as xfs
@@ -120,7 +120,6 @@ DIRECTORY_SCHEMA = (
     "archive_path string, archive string, opened boolean, error string, entry string, size bigint, is_dir boolean, number bigint, "
     f"pieces array<{_PIECE_SCHEMA}>"
 )
-_CHECK_ARROW = pa.schema([("archive_path", pa.string()), ("error", pa.string())])
 
 
 def _open_file(uri: str) -> pa.NativeFile:
@@ -154,10 +153,11 @@ def _checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     zf, open_path = None, None
     try:
         for batch in batches:
-            out = {"archive_path": [], "error": []}
+            errors = []
             for path, number, piece in zip(*(batch.column(c).to_pylist() for c in ("archive_path", "number", "piece"))):
+                error = None
                 try:
-                    if path != open_path:
+                    if path != open_path and number is not None:
                         if zf is not None:
                             zf.close()
                         zf, open_path = None, path
@@ -166,14 +166,12 @@ def _checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         with _open_file(path) as file:
                             for _ in unpacked(file, zf.infolist()[number], piece):
                                 pass
-                    else:
+                    elif number is not None:
                         _verify(zf, zf.infolist()[number])
-                    error = None
                 except Exception as exc:  # a damaged entry makes its archive damaged
                     error = f"{type(exc).__name__}: {exc}"
-                out["archive_path"].append(path)
-                out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(out, schema=_CHECK_ARROW)
+                errors.append(error)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(errors, pa.string())], [*batch.schema.names, "entry_error"])
     finally:
         if zf is not None:
             zf.close()
@@ -194,38 +192,35 @@ def archive_catalog(archives: DataFrame, partitions: int | None = None, large: i
     (cheap); checksums are verified per entry, spread over ``partitions`` tasks by
     archive and number, so one very large archive is checked by many tasks.  So is an entry of more
     than ``large`` bytes if it was packed in ``pieces``.
-    Every archive is decompressed once: write the result rather than recomputing it.
+    Every archive is listed and decompressed once: write the result rather than recomputing it.
     """
     spark = archives.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     listed = archives.select("path", "name").mapInArrow(lambda batches: _directories(batches, large), DIRECTORY_SCHEMA)
-    entries = listed.filter(F.col("entry").isNotNull())
     checked = (
-        entries.select("archive_path", "number", F.explode_outer("pieces").alias("piece"))
+        listed.withColumn("piece", F.explode_outer("pieces"))
         .repartition(n, "archive_path", "number", "piece.start")
         .sortWithinPartitions("archive_path")
-        .mapInArrow(_checks, "archive_path string, error string")
-    )
-    bad = checked.filter(F.col("error").isNotNull()).groupBy("archive_path").agg(F.first("error").alias("entry_error"))
-    status = listed.select("archive_path", "archive", "opened", "error").dropDuplicates(["archive_path"])
-    status = status.join(bad, "archive_path", "left").select(
-        "archive_path",
-        "archive",
-        (F.col("opened") & F.col("entry_error").isNull()).alias("readable"),
-        F.coalesce("error", "entry_error").alias("error"),
+        .mapInArrow(_checks, f"{DIRECTORY_SCHEMA}, piece {_PIECE_SCHEMA}, entry_error string")
     )
-    files = entries.filter(~F.col("is_dir")).select("archive_path", "entry", "size", "number", "pieces")
-    out = status.join(files, "archive_path", "left")
-    return out.select(
+    # the first damaged entry tells why an archive isn't readable
+    damage = F.min_by("entry_error", F.when(F.col("entry_error").isNotNull(), F.col("number"))).over(Window.partitionBy("archive_path"))
+    own_row = F.col("entry").isNotNull() & ~F.col("is_dir")
+    place = F.row_number().over(Window.partitionBy("archive_path").orderBy((~own_row).cast("int"), "number"))
+    rows = checked.select("*", damage.alias("damage"), own_row.alias("own_row"), place.alias("row"))
+    # of an archive without file entries, one row stays
+    kept = rows.filter(F.when(F.col("own_row"), F.coalesce(F.col("piece.place"), F.lit(0)) == 0).otherwise(F.col("row") == 1))
+    own = {c: F.when(F.col("own_row"), F.col(c)).alias(c) for c in ("entry", "size", "number", "pieces")}
+    return kept.select(
         "archive_path",
         "archive",
-        "readable",
-        "error",
-        "entry",
-        "size",
-        F.when(F.col("entry").isNotNull(), unsafe_name(F.col("entry"))).alias("unsafe"),
-        "number",
-        "pieces",
+        (F.col("opened") & F.col("damage").isNull()).alias("readable"),
+        F.coalesce("error", "damage").alias("error"),
+        own["entry"],
+        own["size"],
+        F.when(F.col("own_row"), unsafe_name(F.col("entry"))).alias("unsafe"),
+        own["number"],
+        own["pieces"],
     )
 
 
