@@ -6,10 +6,13 @@ import io
 import os
 import xml.etree.ElementTree as ET
 import zipfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from xmlredact.plans import jobs, landing
+from xmlredact.plans.jobs import in_push_order
 from xmlredact.sinks.tables import current_table, upsert_latest
 from xmlredact.sources.files import list_files
 
@@ -181,6 +184,15 @@ def test_mask_xml_folder_order_and_empty(spark, tmp_path):
     assert root.tag == "pnrs" and len(root) == 0
 
 
+def test_push_order_takes_more_tasks_for_more_text(spark):
+    names = [f"/d/2024-01-{1 + i % 28:02d} 10-00-{i % 60:02d}Z-AAAAAA.xml" if i % 5 else f"/d/{i}.xml" for i in range(600)]
+    docs = spark.createDataFrame([(n, "<pnr/>" * 10, i % 50 != 7) for i, n in enumerate(names)], "path string, xml string, well_formed boolean")
+    rows = in_push_order(docs, part_bytes=600).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 588 and max(Counter(r.task for r in rows).values()) <= 40
+    order = sorted(rows, key=lambda r: (r["/time"] is None, r["/time"], r.path))
+    assert [r.task for r in order] == sorted(r.task for r in rows)
+
+
 def test_checksum_failure_makes_archive_damaged(spark, tmp_path):
     d = tmp_path / "land"
     d.mkdir()
