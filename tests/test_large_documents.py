@@ -9,8 +9,9 @@ import xml.etree.ElementTree as ET
 import pytest
 from pyspark.sql import functions as F
 
-from xmlredact.plans import reports
+from xmlredact.plans import jobs, reports
 from xmlredact.plans.jobs import split_document
+from xmlredact.sinks.joined import write_documents
 from xmlredact.sources import large_documents
 from xmlredact.sources.large_documents import RangeScan, read_large_documents, tag_pattern
 
@@ -79,6 +80,22 @@ def test_split_by_a_field(spark, tmp_path):
     assert {p.name: len(ET.parse(p).getroot()) for p in out.glob("*.xml")} == {"gds_1.xml": 0, "gds_2%2F3.xml": 0, "gds_none.xml": 0, "gds_2.xml": 1}
 
 
+def test_a_document_is_split_by_a_task_for_each_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "LEAST_SPLIT", 1)
+    (tmp_path / "merged.xml").write_text("<pnrs>" + "".join(f"<pnr><GDS>{i % 3}</GDS><n>{i}</n></pnr>" for i in range(400)) + "</pnrs>")
+    tasks = []
+
+    def write(records, *args, **named):
+        tasks.append(records.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return write_documents(records, *args, **named)
+
+    monkeypatch.setattr(jobs, "write_documents", write)
+    assert sum(split_document(spark, f"{tmp_path}/merged.xml", str(tmp_path / "out"), "pnr", "GDS", "gds_", 300).values()) == 400
+    assert tasks[0] <= 10  # records of 30 bytes or more
+    for i in range(3):
+        assert [int(e.findtext("n")) for e in ET.parse(tmp_path / f"out/gds_{i}.xml").getroot()] == list(range(i, 400, 3))
+
+
 def test_written_documents_are_read_by_many_tasks(spark, tmp_path, capsys):
     path = tmp_path / "merged.xml"
     path.write_text("<pnrs>" + "".join(f"<pnr><PNRid>{i}</PNRid><!-- <pnr> --></pnr>" for i in range(50)) + "</pnrs>")
