@@ -25,6 +25,7 @@ from xmlredact.operators.masking import quote
 from xmlredact.sinks.joined import write_documents
 from xmlredact.sinks.xml_files import document_frame, in_shards
 from xmlredact.sources import fs as xfs
+from xmlredact.sources.batches import slices
 
 MANIFEST_SCHEMA = "archive string, entry string, records bigint"
 _MANIFEST_ARROW = pa.schema([("archive", pa.string()), ("entry", pa.string()), ("records", pa.int64())])
@@ -142,7 +143,7 @@ def _archive_writer(run_dir: str, row_tag: str, root_attrs, key_cols):
                 fs.move(state["tmp"], f"{d}/{state['name']}")
                 state["zip"], state["stream"], state["name"] = None, None, None
 
-        for batch in batches:
+        for batch in slices(batches, "xml"):
             for name, entry, text in zip(
                 batch.column(archive_col).to_pylist(), batch.column(entry_col).to_pylist(), batch.column("xml").to_pylist()
             ):
